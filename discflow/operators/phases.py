@@ -88,3 +88,41 @@ def phase_result_by_key(throws: DataFrame) -> DataFrame:
 
 __all__ = ["PHASE_KEY", "run_ids", "assign_phases", "attack_outcome", "phase_table",
            "with_phase_outcome", "phase_result_by_key", "count_when"]
+
+
+# Reference SQL (DuckDB): phases numbered over ``throws`` (appended to
+# THROWS_SQL), ``phase_rows`` with one row per phase and ``phased_throws``
+# with each throw's phase outcome and highest possession_throw.
+PHASES_SQL = """
+, marks_ AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1
+                   OR lag(game_quarter) OVER w IS DISTINCT FROM game_quarter
+                   OR lag(is_home_team) OVER w IS DISTINCT FROM is_home_team
+                   OR lag(possession_num) OVER w IS DISTINCT FROM possession_num
+                   OR lag(home_team_score) OVER w IS DISTINCT FROM home_team_score
+                   OR lag(away_team_score) OVER w IS DISTINCT FROM away_team_score
+              THEN 1 ELSE 0 END AS start_
+  FROM throws WINDOW w AS (PARTITION BY gameID ORDER BY event_id)
+), numbered AS (
+  SELECT * EXCLUDE (start_),
+         CAST(sum(start_) OVER (PARTITION BY gameID ORDER BY event_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS phase_no
+  FROM marks_
+), phase_rows AS (
+  SELECT gameID, phase_no, arg_min(team, event_id) AS team,
+         arg_min(game_quarter, event_id) AS game_quarter,
+         arg_min(possession_num, event_id) AS possession_num,
+         count(*) AS n_throws, CAST(sum(goal) AS BIGINT) AS goals,
+         CAST(sum(turnover) AS BIGINT) AS turnovers,
+         CAST(CASE WHEN sum(goal) = 1 THEN 1
+                   WHEN sum(goal) = 0 AND sum(turnover) >= 1 THEN 0
+                   WHEN sum(goal) = 0 AND sum(turnover) = 0 THEN -1 END AS INTEGER) AS attack_outcome,
+         max(times) - min(times) AS duration,
+         max(possession_throw) AS max_throw_,
+         bool_and(NOT coalesce(home_teamID IN ('allstars1', 'allstars2'), false)
+              AND NOT coalesce(away_teamID IN ('allstars1', 'allstars2'), false)) AS league_
+  FROM numbered GROUP BY gameID, phase_no
+), phased_throws AS (
+  SELECT n.*, p.attack_outcome, p.max_throw_ AS phase_max_throw, p.league_
+  FROM numbered n JOIN phase_rows p USING (gameID, phase_no)
+)"""

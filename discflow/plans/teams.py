@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from discflow.functions import columns as C
 from discflow.operators import phases as PH
+from discflow.operators.phases import PHASES_SQL
 from discflow.operators.tables import median_over_all, ranked_position
+from discflow.sources.feed import THROWS_SQL
 
 BANDS = ("short", "medium", "long")
 PATHS = ("cross_throw", "left_wing", "right_wing")
@@ -107,54 +109,80 @@ def side_stats(throws: DataFrame) -> DataFrame:
     return (t.groupBy("gameID", "team", F.col("_loc").alias("location")).agg(*aggs))
 
 
-def game_scoreboard(sides: DataFrame) -> DataFrame:
-    """Both clubs of every game with the game's scoreboard maxima, taken over
-    both sides' throws, as (gameID, team, location, scored, conceded)."""
-    games = (sides.groupBy("gameID")
-             .agg(F.min_by("home_id", "first_event").alias("home_id"),
-                  F.min_by("away_id", "first_event").alias("away_id"),
-                  F.max("hmax").alias("hmax"), F.max("amax").alias("amax")))
-    return games.select(
-        "gameID",
-        F.inline(F.array(
-            F.struct(F.col("home_id").alias("team"), F.lit("home").alias("location"),
-                     F.col("hmax").alias("scored"), F.col("amax").alias("conceded")),
-            F.struct(F.col("away_id").alias("team"), F.lit("away").alias("location"),
-                     F.col("amax").alias("scored"), F.col("hmax").alias("conceded")))))
+STAT_COLUMNS = (["won", "n_rows", "passes", "turnovers", "goals", "d_sum", "d_n", "gd_sum",
+                 "gd_n", "td_sum", "td_n", "ang_sum", "ang_n"]
+                + [f"{p}_{b}" for b in BANDS for p in ("n", "g", "t")]
+                + [f"goals_q{q}" for q in QUARTERS] + [f"turnovers_q{q}" for q in QUARTERS]
+                + [f"{p}_{w}" for w in PATHS for p in ("p", "pt", "pc")])
+
+
+def game_sides(throws: DataFrame) -> DataFrame:
+    """Both sides of every game: the side aggregates of :func:`side_stats`
+    plus the game's scoreboard as that side sees it (``scored``,
+    ``conceded``). A side without throws gets a row with NULL throw
+    statistics and ``has_throws`` false.
+
+    The scoreboard maxima come from a window over the game on the side rows,
+    which are still partitioned by game, so the throws are scanned and
+    shuffled once for all team measures.
+    """
+    sides = side_stats(throws)
+    w = Window.partitionBy("gameID")
+    sides = sides.withColumns({
+        "_home_id": F.min_by("home_id", "first_event").over(w),
+        "_away_id": F.min_by("away_id", "first_event").over(w),
+        "_hmax": F.max("hmax").over(w),
+        "_amax": F.max("amax").over(w),
+        "_n_sides": F.count(F.lit(1)).over(w),
+    })
+    home = F.col("location") == "home"
+    own = F.struct(F.col("team").alias("team"), F.col("location").alias("location"),
+                   F.lit(True).alias("has_throws"))
+    other = F.struct(F.when(home, F.col("_away_id")).otherwise(F.col("_home_id")).alias("team"),
+                     F.when(home, F.lit("away")).otherwise(F.lit("home")).alias("location"),
+                     F.lit(False).alias("has_throws"))
+    rows = F.when(F.col("_n_sides") == 1, F.array(own, other)).otherwise(F.array(own))
+    out = sides.withColumn("_side", F.explode(rows)).drop("team", "location")
+    out = out.select("gameID", "_side.*", *STAT_COLUMNS, "_hmax", "_amax")
+    is_home = F.col("location") == "home"
+    return out.withColumns({
+        **{c: F.when(F.col("has_throws"), F.col(c)) for c in STAT_COLUMNS},
+        "scored": F.when(is_home, F.col("_hmax")).otherwise(F.col("_amax")),
+        "conceded": F.when(is_home, F.col("_amax")).otherwise(F.col("_hmax")),
+    }).drop("_hmax", "_amax")
 
 
 def team_goals_from(sides: DataFrame) -> DataFrame:
-    return (game_scoreboard(sides).groupBy("team")
+    return (sides.groupBy("team")
             .agg(F.sum("scored").cast("long").alias("total_goals_scored"),
                  F.sum("conceded").cast("long").alias("total_goals_conceded")))
 
 
 def team_rollup(sides: DataFrame) -> DataFrame:
-    """Per-club counts and ratio parts from the side rows (clubs that threw)."""
-    home = F.col("location") == "home"
-    away = F.col("location") == "away"
+    """Per-club counts, ratio parts and scoreboard totals from the rows of
+    :func:`game_sides`. A club meets another club in a game, never itself,
+    so its sides with throws are its distinct games."""
+    real = F.col("has_throws")
+    home = real & (F.col("location") == "home")
+    away = real & (F.col("location") == "away")
     won = F.col("won") == 1
     aggs = [
-        F.count_distinct("gameID").alias("total_games"),
-        F.count_distinct(F.when(won, F.col("gameID"))).alias("total_wins"),
-        F.count_distinct(F.when(home, F.col("gameID"))).alias("home_games"),
-        F.count_distinct(F.when(home & won, F.col("gameID"))).alias("home_wins"),
-        F.count_distinct(F.when(away, F.col("gameID"))).alias("away_games"),
-        F.count_distinct(F.when(away & won, F.col("gameID"))).alias("away_wins"),
+        C.count_when(real).alias("total_games"),
+        C.count_when(real & won).alias("total_wins"),
+        C.count_when(home).alias("home_games"),
+        C.count_when(home & won).alias("home_wins"),
+        C.count_when(away).alias("away_games"),
+        C.count_when(away & won).alias("away_wins"),
         F.sum(F.when(home, F.col("passes")).otherwise(0)).alias("home_throws"),
         F.sum(F.when(home, F.col("turnovers")).otherwise(0)).alias("home_turnovers"),
         F.sum(F.when(away, F.col("passes")).otherwise(0)).alias("away_throws"),
         F.sum(F.when(away, F.col("turnovers")).otherwise(0)).alias("away_turnovers"),
+        F.sum("scored").cast("long").alias("total_goals_scored"),
+        F.sum("conceded").cast("long").alias("total_goals_conceded"),
     ]
-    summed = (["n_rows", "passes", "turnovers", "goals", "d_sum", "d_n", "gd_sum", "gd_n",
-               "td_sum", "td_n", "ang_sum", "ang_n"]
-              + [f"{p}_{b}" for b in BANDS for p in ("n", "g", "t")]
-              + [f"goals_q{q}" for q in QUARTERS] + [f"turnovers_q{q}" for q in QUARTERS]
-              + [f"{p}_{w}" for w in PATHS for p in ("p", "pt", "pc")])
-    aggs += [F.sum(c).alias(c) for c in summed]
+    aggs += [F.sum(c).alias(c) for c in STAT_COLUMNS if c != "won"]
     r = sides.groupBy("team").agg(*aggs)
-    longs = ["total_games", "total_wins", "home_games", "home_wins", "away_games",
-             "away_wins", "home_throws", "home_turnovers", "away_throws", "away_turnovers"]
+    longs = ["home_throws", "home_turnovers", "away_throws", "away_turnovers"]
     return r.withColumns({c: F.col(c).cast("long") for c in longs}).withColumns({
         "total_losses": F.col("total_games") - F.col("total_wins"),
         "home_losses": F.col("home_games") - F.col("home_wins"),
@@ -218,17 +246,13 @@ def _wing_columns(df: DataFrame) -> DataFrame:
 def team_measures(throws: DataFrame) -> DataFrame:
     """All per-club measures of the clubs that threw, and the scoreboard
     totals of every club that appeared, in one row per club."""
-    sides = side_stats(throws)
-    rolled = team_rollup(sides)
-    goals = team_goals_from(sides)
-    joined = rolled.join(goals, "team", "full")
-    joined = joined.withColumns({
+    rolled = team_rollup(game_sides(throws))
+    rolled = rolled.withColumns({
         "total_goals_scored": F.coalesce("total_goals_scored", F.lit(0)).cast("long"),
         "total_goals_conceded": F.coalesce("total_goals_conceded", F.lit(0)).cast("long"),
     })
-    out = _wing_columns(_quarter_columns(_band_columns(_distance_columns(
-        _efficiency_columns(joined)))))
-    return out
+    return _wing_columns(_quarter_columns(_band_columns(_distance_columns(
+        _efficiency_columns(rolled)))))
 
 
 def _zero_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -278,7 +302,7 @@ def team_totals(throws: DataFrame) -> DataFrame:
 
 
 def team_goals(throws: DataFrame) -> DataFrame:
-    return team_goals_from(side_stats(throws))
+    return team_goals_from(game_sides(throws))
 
 
 def venue_splits(throws: DataFrame) -> DataFrame:
@@ -418,7 +442,7 @@ def compare_teams(extended: DataFrame, teams: DataFrame | Sequence[str]) -> Data
 
 def home_advantage(throws: DataFrame) -> DataFrame:
     """Scoreboard goals scored, conceded and net per game, at home and away."""
-    board = game_scoreboard(side_stats(throws))
+    board = game_sides(throws)
     per = (board.groupBy("team", "location")
            .agg(F.count(F.lit(1)).alias("games"),
                 F.sum("scored").alias("s"), F.sum("conceded").alias("c"))
@@ -448,13 +472,269 @@ def goal_reconciliation(throws: DataFrame) -> DataFrame:
     A side's scoreboard is the maximum of its own score column over all the
     game's throws, so a side without throws still gets one.
     """
-    sides = side_stats(throws)
-    board = game_scoreboard(sides).select("gameID", "team", "location",
-                                          F.col("scored").alias("scoreboard"))
-    counted = sides.select("gameID", "team", "location", F.col("goals").alias("counted"))
-    out = board.join(counted, ["gameID", "team", "location"], "left")
-    return out.select("gameID", "team", "location",
-                      F.col("scoreboard").cast("long").alias("scoreboard"),
-                      F.coalesce("counted", F.lit(0)).cast("long").alias("counted"),
-                      (F.col("scoreboard") - F.coalesce("counted", F.lit(0)))
-                      .cast("long").alias("gap"))
+    sides = game_sides(throws)
+    counted = F.coalesce("goals", F.lit(0))
+    return sides.select("gameID", "team", "location",
+                        F.col("scored").cast("long").alias("scoreboard"),
+                        counted.cast("long").alias("counted"),
+                        (F.col("scored") - counted).cast("long").alias("gap"))
+
+
+# Reference SQL (DuckDB) over the raw tables, one statement per analysis.
+# The per-part fragments below are common table expressions appended to
+# THROWS_SQL; each query selects from them.
+
+_TEAM_PARTS_SQL = THROWS_SQL + """
+, totals_ AS (
+  SELECT team, count(DISTINCT gameID) AS total_games,
+         count(DISTINCT CASE WHEN won_ = 1 THEN gameID END) AS total_wins,
+         count(DISTINCT gameID) - count(DISTINCT CASE WHEN won_ = 1 THEN gameID END) AS total_losses,
+         count(*) FILTER (WHERE turnover = 0 AND goal = 0) AS total_throws,
+         count(*) FILTER (WHERE turnover = 1) AS total_turnovers,
+         count(*) FILTER (WHERE goal = 1) AS total_goals
+  FROM league GROUP BY team
+), games_ AS (
+  SELECT gameID, arg_min(home_teamID, event_id) AS h, arg_min(away_teamID, event_id) AS a,
+         max(home_team_score) AS hs, max(away_team_score) AS as_
+  FROM league GROUP BY gameID
+), board_ AS (
+  SELECT gameID, h AS team, 'home' AS location, hs AS scored, as_ AS conceded FROM games_
+  UNION ALL
+  SELECT gameID, a AS team, 'away' AS location, as_ AS scored, hs AS conceded FROM games_
+), goals_ AS (
+  SELECT team, CAST(sum(scored) AS BIGINT) AS total_goals_scored,
+         CAST(sum(conceded) AS BIGINT) AS total_goals_conceded
+  FROM board_ GROUP BY team
+), eff_ AS (
+  SELECT t.team,
+         round_even(t.total_wins / NULLIF(t.total_games, 0), 3) AS win_pct,
+         round_even(g.total_goals_scored / NULLIF(t.total_throws + g.total_goals_scored + t.total_turnovers, 0), 3) AS goal_rate,
+         round_even(t.total_turnovers / NULLIF(t.total_throws + g.total_goals_scored + t.total_turnovers, 0), 3) AS turnover_rate,
+         round_even(t.total_throws / NULLIF(g.total_goals_scored, 0), 1) AS throws_per_goal,
+         CAST(g.total_goals_scored - g.total_goals_conceded AS BIGINT) AS plus_minus
+  FROM totals_ t LEFT JOIN goals_ g USING (team)
+), venue_ AS (
+  SELECT team,
+         count(DISTINCT gameID) FILTER (WHERE loc_ = 'home') AS home_games,
+         count(DISTINCT gameID) FILTER (WHERE loc_ = 'home' AND won_ = 1) AS home_wins,
+         count(DISTINCT gameID) FILTER (WHERE loc_ = 'home')
+           - count(DISTINCT gameID) FILTER (WHERE loc_ = 'home' AND won_ = 1) AS home_losses,
+         count(*) FILTER (WHERE loc_ = 'home' AND turnover = 0 AND goal = 0) AS home_throws,
+         count(*) FILTER (WHERE loc_ = 'home' AND turnover = 1) AS home_turnovers,
+         count(DISTINCT gameID) FILTER (WHERE loc_ = 'away') AS away_games,
+         count(DISTINCT gameID) FILTER (WHERE loc_ = 'away' AND won_ = 1) AS away_wins,
+         count(DISTINCT gameID) FILTER (WHERE loc_ = 'away')
+           - count(DISTINCT gameID) FILTER (WHERE loc_ = 'away' AND won_ = 1) AS away_losses,
+         count(*) FILTER (WHERE loc_ = 'away' AND turnover = 0 AND goal = 0) AS away_throws,
+         count(*) FILTER (WHERE loc_ = 'away' AND turnover = 1) AS away_turnovers
+  FROM league GROUP BY team
+), dist_ AS (
+  SELECT team, round_even(avg(d_), 2) AS avg_throw_distance,
+         round_even(avg(d_) FILTER (WHERE goal = 1), 2) AS avg_goal_distance,
+         round_even(avg(d_) FILTER (WHERE turnover = 1), 2) AS avg_turnover_distance,
+         round_even(avg(abs(ang_)), 3) AS avg_throw_angle
+  FROM league GROUP BY team
+), band_counts_ AS (
+  SELECT team, count(*) AS n,
+         count(*) FILTER (WHERE d_ <= 10) AS ns, count(*) FILTER (WHERE d_ > 10 AND d_ < 35) AS nm,
+         count(*) FILTER (WHERE d_ >= 35) AS nl,
+         count(*) FILTER (WHERE d_ <= 10 AND goal = 1) AS gs,
+         count(*) FILTER (WHERE d_ > 10 AND d_ < 35 AND goal = 1) AS gm,
+         count(*) FILTER (WHERE d_ >= 35 AND goal = 1) AS gl,
+         count(*) FILTER (WHERE d_ <= 10 AND turnover = 1) AS ts,
+         count(*) FILTER (WHERE d_ > 10 AND d_ < 35 AND turnover = 1) AS tm,
+         count(*) FILTER (WHERE d_ >= 35 AND turnover = 1) AS tl
+  FROM league GROUP BY team
+), bands_ AS (
+  SELECT team,
+         round_even(nl / n, 3) AS long_throw_rate, round_even(gl / NULLIF(nl, 0), 3) AS long_goal_rate,
+         round_even(gs / NULLIF(ns, 0), 3) AS short_goal_rate,
+         round_even(gm / NULLIF(nm, 0), 3) AS medium_goal_rate,
+         round_even(ns / n, 3) AS short_throw_rate, round_even(nm / n, 3) AS medium_throw_rate,
+         round_even(tl / NULLIF(nl, 0), 3) AS long_throw_turnover_rate,
+         round_even(tm / NULLIF(nm, 0), 3) AS medium_throw_turnover_rate,
+         round_even(ts / NULLIF(ns, 0), 3) AS short_throw_turnover_rate
+  FROM band_counts_
+), quarters_ AS (
+  SELECT *, CASE greatest(goals_q1, goals_q2, goals_q3, goals_q4)
+              WHEN goals_q1 THEN 'Q1' WHEN goals_q2 THEN 'Q2' WHEN goals_q3 THEN 'Q3' ELSE 'Q4' END AS power_quarter,
+            CASE greatest(turnovers_q1, turnovers_q2, turnovers_q3, turnovers_q4)
+              WHEN turnovers_q1 THEN 'Q1' WHEN turnovers_q2 THEN 'Q2' WHEN turnovers_q3 THEN 'Q3'
+              ELSE 'Q4' END AS turnovers_quarter
+  FROM (SELECT team,
+          count(*) FILTER (WHERE goal = 1 AND game_quarter = 1) AS goals_q1,
+          count(*) FILTER (WHERE goal = 1 AND game_quarter = 2) AS goals_q2,
+          count(*) FILTER (WHERE goal = 1 AND game_quarter = 3) AS goals_q3,
+          count(*) FILTER (WHERE goal = 1 AND game_quarter = 4) AS goals_q4,
+          count(*) FILTER (WHERE goal = 1 AND game_quarter = 5) AS goals_q5,
+          count(*) FILTER (WHERE turnover = 1 AND game_quarter = 1) AS turnovers_q1,
+          count(*) FILTER (WHERE turnover = 1 AND game_quarter = 2) AS turnovers_q2,
+          count(*) FILTER (WHERE turnover = 1 AND game_quarter = 3) AS turnovers_q3,
+          count(*) FILTER (WHERE turnover = 1 AND game_quarter = 4) AS turnovers_q4,
+          count(*) FILTER (WHERE turnover = 1 AND game_quarter = 5) AS turnovers_q5
+        FROM league GROUP BY team)
+), paths_ AS (
+  SELECT *, CASE WHEN receiver_x IS NULL THEN NULL
+                 WHEN thrower_x >= 0 AND receiver_x >= 0 THEN 'right_wing'
+                 WHEN thrower_x <= 0 AND receiver_x <= 0 THEN 'left_wing'
+                 ELSE 'cross_throw' END AS path_
+  FROM league
+), wing_ AS (
+  SELECT *, CASE greatest(cross_throw_rate, left_wing_rate, right_wing_rate)
+              WHEN cross_throw_rate THEN 'cross_throw' WHEN left_wing_rate THEN 'left_wing'
+              WHEN right_wing_rate THEN 'right_wing' END AS dominant_wing
+  FROM (SELECT team,
+          count(*) FILTER (WHERE turnover = 0 AND path_ = 'cross_throw')
+            / NULLIF(count(*) FILTER (WHERE turnover = 0 AND path_ IS NOT NULL), 0) AS cross_throw_rate,
+          count(*) FILTER (WHERE turnover = 0 AND path_ = 'left_wing')
+            / NULLIF(count(*) FILTER (WHERE turnover = 0 AND path_ IS NOT NULL), 0) AS left_wing_rate,
+          count(*) FILTER (WHERE turnover = 0 AND path_ = 'right_wing')
+            / NULLIF(count(*) FILTER (WHERE turnover = 0 AND path_ IS NOT NULL), 0) AS right_wing_rate
+        FROM paths_ GROUP BY team)
+), completion_ AS (
+  SELECT team,
+         1 - count(*) FILTER (WHERE path_ = 'cross_throw' AND turnover = 1)
+             / NULLIF(count(*) FILTER (WHERE path_ = 'cross_throw'), 0) AS cross_throw_completion,
+         1 - count(*) FILTER (WHERE path_ = 'left_wing' AND turnover = 1)
+             / NULLIF(count(*) FILTER (WHERE path_ = 'left_wing'), 0) AS left_wing_completion,
+         1 - count(*) FILTER (WHERE path_ = 'right_wing' AND turnover = 1)
+             / NULLIF(count(*) FILTER (WHERE path_ = 'right_wing'), 0) AS right_wing_completion
+  FROM paths_ GROUP BY team
+), clubs_ AS (
+  SELECT team FROM totals_ UNION SELECT team FROM goals_
+), stats_ AS (
+  SELECT c.team,
+         coalesce(t.total_games, 0) AS total_games, coalesce(t.total_wins, 0) AS total_wins,
+         coalesce(t.total_losses, 0) AS total_losses, e.win_pct,
+         coalesce(t.total_throws, 0) AS total_throws, e.throws_per_goal,
+         coalesce(t.total_turnovers, 0) AS total_turnovers,
+         coalesce(g.total_goals_scored, 0) AS total_goals_scored,
+         coalesce(g.total_goals_conceded, 0) AS total_goals_conceded,
+         coalesce(g.total_goals_scored, 0) - coalesce(g.total_goals_conceded, 0) AS plus_minus,
+         e.goal_rate, e.turnover_rate,
+         coalesce(v.home_games, 0) AS home_games, coalesce(v.home_wins, 0) AS home_wins,
+         coalesce(v.home_losses, 0) AS home_losses, coalesce(v.home_throws, 0) AS home_throws,
+         coalesce(v.home_turnovers, 0) AS home_turnovers,
+         coalesce(v.away_games, 0) AS away_games, coalesce(v.away_wins, 0) AS away_wins,
+         coalesce(v.away_losses, 0) AS away_losses, coalesce(v.away_throws, 0) AS away_throws,
+         coalesce(v.away_turnovers, 0) AS away_turnovers,
+         d.avg_throw_distance, d.avg_goal_distance, d.avg_turnover_distance, d.avg_throw_angle,
+         b.long_throw_rate, b.long_goal_rate, b.short_goal_rate, b.medium_goal_rate,
+         b.short_throw_rate, b.medium_throw_rate, b.long_throw_turnover_rate,
+         b.medium_throw_turnover_rate, b.short_throw_turnover_rate,
+         coalesce(q.goals_q1, 0) AS goals_q1, coalesce(q.goals_q2, 0) AS goals_q2,
+         coalesce(q.goals_q3, 0) AS goals_q3, coalesce(q.goals_q4, 0) AS goals_q4,
+         coalesce(q.goals_q5, 0) AS goals_q5,
+         coalesce(q.turnovers_q1, 0) AS turnovers_q1, coalesce(q.turnovers_q2, 0) AS turnovers_q2,
+         coalesce(q.turnovers_q3, 0) AS turnovers_q3, coalesce(q.turnovers_q4, 0) AS turnovers_q4,
+         coalesce(q.turnovers_q5, 0) AS turnovers_q5,
+         coalesce(q.power_quarter, 'Q1') AS power_quarter,
+         coalesce(q.turnovers_quarter, 'Q1') AS turnovers_quarter,
+         coalesce(t.total_goals, 0) AS total_goals_
+  FROM clubs_ c LEFT JOIN totals_ t USING (team) LEFT JOIN goals_ g USING (team)
+  LEFT JOIN eff_ e USING (team) LEFT JOIN venue_ v USING (team) LEFT JOIN dist_ d USING (team)
+  LEFT JOIN bands_ b USING (team) LEFT JOIN quarters_ q USING (team)
+)"""
+
+TEAM_TOTALS_SQL = _TEAM_PARTS_SQL + "\nSELECT * FROM totals_"
+TEAM_GOALS_SQL = _TEAM_PARTS_SQL + "\nSELECT * FROM goals_"
+TEAM_EFFICIENCY_SQL = _TEAM_PARTS_SQL + "\nSELECT * FROM eff_"
+VENUE_SPLITS_SQL = _TEAM_PARTS_SQL + "\nSELECT * FROM venue_"
+TEAM_DISTANCE_PROFILE_SQL = _TEAM_PARTS_SQL + "\nSELECT * FROM dist_"
+TEAM_BAND_RATES_SQL = _TEAM_PARTS_SQL + "\nSELECT * FROM bands_"
+TEAM_QUARTER_PROFILE_SQL = _TEAM_PARTS_SQL + "\nSELECT * FROM quarters_"
+TEAM_WING_PROFILE_SQL = _TEAM_PARTS_SQL + (
+    "\nSELECT team, cross_throw_rate, left_wing_rate, right_wing_rate, dominant_wing FROM wing_")
+TEAM_WING_COMPLETION_SQL = _TEAM_PARTS_SQL + "\nSELECT * FROM completion_"
+TEAM_STATS_SQL = _TEAM_PARTS_SQL + "\nSELECT * EXCLUDE (total_goals_) FROM stats_"
+
+_CONVERSION_SQL = PHASES_SQL + """
+, conversion_ AS (
+  SELECT team, count(*) AS phases,
+         avg(CASE WHEN attack_outcome = 1 THEN 1.0 ELSE 0.0 END) AS conversion_rate,
+         avg(CASE WHEN attack_outcome = 1 AND possession_num = 1 THEN 1.0 ELSE 0.0 END)
+           AS perfect_conversion_rate
+  FROM phase_rows WHERE league_ GROUP BY team
+)"""
+
+CONVERSION_RATES_SQL = THROWS_SQL + _CONVERSION_SQL + """
+SELECT *, perfect_conversion_rate / NULLIF(conversion_rate, 0) AS ratio FROM conversion_"""
+
+TEAM_STATS_EXTENDED_SQL = _TEAM_PARTS_SQL + _CONVERSION_SQL + """
+SELECT s.* EXCLUDE (total_goals_), s.total_goals_ AS total_goals, w.dominant_wing,
+       w.cross_throw_rate, w.left_wing_rate, w.right_wing_rate,
+       c.cross_throw_completion, c.left_wing_completion, c.right_wing_completion,
+       v.conversion_rate, v.perfect_conversion_rate
+FROM stats_ s LEFT JOIN wing_ w USING (team) LEFT JOIN completion_ c USING (team)
+LEFT JOIN conversion_ v USING (team)"""
+
+GOAL_DIFFERENCE_RANKING_SQL = _TEAM_PARTS_SQL + """
+SELECT team, plus_minus, plus_minus > 0 AS positive,
+       CAST(row_number() OVER (ORDER BY plus_minus DESC NULLS LAST, team) AS INTEGER) AS pos
+FROM eff_"""
+
+EFFICIENCY_QUADRANTS_SQL = _TEAM_PARTS_SQL + """
+, med_ AS (SELECT median(goal_rate) AS median_goal_rate, median(turnover_rate) AS median_turnover_rate FROM eff_)
+, q_ AS (
+  SELECT e.team, e.goal_rate, e.turnover_rate, e.win_pct, m.median_goal_rate, m.median_turnover_rate,
+         coalesce(e.goal_rate >= m.median_goal_rate, false) AS high_,
+         coalesce(e.turnover_rate <= m.median_turnover_rate, false) AS safe_
+  FROM eff_ e CROSS JOIN med_ m)
+SELECT team, goal_rate, turnover_rate, win_pct, median_goal_rate, median_turnover_rate,
+       CASE WHEN high_ AND safe_ THEN 'Elite' WHEN high_ THEN 'Risk-Taking'
+            WHEN safe_ THEN 'Passive' ELSE 'Struggling' END AS quadrant,
+       CAST(row_number() OVER (ORDER BY CASE WHEN high_ AND safe_ THEN 0 WHEN high_ THEN 1
+                                             WHEN safe_ THEN 2 ELSE 3 END,
+                                        win_pct DESC NULLS LAST, team) AS INTEGER) AS pos
+FROM q_"""
+
+TEAM_TIERS_SQL = _TEAM_PARTS_SQL + """
+, r_ AS (SELECT team, win_pct, row_number() OVER (ORDER BY win_pct DESC NULLS LAST, team) AS pos,
+                count(*) OVER () AS total_ FROM eff_)
+SELECT 'top' AS tier, team, win_pct, CAST(pos AS INTEGER) AS pos FROM r_ WHERE pos <= 3
+UNION ALL
+SELECT 'middle', team, win_pct, CAST(pos AS INTEGER) FROM (
+  SELECT *, row_number() OVER (ORDER BY win_pct, team) AS m_ FROM r_ WHERE win_pct >= 0.5 AND pos > 3)
+WHERE m_ <= 3
+UNION ALL
+SELECT 'bottom', team, win_pct, CAST(pos AS INTEGER) FROM r_ WHERE pos > total_ - 3"""
+
+PEAK_QUARTER_COUNTS_SQL = _TEAM_PARTS_SQL + """
+, k_ AS (SELECT * FROM (VALUES ('goals'), ('turnovers')) v(kind)
+         CROSS JOIN (VALUES ('Q1'), ('Q2'), ('Q3'), ('Q4')) w(quarter))
+, p_ AS (SELECT 'goals' AS kind, power_quarter AS quarter FROM quarters_
+         UNION ALL SELECT 'turnovers', turnovers_quarter FROM quarters_)
+SELECT k_.kind, k_.quarter, CAST(count(p_.kind) AS BIGINT) AS n_teams
+FROM k_ LEFT JOIN p_ ON k_.kind = p_.kind AND k_.quarter = p_.quarter
+GROUP BY k_.kind, k_.quarter"""
+
+HOME_ADVANTAGE_SQL = _TEAM_PARTS_SQL + """
+, per_ AS (SELECT team, location, sum(scored) / count(*) AS scored, sum(conceded) / count(*) AS conceded,
+                  (sum(scored) - sum(conceded)) / count(*) AS net
+           FROM board_ GROUP BY team, location)
+SELECT team, location, 'scored' AS measure, scored AS value FROM per_
+UNION ALL SELECT team, location, 'conceded', conceded FROM per_
+UNION ALL SELECT team, location, 'net', net FROM per_"""
+
+GOAL_RECONCILIATION_SQL = _TEAM_PARTS_SQL + """
+, counted_ AS (SELECT gameID, team, loc_ AS location, count(*) FILTER (WHERE goal = 1) AS counted
+               FROM league GROUP BY gameID, team, loc_)
+SELECT b.gameID, b.team, b.location, CAST(b.scored AS BIGINT) AS scoreboard,
+       CAST(coalesce(c.counted, 0) AS BIGINT) AS counted,
+       CAST(b.scored - coalesce(c.counted, 0) AS BIGINT) AS gap
+FROM board_ b LEFT JOIN counted_ c USING (gameID, team, location)"""
+
+TOP_BOTTOM_PROFILES_SQL = _TEAM_PARTS_SQL + """
+, ranked_ AS (SELECT team, win_pct, rank() OVER (ORDER BY win_pct DESC NULLS LAST) AS top_,
+                     rank() OVER (ORDER BY win_pct ASC NULLS LAST) AS bottom_ FROM eff_)
+, picked_ AS (SELECT 'top' AS grp, team, win_pct FROM ranked_ WHERE top_ <= 3
+              UNION ALL SELECT 'bottom', team, win_pct FROM ranked_ WHERE bottom_ <= 3)
+, long_ AS (SELECT * FROM bands_ UNPIVOT INCLUDE NULLS (value FOR metric IN (
+    long_throw_rate, long_goal_rate, short_goal_rate, medium_goal_rate, short_throw_rate,
+    medium_throw_rate, long_throw_turnover_rate, medium_throw_turnover_rate,
+    short_throw_turnover_rate)))
+SELECT p.grp, p.team, l.metric,
+       CASE WHEN ends_with(l.metric, 'throw_turnover_rate') THEN 'turnover'
+            WHEN ends_with(l.metric, 'goal_rate') THEN 'goal' ELSE 'usage' END AS family,
+       split_part(l.metric, '_', 1) AS band, CAST(l.value AS DOUBLE) AS value, p.win_pct
+FROM picked_ p JOIN long_ l USING (team)"""

@@ -99,3 +99,31 @@ def throws(spark: SparkSession, data_dir: str, exhibitions: bool = True) -> Data
     if not exhibitions:
         feed = feed.where(C.not_exhibition())
     return clean_throws(feed)
+
+
+# Reference SQL (DuckDB) of the clean throws, as common table expressions
+# over the raw ``throw_feed`` view: ``throws`` for all games and ``league``
+# without the exhibition games. Query SQL elsewhere starts from these.
+THROWS_SQL = """
+WITH feed_ AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS rn_
+    FROM throw_feed) WHERE rn_ = 1
+), throws AS (
+  SELECT * EXCLUDE (thrower, receiver),
+         lower(trim(thrower)) AS thrower,
+         lower(trim(receiver)) AS receiver,
+         CASE WHEN is_home_team THEN home_teamID ELSE away_teamID END AS team,
+         CASE WHEN turnover = 0 AND receiver_y > 100 THEN 1 ELSE 0 END AS goal,
+         CASE WHEN (is_home_team AND home_team_win = 1)
+                OR (NOT is_home_team AND home_team_win = 0) THEN 1 ELSE 0 END AS won_,
+         CASE WHEN is_home_team THEN 'home' ELSE 'away' END AS loc_,
+         sqrt((receiver_x - thrower_x) ^ 2 + (receiver_y - thrower_y) ^ 2) AS d_,
+         atan2(receiver_y - thrower_y, receiver_x - thrower_x) AS ang_,
+         CAST(try_strptime(substr(gameID, 1, 10), '%Y-%m-%d') AS DATE) AS date_
+  FROM feed_
+), league AS (
+  SELECT * FROM throws
+  WHERE NOT coalesce(home_teamID IN ('allstars1', 'allstars2'), false)
+    AND NOT coalesce(away_teamID IN ('allstars1', 'allstars2'), false)
+)"""
