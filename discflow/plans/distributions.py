@@ -12,6 +12,8 @@ from discflow.functions import columns as C
 from discflow.operators import phases as PH
 from discflow.operators.tables import box_summary as _box
 from discflow.operators.tables import histogram
+from discflow.operators.phases import PHASES_SQL
+from discflow.sources.feed import THROWS_SQL
 
 
 def throw_distance_histogram(throws: DataFrame, bins: int = 30) -> DataFrame:
@@ -69,3 +71,62 @@ def dot_bins(annotated: DataFrame, clusters: DataFrame, bins: int = 30) -> DataF
     h = histogram(t.select("cluster", "turnover", "throw_distance"), "throw_distance", bins,
                   by=["cluster", "turnover"])
     return h.select("cluster", "turnover", "bin", "lower", "n")
+
+
+# Reference SQL (DuckDB) over the raw tables.
+_LOWER_SQL = "any_value(lo) + bin * any_value(w)"
+
+
+def _histogram_sql(values: str, columns: str) -> str:
+    """Bins the view ``v_`` (grp, val), defined by ``values``, into 30
+    equal-width bins over the data range; ``columns`` is the select list."""
+    return values + f"""
+, r_ AS (SELECT min(val) AS lo, (max(val) - min(val)) / 30 AS w FROM v_)
+, b_ AS (
+  SELECT grp, CAST(CASE WHEN w > 0 THEN least(floor((val - lo) / w), 29) ELSE 0 END AS INTEGER) AS bin,
+         lo, w
+  FROM v_ CROSS JOIN r_
+)
+SELECT {columns} FROM b_ GROUP BY grp, bin"""
+
+
+_OUTCOME_SQL = ("CASE WHEN goal = 1 THEN 'goal' WHEN turnover = 1 THEN 'turnover' "
+                "ELSE 'pass' END")
+
+THROW_DISTANCE_HISTOGRAM_SQL = _histogram_sql(
+    THROWS_SQL + f"""
+, v_ AS (SELECT {_OUTCOME_SQL} AS grp, d_ AS val FROM throws WHERE d_ IS NOT NULL)""",
+    f"grp AS outcome, bin, {_LOWER_SQL} AS lower, {_LOWER_SQL} + any_value(w) AS upper, "
+    "count(*) AS n")
+
+ANGLE_HISTOGRAM_SQL = THROWS_SQL + """
+, v_ AS (SELECT 'all' AS grp, ang_ AS val FROM throws WHERE ang_ IS NOT NULL)
+, r_ AS (SELECT -pi() AS lo, (pi() - (-pi())) / 30 AS w)
+, b_ AS (SELECT grp, CAST(least(floor((val - lo) / w), 29) AS INTEGER) AS sector, lo, w
+         FROM v_ CROSS JOIN r_)
+SELECT grp, sector, any_value(lo) + sector * any_value(w) AS lower,
+       any_value(lo) + sector * any_value(w) + any_value(w) AS upper, count(*) AS n
+FROM b_ GROUP BY grp, sector"""
+
+BOX_SUMMARY_SQL = THROWS_SQL + f"""
+, v_ AS (SELECT {_OUTCOME_SQL} AS outcome, d_ AS d FROM throws WHERE d_ IS NOT NULL)
+, q_ AS (SELECT outcome, count(*) AS n, quantile_cont(d, 0.25) AS q1, median(d) AS median,
+                quantile_cont(d, 0.75) AS q3 FROM v_ GROUP BY outcome)
+SELECT outcome, n, q1, median, q3,
+       min(d) FILTER (WHERE d >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(d) FILTER (WHERE d <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE d < q1 - 1.5 * (q3 - q1) OR d > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM v_ JOIN q_ USING (outcome) GROUP BY outcome, n, q1, median, q3"""
+
+TURNOVERS_PER_GAME_HISTOGRAM_SQL = _histogram_sql(
+    THROWS_SQL + """
+, v_ AS (SELECT 0 AS grp, CAST(sum(turnover) AS DOUBLE) AS val FROM league
+         GROUP BY gameID, is_home_team)""",
+    f"bin, {_LOWER_SQL} AS lower, count(*) AS n")
+
+CROSS_Y_HISTOGRAM_SQL = _histogram_sql(
+    THROWS_SQL + PHASES_SQL + """
+, v_ AS (SELECT attack_outcome AS grp, thrower_y AS val FROM phased_throws
+         WHERE mpath_ = 'cross_throw' AND (abs(thrower_x) >= 5 OR abs(receiver_x) >= 5)
+           AND turnover = 0 AND thrower_y IS NOT NULL)""",
+    f"grp AS attack_outcome, bin, {_LOWER_SQL} AS lower, count(*) AS n")

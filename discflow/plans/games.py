@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from discflow.functions import columns as C
 from discflow.operators.tables import ranked_position
+from discflow.sources.feed import THROWS_SQL
 
 
 def team_list(throws: DataFrame) -> DataFrame:
@@ -134,3 +135,87 @@ def game_trace(throws: DataFrame, game: str | None, min_clock: float | None = No
                     F.col("receiver_x").alias("x_end"), F.col("receiver_y").alias("y_end"),
                     "home_team_score", "away_team_score", "possession_num", "times", "goal",
                     "turnover")
+
+
+# Reference SQL (DuckDB) over the raw tables.
+_MATCH_SQL = """
+, first_ AS (
+  SELECT gameID, arg_min(home_teamID, event_id) AS h, arg_min(away_teamID, event_id) AS a,
+         arg_min(home_team_win, event_id) AS hw,
+         CAST(try_strptime(substr(gameID, 1, 10), '%Y-%m-%d') AS DATE) AS game_date
+  FROM {src} GROUP BY gameID
+), results_ AS (
+  SELECT gameID, game_date, h AS home_teamID, a AS away_teamID,
+         CASE WHEN hw = 1 THEN h ELSE a END AS winner, CASE WHEN hw = 1 THEN a ELSE h END AS loser
+  FROM first_
+)"""
+
+_TEAM_GAMES_SQL = THROWS_SQL + _MATCH_SQL.format(src="league") + """
+, tg_ AS (
+  SELECT gameID, team, game_date, CAST(year(game_date) AS INTEGER) AS season,
+         CAST(month(game_date) AS INTEGER) AS month, status,
+         CASE WHEN team = winner THEN 1 ELSE 0 END AS win
+  FROM (SELECT gameID, home_teamID AS team, game_date, 'home' AS status, winner FROM results_
+        UNION ALL
+        SELECT gameID, away_teamID, game_date, 'away', winner FROM results_)
+)"""
+
+TEAM_LIST_SQL = THROWS_SQL + """
+SELECT team, CAST(row_number() OVER (ORDER BY team) AS INTEGER) AS pos
+FROM (SELECT DISTINCT unnest([home_teamID, away_teamID]) AS team FROM league)
+WHERE team IS NOT NULL"""
+
+SEASON_SCHEDULE_SQL = THROWS_SQL + """
+SELECT CAST(year(date_) AS INTEGER) AS season, count(DISTINCT gameID) AS n_games,
+       min(date_) AS first_date, max(date_) AS last_date
+FROM throws WHERE date_ IS NOT NULL GROUP BY 1"""
+
+MATCH_RESULTS_SQL = THROWS_SQL + _MATCH_SQL.format(src="throws") + "\nSELECT * FROM results_"
+
+TEAM_GAMES_SQL = _TEAM_GAMES_SQL + "\nSELECT * FROM tg_"
+
+SEASON_RECORDS_SQL = _TEAM_GAMES_SQL + """
+SELECT season, team, count(*) AS games, CAST(sum(win) AS BIGINT) AS wins,
+       count(*) - CAST(sum(win) AS BIGINT) AS losses,
+       CAST(row_number() OVER (PARTITION BY season ORDER BY sum(win) DESC, team) AS INTEGER) AS season_rank
+FROM tg_ GROUP BY season, team"""
+
+TEAM_APPEARANCES_SQL = _TEAM_GAMES_SQL + """
+SELECT team, count(*) FILTER (WHERE status = 'home') AS home_games,
+       count(*) FILTER (WHERE status = 'away') AS away_games, count(*) AS total_games
+FROM tg_ GROUP BY team"""
+
+STANDINGS_SQL = _TEAM_GAMES_SQL + """
+SELECT team, count(*) AS games, CAST(sum(win) AS BIGINT) AS wins,
+       count(*) - CAST(sum(win) AS BIGINT) AS losses, sum(win) / count(*) AS win_share,
+       CAST(row_number() OVER (ORDER BY sum(win) / count(*) DESC, sum(win) DESC, team) AS INTEGER) AS pos
+FROM tg_ GROUP BY team"""
+
+VENUE_RECORDS_SQL = THROWS_SQL + """
+, f_ AS (
+  SELECT gameID, arg_min(home_teamID, event_id) AS h, arg_min(away_teamID, event_id) AS a,
+         arg_min(home_team_win, event_id) AS hw,
+         count(*) FILTER (WHERE is_home_team) AS nh, count(*) FILTER (WHERE NOT is_home_team) AS na
+  FROM league GROUP BY gameID
+), s_ AS (
+  SELECT h AS team, 'home' AS location, CASE WHEN hw = 1 THEN 1 ELSE 0 END AS win, nh AS n FROM f_
+  UNION ALL
+  SELECT a, 'away', CASE WHEN hw = 0 THEN 1 ELSE 0 END, na FROM f_
+), r_ AS (
+  SELECT team, location, count(*) AS games, sum(win) AS wins, sum(n) AS throws FROM s_ GROUP BY ALL
+), l_ AS (
+  SELECT team, loc AS location FROM (SELECT DISTINCT team FROM r_)
+  CROSS JOIN (VALUES ('home'), ('away')) v(loc)
+)
+SELECT team, location, CAST(coalesce(games, 0) AS BIGINT) AS games,
+       CAST(coalesce(wins, 0) AS BIGINT) AS wins,
+       CAST(coalesce(games, 0) - coalesce(wins, 0) AS BIGINT) AS losses,
+       CAST(coalesce(throws, 0) AS BIGINT) AS throws
+FROM l_ LEFT JOIN r_ USING (team, location)"""
+
+GAME_TRACE_SQL = THROWS_SQL + """
+SELECT event_id, CAST(row_number() OVER (PARTITION BY gameID ORDER BY event_id) AS INTEGER) AS throw_seq,
+       team, thrower, receiver, thrower_x AS x_start, thrower_y AS y_start,
+       receiver_x AS x_end, receiver_y AS y_end, home_team_score, away_team_score,
+       possession_num, times, goal, turnover
+FROM throws WHERE gameID = (SELECT arg_min(gameID, event_id) FROM throw_feed)"""

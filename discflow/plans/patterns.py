@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from discflow.functions import columns as C
+from discflow.sources.feed import THROWS_SQL
 
 
 def _mirrored_path(throws: DataFrame) -> DataFrame:
@@ -84,3 +85,54 @@ def long_throw_threshold(throws: DataFrame, z: float = 1.6) -> DataFrame:
     return (throws.agg(F.count(d).alias("n"), F.avg(d).alias("mean"),
                        F.stddev_samp(d).alias("sd"))
             .withColumn("threshold", F.col("mean") + F.lit(z) * F.col("sd")))
+
+
+# Reference SQL (DuckDB) over the raw tables.
+ZONE_SHARES_SQL = THROWS_SQL + """
+, z_ AS (
+  SELECT CASE WHEN thrower_y >= 0 AND thrower_y <= 20 THEN 'own_end_zone'
+              WHEN thrower_y > 20 AND thrower_y <= 60 THEN 'before_midpoint'
+              WHEN thrower_y > 60 THEN 'after_midpoint' END AS zone, goal, turnover
+  FROM throws
+), e_ AS (
+  SELECT zone, 'goal' AS event FROM z_ WHERE goal = 1
+  UNION ALL SELECT zone, 'turnover' FROM z_ WHERE turnover = 1
+)
+SELECT zone, event, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY event) AS share
+FROM e_ GROUP BY zone, event"""
+
+THROWS_BY_LEAD_SQL = THROWS_SQL + """
+SELECT CAST(CASE WHEN is_home_team THEN home_team_score - away_team_score
+                 ELSE away_team_score - home_team_score END AS INTEGER) AS lead,
+       count(*) AS n, median(d_) AS median_distance, avg(receiver_y - thrower_y) AS mean_gain
+FROM throws GROUP BY 1"""
+
+PATH_DISTRIBUTION_SQL = THROWS_SQL + """
+, p_ AS (SELECT * FROM throws WHERE mpath_ IS NOT NULL)
+, s_ AS (
+  SELECT 'completed' AS subset,
+         CASE WHEN mpath_ <> 'cross_throw' THEN mpath_
+              WHEN 0 - thrower_x < 0 THEN 'left_to_right' ELSE 'right_to_left' END AS throw_path
+  FROM p_ WHERE turnover = 0
+  UNION ALL SELECT 'goals', mpath_ FROM p_ WHERE goal = 1
+)
+SELECT subset, throw_path, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY subset) AS share
+FROM s_ GROUP BY subset, throw_path"""
+
+SEASON_PATH_TRENDS_SQL = THROWS_SQL + """
+, g_ AS (SELECT CAST(year(date_) AS INTEGER) AS season, count(DISTINCT gameID) AS games
+         FROM throws GROUP BY 1)
+, c_ AS (SELECT CAST(year(date_) AS INTEGER) AS season, mpath_ AS throw_path, count(*) AS n
+         FROM throws WHERE mpath_ IS NOT NULL GROUP BY 1, 2)
+SELECT c_.season, throw_path, n, n / games AS per_game FROM c_ JOIN g_ ON c_.season = g_.season"""
+
+PATH_DISTANCE_SQL = THROWS_SQL + """
+SELECT 0 AS season, mpath_ AS throw_path, count(*) AS n, avg(d_) AS mean_distance,
+       avg(receiver_y - thrower_y) AS mean_gain
+FROM throws WHERE turnover = 1 GROUP BY mpath_"""
+
+LONG_THROW_THRESHOLD_SQL = THROWS_SQL + """
+SELECT count(d_) AS n, avg(d_) AS mean, stddev_samp(d_) AS sd,
+       avg(d_) + 1.6 * stddev_samp(d_) AS threshold
+FROM league"""

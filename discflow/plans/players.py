@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from discflow.functions import columns as C
 from discflow.operators.tables import attach_scalars, ranked_position, standardize
+from discflow.sources.feed import THROWS_SQL
 
 FEATURES = ["avg_n_throw", "avg_n_receive", "avg_throw_distance", "avg_thrower_y", "avg_n_goal"]
 
@@ -92,3 +93,69 @@ def player_outliers(scaled: DataFrame, max_volume: float = 0.0,
     return sub.select("player", "avg_n_throw", "avg_throw_distance", "median_n_throw",
                       "median_throw_distance",
                       ranked_position([F.desc("avg_throw_distance"), F.asc("player")]).alias("pos"))
+
+
+# Reference SQL (DuckDB) over the raw tables.
+_SEASON_TURNOVERS_SQL = """
+, pst_ AS (
+  SELECT CAST(year(date_) AS INTEGER) AS season, thrower, CAST(sum(turnover) AS BIGINT) AS turnovers,
+         count(DISTINCT gameID) AS games, sum(turnover) / count(DISTINCT gameID) AS per_game
+  FROM throws GROUP BY 1, 2
+)"""
+
+_PLAYER_SIDES_SQL = """
+, thr_ AS (
+  SELECT thrower AS player, count(*) AS throws, count(DISTINCT gameID) AS games_thrown,
+         avg(d_) AS avg_throw_distance, avg(thrower_y) AS avg_thrower_y,
+         count(*) FILTER (WHERE goal = 1) AS goals
+  FROM league GROUP BY 1
+), rec_ AS (
+  SELECT receiver AS player, count(*) AS catches, count(DISTINCT gameID) AS games_caught
+  FROM league WHERE turnover = 0 AND receiver IS NOT NULL GROUP BY 1
+), feat_ AS (
+  SELECT player, throws / games_thrown AS avg_n_throw, catches / NULLIF(games_caught, 0) AS avg_n_receive,
+         avg_throw_distance, avg_thrower_y, goals / games_thrown AS avg_n_goal
+  FROM thr_ LEFT JOIN rec_ USING (player)
+), mom_ AS (
+  SELECT avg(avg_n_throw) AS m1, stddev_samp(avg_n_throw) AS s1,
+         avg(avg_n_receive) AS m2, stddev_samp(avg_n_receive) AS s2,
+         avg(avg_throw_distance) AS m3, stddev_samp(avg_throw_distance) AS s3,
+         avg(avg_thrower_y) AS m4, stddev_samp(avg_thrower_y) AS s4,
+         avg(avg_n_goal) AS m5, stddev_samp(avg_n_goal) AS s5
+  FROM feat_
+), scaled_ AS (
+  SELECT player,
+         CASE WHEN s1 > 0 THEN (avg_n_throw - m1) / s1 END AS avg_n_throw,
+         coalesce(CASE WHEN s2 > 0 THEN (avg_n_receive - m2) / s2 END, 0.0) AS avg_n_receive,
+         CASE WHEN s3 > 0 THEN (avg_throw_distance - m3) / s3 END AS avg_throw_distance,
+         CASE WHEN s4 > 0 THEN (avg_thrower_y - m4) / s4 END AS avg_thrower_y,
+         CASE WHEN s5 > 0 THEN (avg_n_goal - m5) / s5 END AS avg_n_goal
+  FROM feat_ CROSS JOIN mom_
+)"""
+
+PLAYER_SEASON_TURNOVERS_SQL = THROWS_SQL + _SEASON_TURNOVERS_SQL + "\nSELECT * FROM pst_"
+
+TURNOVER_PRONE_THROWERS_SQL = THROWS_SQL + _SEASON_TURNOVERS_SQL + """
+, pairs_ AS (SELECT DISTINCT home_teamID, CAST(year(date_) AS INTEGER) AS season, thrower FROM throws)
+SELECT p.home_teamID, p.season, p.thrower, s.per_game,
+       CAST(dense_rank() OVER (PARTITION BY p.home_teamID, p.season
+                               ORDER BY s.per_game DESC NULLS LAST) AS INTEGER) AS rank
+FROM pairs_ p LEFT JOIN pst_ s ON p.season = s.season AND p.thrower = s.thrower"""
+
+PLAYER_VOLUME_SQL = THROWS_SQL + _PLAYER_SIDES_SQL + """
+SELECT player, throws, games_thrown, CAST(coalesce(catches, 0) AS BIGINT) AS catches,
+       CAST(coalesce(games_caught, 0) AS BIGINT) AS games_caught,
+       throws / games_thrown AS avg_n_throw, catches / NULLIF(games_caught, 0) AS avg_n_receive
+FROM thr_ LEFT JOIN rec_ USING (player)"""
+
+PLAYER_FEATURES_SQL = THROWS_SQL + _PLAYER_SIDES_SQL + "\nSELECT * FROM feat_"
+
+PLAYER_FEATURES_SCALED_SQL = THROWS_SQL + _PLAYER_SIDES_SQL + "\nSELECT * FROM scaled_"
+
+PLAYER_OUTLIERS_SQL = THROWS_SQL + _PLAYER_SIDES_SQL + """
+, sub_ AS (SELECT * FROM scaled_ WHERE avg_n_throw <= 0 AND avg_throw_distance >= 2)
+SELECT player, avg_n_throw, avg_throw_distance,
+       (SELECT median(avg_n_throw) FROM sub_) AS median_n_throw,
+       (SELECT median(avg_throw_distance) FROM sub_) AS median_throw_distance,
+       CAST(row_number() OVER (ORDER BY avg_throw_distance DESC, player) AS INTEGER) AS pos
+FROM sub_"""

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from discflow.config import FIELD
 from discflow.functions import columns as C
 from discflow.operators import phases as PH
+from discflow.operators.phases import PHASES_SQL
 from discflow.operators.tables import ecdf, share_of_total
 from discflow.plans.teams import conversion_from_phases
+from discflow.sources.feed import THROWS_SQL
 
 
 def phase_outcomes(throws: DataFrame) -> DataFrame:
@@ -151,3 +153,86 @@ def throws_to_score_ecdf(throws: DataFrame) -> DataFrame:
     """Cumulative share of goals thrown at or before each throw number of a possession."""
     goals = throws.where(F.col("goal") == 1).select(F.col("possession_throw").alias("throws"))
     return ecdf(goals, "throws").select("throws", "n", "cum_share")
+
+
+# Reference SQL (DuckDB) over the raw tables.
+_PHASED_SQL = THROWS_SQL + PHASES_SQL
+
+PHASE_OUTCOMES_SQL = _PHASED_SQL + """
+SELECT gameID, phase_no, team, game_quarter, possession_num, n_throws, goals, turnovers,
+       attack_outcome, duration
+FROM phase_rows"""
+
+ANNOTATED_THROWS_SQL = _PHASED_SQL + """
+, m_ AS (
+  SELECT *, 0 - thrower_x AS mtx_, 0 - receiver_x AS mrx_,
+         receiver_x IS NOT NULL AND receiver_y IS NOT NULL AS ok_
+  FROM phased_throws
+)
+SELECT event_id, gameID, team, CAST(year(date_) AS INTEGER) AS season,
+       mtx_ AS thrower_x, thrower_y, mrx_ AS receiver_x, receiver_y,
+       CASE WHEN ok_ THEN mrx_ - mtx_ END AS x_diff,
+       CASE WHEN ok_ THEN receiver_y - thrower_y END AS y_diff,
+       CASE WHEN ok_ THEN sqrt((mrx_ - mtx_) ^ 2 + (receiver_y - thrower_y) ^ 2) END AS throw_distance,
+       CASE WHEN ok_ THEN atan2(receiver_y - thrower_y, mrx_ - mtx_) END AS throw_angle,
+       goal, turnover, mpath_ AS throw_path, phase_no, attack_outcome
+FROM m_"""
+
+PHASE_DURATIONS_SQL = _PHASED_SQL + """
+SELECT team, count(*) FILTER (WHERE attack_outcome = 1) AS n_scoring,
+       median(duration) FILTER (WHERE attack_outcome = 1) AS median_scoring,
+       count(*) FILTER (WHERE attack_outcome = 0) AS n_turnover,
+       median(duration) FILTER (WHERE attack_outcome = 0) AS median_turnover
+FROM phase_rows WHERE league_ GROUP BY team"""
+
+HOCKEY_ASSISTS_SQL = _PHASED_SQL + """
+SELECT event_id, gameID, phase_no, team, thrower, receiver, possession_throw, thrower_x, thrower_y
+FROM phased_throws
+WHERE attack_outcome = 1 AND phase_max_throw > 1 AND possession_throw = phase_max_throw - 1"""
+
+PHASE_END_THROWS_SQL = _PHASED_SQL + """
+SELECT event_id, gameID, phase_no, team, thrower, receiver, possession_throw, thrower_x, thrower_y,
+       attack_outcome
+FROM phased_throws WHERE possession_throw = phase_max_throw"""
+
+THROWS_BY_PHASE_RESULT_SQL = THROWS_SQL + """
+SELECT event_id,
+       CASE WHEN max(goal) OVER k = 1 THEN 'scoring'
+            WHEN max(turnover) OVER k = 1 THEN 'turnover' ELSE 'unfinished' END AS result
+FROM throws
+WINDOW k AS (PARTITION BY gameID, game_quarter, is_home_team, possession_num,
+                          home_team_score, away_team_score)"""
+
+SCORING_PATH_MIX_SQL = _PHASED_SQL + """
+, c_ AS (
+  SELECT team, mpath_ AS throw_path, count(DISTINCT (gameID, phase_no)) AS n
+  FROM phased_throws WHERE league_ AND attack_outcome = 1 AND mpath_ IS NOT NULL
+  GROUP BY ALL
+)
+SELECT team, throw_path, n, n / sum(n) OVER (PARTITION BY team) AS share FROM c_"""
+
+GOALS_AFTER_TURNOVERS_SQL = THROWS_SQL + """
+SELECT possession_num, count(*) AS n_goals,
+       count(*) / (SELECT count(*) FROM throws WHERE goal = 1) AS share
+FROM throws WHERE goal = 1 AND possession_num > 1 GROUP BY possession_num"""
+
+SCORING_PHASE_DISTANCE_SQL = _PHASED_SQL + """
+, k_ AS (
+  SELECT team, avg(d_) FILTER (WHERE attack_outcome = 1) AS scoring,
+         avg(d_) FILTER (WHERE turnover = 0) AS completed
+  FROM phased_throws WHERE league_ GROUP BY team
+)
+SELECT team, 'scoring' AS kind, scoring AS avg_distance FROM k_
+UNION ALL SELECT team, 'completed', completed FROM k_"""
+
+HUCK_OUTCOMES_SQL = _PHASED_SQL + """
+SELECT attack_outcome, count(*) AS n FROM phased_throws
+WHERE receiver_y - thrower_y >= 40 GROUP BY attack_outcome"""
+
+THROWS_TO_SCORE_ECDF_SQL = THROWS_SQL + """
+, v_ AS (SELECT possession_throw AS throws, count(*) AS n FROM throws
+         WHERE goal = 1 AND possession_throw IS NOT NULL GROUP BY 1)
+SELECT throws, n,
+       sum(n) OVER (ORDER BY throws ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(n) OVER () AS cum_share
+FROM v_"""

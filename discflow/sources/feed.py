@@ -120,7 +120,11 @@ WITH feed_ AS (
          CASE WHEN is_home_team THEN 'home' ELSE 'away' END AS loc_,
          sqrt((receiver_x - thrower_x) ^ 2 + (receiver_y - thrower_y) ^ 2) AS d_,
          atan2(receiver_y - thrower_y, receiver_x - thrower_x) AS ang_,
-         CAST(try_strptime(substr(gameID, 1, 10), '%Y-%m-%d') AS DATE) AS date_
+         CAST(try_strptime(substr(gameID, 1, 10), '%Y-%m-%d') AS DATE) AS date_,
+         CASE WHEN receiver_x IS NULL THEN NULL
+              WHEN 0 - thrower_x >= 0 AND 0 - receiver_x >= 0 THEN 'right_wing'
+              WHEN 0 - thrower_x <= 0 AND 0 - receiver_x <= 0 THEN 'left_wing'
+              ELSE 'cross_throw' END AS mpath_
   FROM feed_
 ), league AS (
   SELECT * FROM throws
