@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from discflow.plans import clustering as CL
 from discflow.plans import distributions as D
 from discflow.plans import games as G
 from discflow.plans import patterns as T
 from discflow.plans import players as Y
 from discflow.plans import possessions as H
+from discflow.plans import spatial as SP
+from discflow.plans import trends as TR
 from discflow.plans import teams as TM
+from discflow.operators.tables import table_profile as profile_table
 from discflow.session import job_dir
 from discflow.sources import ingest as ING
 from discflow.sources.feed import read_throw_feed, throws
@@ -283,8 +287,7 @@ def player_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 # Distributions -------------------------------------------------------------
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from discflow.operators.tables import table_profile as profile
-    return profile(read_throw_feed(spark, data_dir))
+    return profile_table(read_throw_feed(spark, data_dir))
 
 
 def throw_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,3 +308,98 @@ def turnovers_per_game_histogram(spark: SparkSession, data_dir: str) -> DataFram
 
 def cross_y_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.cross_y_histogram(_all_games(spark, data_dir))
+
+
+# Field maps ------------------------------------------------------------------
+
+def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnover density by quarter over the whole field, as delivered."""
+    from discflow.operators.density import density_grid as grid
+    pts = SP.preset_points(_all_games(spark, data_dir), "turnovers", by="quarter")
+    return grid(pts, SP.FULL_X, SP.FULL_Y, 100)
+
+
+def density_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    from discflow.operators.density import density_bands as bands
+    return bands(density_grid(spark, data_dir))
+
+
+def field_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goal-throw density by club in the attacking third (y 60-120)."""
+    return SP.field_heatmap(_league(spark, data_dir), "goals", by="team")
+
+
+def hex_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SP.hex_bins(_all_games(spark, data_dir))
+
+
+# Trends ----------------------------------------------------------------------
+
+def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win share against possession conversion across clubs."""
+    return TR.linear_trend(TM.team_stats_extended(_league(spark, data_dir)),
+                           "conversion_rate", "win_pct")
+
+
+def local_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throw distance against the throwing side's lead."""
+    from discflow.functions.columns import distance, possession_lead
+    t = _all_games(spark, data_dir).select(possession_lead().alias("lead"),
+                                           distance().alias("distance"))
+    return TR.local_trend(t, "lead", "distance")
+
+
+# Clustering ------------------------------------------------------------------
+
+def _scaled_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Y.player_features_scaled(Y.player_features(_league(spark, data_dir)))
+
+
+def player_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.player_kmeans(_scaled_players(spark, data_dir))
+
+
+def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.kmeans_elbow(_scaled_players(spark, data_dir), _league(spark, data_dir))
+
+
+def throw_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.throw_kmeans(_league(spark, data_dir))
+
+
+def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.pairwise_distances(_scaled_players(spark, data_dir))
+
+
+def linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.linkage_tree(_scaled_players(spark, data_dir))
+
+
+def cut_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.cut_tree(_scaled_players(spark, data_dir))
+
+
+def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.silhouette_by_k(_scaled_players(spark, data_dir))
+
+
+def mixture_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.mixture_selection(Y.player_features(_league(spark, data_dir)))
+
+
+def mixture_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.mixture_components(Y.player_features(_league(spark, data_dir)))
+
+
+def mixture_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.mixture_assignments(Y.player_features(_league(spark, data_dir)))
+
+
+def linkage_tree_gridded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.linkage_tree_gridded(_league(spark, data_dir))
+
+
+def dot_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _league(spark, data_dir)
+    clusters = CL.player_kmeans(Y.player_features_scaled(Y.player_features(t)))
+    return CL.dot_bins(t, clusters)

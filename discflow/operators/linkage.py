@@ -1,0 +1,134 @@
+"""Complete-linkage agglomerative clustering on Spark, and flat cuts of it.
+
+The state is a table of distances between the current clusters, one row per
+unordered pair, starting from the pairwise point distances. Each round every
+cluster finds its nearest neighbour (ties go to the smaller id); all mutual
+nearest pairs merge at once. Complete linkage is reducible, so merging mutual
+nearest neighbours in parallel yields the same merges as merging the closest
+pair one at a time (Murtagh 1983). The distance from a merged cluster to any
+other is the larger of its parts' distances, an aggregate over the renamed
+pair rows. A cluster is named by its smallest member id. The round's tables
+are checkpointed so the lineage stays one round long.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from discflow.session import ensure_checkpoint_dir
+
+
+def pair_distances(points: DataFrame, id_col: str, features: Sequence[str],
+                   max_distance: float | None = None) -> DataFrame:
+    """Euclidean distance of every unordered pair (id_a < id_b).
+
+    With ``max_distance`` the pairs come from an equi-join on grid cells of
+    that side in the first two features (each point meets the points of its
+    own and the eight neighbouring cells), then the exact distance filter, so
+    far pairs are never formed.
+    """
+    a = points.select(F.col(id_col).alias("id_a"), *[F.col(f).alias(f"a_{f}") for f in features])
+    b = points.select(F.col(id_col).alias("id_b"), *[F.col(f).alias(f"b_{f}") for f in features])
+    dist = F.sqrt(sum(((F.col(f"a_{f}") - F.col(f"b_{f}")) ** 2 for f in features), F.lit(0.0)))
+    if max_distance is None:
+        pairs = a.join(b, F.col("id_a") < F.col("id_b"))
+        return pairs.select("id_a", "id_b", dist.alias("distance"))
+    cell = float(max_distance) if max_distance > 0 else 1.0
+    keys = features[:2]
+    a = a.select("*", *[F.floor(F.col(f"a_{f}") / cell).alias(f"ca{i}") for i, f in enumerate(keys)])
+    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
+    b = b.select("*", *[F.floor(F.col(f"b_{f}") / cell).alias(f"cb{i}") for i, f in enumerate(keys)])
+    for i in range(len(keys)):
+        b = b.select("*", F.explode(offsets).alias(f"o{i}")).select(
+            "*", (F.col(f"cb{i}") + F.col(f"o{i}")).alias(f"cn{i}")).drop(f"o{i}")
+    cond = F.col("id_a") < F.col("id_b")
+    for i in range(len(keys)):
+        cond = cond & (F.col(f"ca{i}") == F.col(f"cn{i}"))
+    pairs = a.join(b, cond)
+    return pairs.select("id_a", "id_b", dist.alias("distance")).where(
+        F.col("distance") <= max_distance)
+
+
+def complete_linkage(points: DataFrame, id_col: str, features: Sequence[str],
+                     weight_col: str | None = None) -> DataFrame:
+    """Merge table (step, left, right, height, size) of complete linkage,
+    heights non-decreasing. ``weight_col`` gives each point a size (for
+    pooled points); by default every point counts once."""
+    spark = points.sparkSession
+    ensure_checkpoint_dir(spark)
+    ids = points.select(F.col(id_col).cast("string").alias("id"),
+                        (F.col(weight_col) if weight_col else F.lit(1)).cast("long").alias("size"),
+                        *features)
+    pts = ids.select(F.col("id").alias(id_col), *features)
+    pairs = pair_distances(pts, id_col, features).select(
+        F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.col("distance").alias("d"))
+    pairs = pairs.checkpoint()
+    sizes = ids.select("id", "size").checkpoint()
+    merges = None
+    while True:
+        both = pairs.select("a", "b", "d").unionByName(
+            pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"))
+        nearest = both.groupBy("a").agg(F.min(F.struct("d", "b")).alias("nn")).select(
+            "a", F.col("nn.b").alias("nb"), F.col("nn.d").alias("nd"))
+        mutual = (nearest.alias("x").join(nearest.alias("y"),
+                                          (F.col("x.a") == F.col("y.nb")) & (F.col("x.nb") == F.col("y.a")))
+                  .where(F.col("x.a") < F.col("x.nb"))
+                  .select(F.col("x.a").alias("left"), F.col("x.nb").alias("right"),
+                          F.col("x.nd").alias("height")))
+        mutual = mutual.checkpoint()
+        if mutual.isEmpty():
+            break
+        with_size = (mutual.join(sizes.withColumnRenamed("id", "left").withColumnRenamed("size", "sl"), "left")
+                     .join(sizes.withColumnRenamed("id", "right").withColumnRenamed("size", "sr"), "right")
+                     .select("left", "right", "height", (F.col("sl") + F.col("sr")).alias("size")))
+        with_size = with_size.checkpoint()
+        merges = with_size if merges is None else merges.unionByName(with_size).checkpoint()
+        rename = with_size.select(F.col("right").alias("old"), F.col("left").alias("new"))
+        sizes = (sizes.join(with_size.select(F.col("left").alias("id"), F.col("size").alias("ns")), "id", "left")
+                 .join(rename.withColumnRenamed("old", "id"), "id", "left_anti")
+                 .select("id", F.coalesce("ns", "size").alias("size"))).checkpoint()
+        ra = rename.withColumnRenamed("old", "a").withColumnRenamed("new", "na")
+        rb = rename.withColumnRenamed("old", "b").withColumnRenamed("new", "nb")
+        moved = (pairs.join(ra, "a", "left").join(rb, "b", "left")
+                 .select(F.coalesce("na", "a").alias("a0"), F.coalesce("nb", "b").alias("b0"), "d")
+                 .where(F.col("a0") != F.col("b0")))
+        pairs = (moved.select(F.least("a0", "b0").alias("a"), F.greatest("a0", "b0").alias("b"), "d")
+                 .groupBy("a", "b").agg(F.max("d").alias("d"))).checkpoint()
+    if merges is None:
+        return spark.createDataFrame([], "step int, left string, right string, height double, size long")
+    w = Window.orderBy("height", "left", "right")
+    return merges.select(F.row_number().over(w).cast("int").alias("step"), "left", "right",
+                         "height", "size")
+
+
+def cut_tree(tree: DataFrame, members: DataFrame, id_col: str, k: int) -> DataFrame:
+    """Flat clusters after undoing the k - 1 highest merges: components of
+    the kept merges, numbered 1..k by their smallest member id.
+
+    Components are found by repeated min-label propagation over the kept
+    merge edges, each round a join on the (checkpointed) label table.
+    """
+    ensure_checkpoint_dir(tree.sparkSession)
+    n = members.count()
+    edges = tree.where(F.col("step") <= n - k).select(F.col("left").alias("u"), F.col("right").alias("v"))
+    edges = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).checkpoint()
+    labels = members.select(F.col(id_col).cast("string").alias("u"),
+                            F.col(id_col).cast("string").alias("label")).checkpoint()
+    while True:
+        pulled = (edges.join(labels, "u").select(F.col("v").alias("u"), "label")
+                  .unionByName(labels).groupBy("u").agg(F.min("label").alias("label")))
+        # Pointer jumping: take the label of the current label as well.
+        jumped = (pulled.join(pulled.select(F.col("u").alias("label"), F.col("label").alias("l2")),
+                              "label", "left")
+                  .select("u", F.least("label", F.coalesce("l2", "label")).alias("label"))).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "u").where(
+            F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped
+        if changed == 0:
+            break
+    order = labels.select("label").distinct().select(
+        "label", F.row_number().over(Window.orderBy("label")).cast("int").alias("cluster"))
+    return labels.join(order, "label").select(F.col("u").alias(id_col), "cluster")

@@ -61,13 +61,10 @@ COUNT_COLUMNS = [
 
 def _with_throw_measures(throws: DataFrame) -> DataFrame:
     """Per-throw helper columns used by the side aggregate."""
-    return throws.withColumns({
-        "_d": C.distance(),
-        "_abs_angle": F.abs(C.angle()),
-        "_path": C.wing_path(),
-        "_won": C.won_flag(),
-        "_loc": C.location(),
-    }).withColumn("_band", C.distance_band("_d"))
+    d = C.distance()
+    return throws.select("*", d.alias("_d"), F.abs(C.angle()).alias("_abs_angle"),
+                         C.wing_path().alias("_path"), C.won_flag().alias("_won"),
+                         C.distance_band(d).alias("_band"))
 
 
 def side_stats(throws: DataFrame) -> DataFrame:
@@ -78,8 +75,6 @@ def side_stats(throws: DataFrame) -> DataFrame:
     is_to = F.col("turnover") == 1
     aggs = [
         F.min("event_id").alias("first_event"),
-        F.min_by("home_teamID", "event_id").alias("home_id"),
-        F.min_by("away_teamID", "event_id").alias("away_id"),
         F.max("_won").alias("won"),
         F.count(F.lit(1)).alias("n_rows"),
         C.count_when((F.col("turnover") == 0) & (F.col("goal") == 0)).alias("passes"),
@@ -106,7 +101,14 @@ def side_stats(throws: DataFrame) -> DataFrame:
         aggs += [C.count_when(on_p).alias(f"p_{p}"),
                  C.count_when(on_p & is_to).alias(f"pt_{p}"),
                  C.count_when(on_p & (F.col("turnover") == 0)).alias(f"pc_{p}")]
-    return (t.groupBy("gameID", "team", F.col("_loc").alias("location")).agg(*aggs))
+    # The club ids are grouping keys rather than aggregated values: string
+    # buffers would force a sort-based aggregate, and both ids are fixed
+    # within a game, so the groups are the game's two sides.
+    out = t.groupBy("gameID", "home_teamID", "away_teamID", "is_home_team").agg(*aggs)
+    return out.select("gameID", C.throwing_team().alias("team"),
+                      C.location().alias("location"), "home_teamID", "away_teamID",
+                      *[c for c in out.columns if c not in
+                        ("gameID", "home_teamID", "away_teamID", "is_home_team")])
 
 
 STAT_COLUMNS = (["won", "n_rows", "passes", "turnovers", "goals", "d_sum", "d_n", "gd_sum",
@@ -128,13 +130,13 @@ def game_sides(throws: DataFrame) -> DataFrame:
     """
     sides = side_stats(throws)
     w = Window.partitionBy("gameID")
-    sides = sides.withColumns({
-        "_home_id": F.min_by("home_id", "first_event").over(w),
-        "_away_id": F.min_by("away_id", "first_event").over(w),
-        "_hmax": F.max("hmax").over(w),
-        "_amax": F.max("amax").over(w),
-        "_n_sides": F.count(F.lit(1)).over(w),
-    })
+    sides = sides.select(
+        "*",
+        F.min_by("home_teamID", "first_event").over(w).alias("_home_id"),
+        F.min_by("away_teamID", "first_event").over(w).alias("_away_id"),
+        F.max("hmax").over(w).alias("_hmax"),
+        F.max("amax").over(w).alias("_amax"),
+        F.count(F.lit(1)).over(w).alias("_n_sides"))
     home = F.col("location") == "home"
     own = F.struct(F.col("team").alias("team"), F.col("location").alias("location"),
                    F.lit(True).alias("has_throws"))
@@ -142,14 +144,14 @@ def game_sides(throws: DataFrame) -> DataFrame:
                      F.when(home, F.lit("away")).otherwise(F.lit("home")).alias("location"),
                      F.lit(False).alias("has_throws"))
     rows = F.when(F.col("_n_sides") == 1, F.array(own, other)).otherwise(F.array(own))
-    out = sides.withColumn("_side", F.explode(rows)).drop("team", "location")
-    out = out.select("gameID", "_side.*", *STAT_COLUMNS, "_hmax", "_amax")
-    is_home = F.col("location") == "home"
-    return out.withColumns({
-        **{c: F.when(F.col("has_throws"), F.col(c)) for c in STAT_COLUMNS},
-        "scored": F.when(is_home, F.col("_hmax")).otherwise(F.col("_amax")),
-        "conceded": F.when(is_home, F.col("_amax")).otherwise(F.col("_hmax")),
-    }).drop("_hmax", "_amax")
+    out = sides.select("gameID", F.explode(rows).alias("_side"), *STAT_COLUMNS, "_hmax", "_amax")
+    real = F.col("_side.has_throws")
+    side_home = F.col("_side.location") == "home"
+    return out.select(
+        "gameID", "_side.*",
+        *[F.when(real, F.col(c)).alias(c) for c in STAT_COLUMNS],
+        F.when(side_home, F.col("_hmax")).otherwise(F.col("_amax")).alias("scored"),
+        F.when(side_home, F.col("_amax")).otherwise(F.col("_hmax")).alias("conceded"))
 
 
 def team_goals_from(sides: DataFrame) -> DataFrame:
@@ -173,91 +175,71 @@ def team_rollup(sides: DataFrame) -> DataFrame:
         C.count_when(home & won).alias("home_wins"),
         C.count_when(away).alias("away_games"),
         C.count_when(away & won).alias("away_wins"),
-        F.sum(F.when(home, F.col("passes")).otherwise(0)).alias("home_throws"),
-        F.sum(F.when(home, F.col("turnovers")).otherwise(0)).alias("home_turnovers"),
-        F.sum(F.when(away, F.col("passes")).otherwise(0)).alias("away_throws"),
-        F.sum(F.when(away, F.col("turnovers")).otherwise(0)).alias("away_turnovers"),
-        F.sum("scored").cast("long").alias("total_goals_scored"),
-        F.sum("conceded").cast("long").alias("total_goals_conceded"),
+        F.sum(F.when(home, F.col("passes")).otherwise(0)).cast("long").alias("home_throws"),
+        F.sum(F.when(home, F.col("turnovers")).otherwise(0)).cast("long").alias("home_turnovers"),
+        F.sum(F.when(away, F.col("passes")).otherwise(0)).cast("long").alias("away_throws"),
+        F.sum(F.when(away, F.col("turnovers")).otherwise(0)).cast("long").alias("away_turnovers"),
+        F.coalesce(F.sum("scored"), F.lit(0)).cast("long").alias("total_goals_scored"),
+        F.coalesce(F.sum("conceded"), F.lit(0)).cast("long").alias("total_goals_conceded"),
+        F.sum("passes").cast("long").alias("total_throws"),
+        F.sum("turnovers").cast("long").alias("total_turnovers"),
+        F.sum("goals").cast("long").alias("total_goals"),
     ]
     aggs += [F.sum(c).alias(c) for c in STAT_COLUMNS if c != "won"]
-    r = sides.groupBy("team").agg(*aggs)
-    longs = ["home_throws", "home_turnovers", "away_throws", "away_turnovers"]
-    return r.withColumns({c: F.col(c).cast("long") for c in longs}).withColumns({
-        "total_losses": F.col("total_games") - F.col("total_wins"),
-        "home_losses": F.col("home_games") - F.col("home_wins"),
-        "away_losses": F.col("away_games") - F.col("away_wins"),
-        "total_throws": F.col("passes").cast("long"),
-        "total_turnovers": F.col("turnovers").cast("long"),
-        "total_goals": F.col("goals").cast("long"),
-    })
-
-
-def _efficiency_columns(df: DataFrame) -> DataFrame:
-    g = F.col("total_goals_scored")
-    n = F.col("total_throws") + g + F.col("total_turnovers")
-    return df.withColumns({
+    return sides.groupBy("team").agg(*aggs)
+
+
+def _derived_columns() -> dict[str, F.Column]:
+    """Rates, averages, peaks and wing shares over the columns of
+    :func:`team_rollup`, as expressions for one projection."""
+    c = F.col
+    g = c("total_goals_scored")
+    n = c("total_throws") + g + c("total_turnovers")
+    out = {
+        "total_losses": c("total_games") - c("total_wins"),
+        "home_losses": c("home_games") - c("home_wins"),
+        "away_losses": c("away_games") - c("away_wins"),
         "goal_rate": C.round_even(C.safe_div(g, n), 3),
         "turnover_rate": C.round_even(C.safe_div("total_turnovers", n), 3),
         "win_pct": C.round_even(C.safe_div("total_wins", "total_games"), 3),
         "throws_per_goal": C.round_even(C.safe_div("total_throws", g), 1),
-        "plus_minus": (g - F.col("total_goals_conceded")).cast("long"),
-    })
-
-
-def _distance_columns(df: DataFrame) -> DataFrame:
-    return df.withColumns({
+        "plus_minus": (g - c("total_goals_conceded")).cast("long"),
         "avg_throw_distance": C.round_even(C.safe_div("d_sum", "d_n"), 2),
         "avg_goal_distance": C.round_even(C.safe_div("gd_sum", "gd_n"), 2),
         "avg_turnover_distance": C.round_even(C.safe_div("td_sum", "td_n"), 2),
         "avg_throw_angle": C.round_even(C.safe_div("ang_sum", "ang_n"), 3),
-    })
-
-
-def _band_columns(df: DataFrame) -> DataFrame:
-    cols = {}
+    }
     for b in BANDS:
-        cols[f"{b}_throw_rate"] = C.round_even(C.safe_div(f"n_{b}", "n_rows"), 3)
-        cols[f"{b}_goal_rate"] = C.round_even(C.safe_div(f"g_{b}", f"n_{b}"), 3)
-        cols[f"{b}_throw_turnover_rate"] = C.round_even(C.safe_div(f"t_{b}", f"n_{b}"), 3)
-    return df.withColumns(cols)
-
-
-def _quarter_columns(df: DataFrame) -> DataFrame:
+        out[f"{b}_throw_rate"] = C.round_even(C.safe_div(f"n_{b}", "n_rows"), 3)
+        out[f"{b}_goal_rate"] = C.round_even(C.safe_div(f"g_{b}", f"n_{b}"), 3)
+        out[f"{b}_throw_turnover_rate"] = C.round_even(C.safe_div(f"t_{b}", f"n_{b}"), 3)
     labels = [f"Q{q}" for q in (1, 2, 3, 4)]
-    return df.withColumns({
-        **{f"goals_q{q}": F.col(f"goals_q{q}").cast("long") for q in QUARTERS},
-        **{f"turnovers_q{q}": F.col(f"turnovers_q{q}").cast("long") for q in QUARTERS},
-    }).withColumns({
-        "power_quarter": C.argmax_label([f"goals_q{q}" for q in (1, 2, 3, 4)], labels),
-        "turnovers_quarter": C.argmax_label([f"turnovers_q{q}" for q in (1, 2, 3, 4)], labels),
-    })
-
-
-def _wing_columns(df: DataFrame) -> DataFrame:
-    completed = sum((F.col(f"pc_{p}") for p in PATHS), F.lit(0))
-    df = df.withColumns({f"{p}_rate": C.safe_div(f"pc_{p}", completed) for p in PATHS})
-    df = df.withColumns({
-        f"{p}_completion": F.lit(1.0) - C.safe_div(f"pt_{p}", f"p_{p}") for p in PATHS})
-    return df.withColumn("dominant_wing",
-                         C.argmax_label([f"{p}_rate" for p in PATHS], list(PATHS)))
+    out["power_quarter"] = C.argmax_label([f"goals_q{q}" for q in (1, 2, 3, 4)], labels)
+    out["turnovers_quarter"] = C.argmax_label([f"turnovers_q{q}" for q in (1, 2, 3, 4)], labels)
+    completed = sum((c(f"pc_{p}") for p in PATHS), F.lit(0))
+    rates = {p: C.safe_div(f"pc_{p}", completed) for p in PATHS}
+    for p in PATHS:
+        out[f"{p}_rate"] = rates[p]
+        out[f"{p}_completion"] = F.lit(1.0) - C.safe_div(f"pt_{p}", f"p_{p}")
+    out["dominant_wing"] = C.argmax_label([rates[p] for p in PATHS], list(PATHS))
+    return out
 
 
 def team_measures(throws: DataFrame) -> DataFrame:
     """All per-club measures of the clubs that threw, and the scoreboard
     totals of every club that appeared, in one row per club."""
     rolled = team_rollup(game_sides(throws))
-    rolled = rolled.withColumns({
-        "total_goals_scored": F.coalesce("total_goals_scored", F.lit(0)).cast("long"),
-        "total_goals_conceded": F.coalesce("total_goals_conceded", F.lit(0)).cast("long"),
-    })
-    return _wing_columns(_quarter_columns(_band_columns(_distance_columns(
-        _efficiency_columns(rolled)))))
+    quarter_counts = [f"goals_q{q}" for q in QUARTERS] + [f"turnovers_q{q}" for q in QUARTERS]
+    keep = [F.col(x) for x in rolled.columns if x not in quarter_counts]
+    return rolled.select(*keep, *[F.col(q).cast("long").alias(q) for q in quarter_counts],
+                         *[e.alias(name) for name, e in _derived_columns().items()])
 
 
-def _zero_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long")
-                           for c in cols if c in df.columns})
+def _zero_fill(df: DataFrame, cols: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Selects ``order`` with NULL counts in ``cols`` replaced by 0."""
+    fill = set(cols)
+    return df.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c in fill
+                       else F.col(c) for c in order])
 
 
 def _threw(df: DataFrame) -> DataFrame:
@@ -271,7 +253,7 @@ def team_stats(throws: DataFrame) -> DataFrame:
     part gets 0 counts and NULL rates.
     """
     m = team_measures(throws)
-    return _zero_fill(m, COUNT_COLUMNS).select(*TEAM_STATS_COLUMNS)
+    return _zero_fill(m, COUNT_COLUMNS, TEAM_STATS_COLUMNS)
 
 
 def conversion_from_phases(phases: DataFrame) -> DataFrame:
@@ -292,7 +274,7 @@ def team_stats_extended(throws: DataFrame) -> DataFrame:
     phases = PH.phase_table(PH.assign_phases(throws))
     conv = conversion_from_phases(phases).select("team", "conversion_rate",
                                                  "perfect_conversion_rate")
-    return _zero_fill(m.join(conv, "team", "left"), COUNT_COLUMNS).select(*EXTENDED_COLUMNS)
+    return _zero_fill(m.join(conv, "team", "left"), COUNT_COLUMNS, EXTENDED_COLUMNS)
 
 
 def team_totals(throws: DataFrame) -> DataFrame:

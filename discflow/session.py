@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -35,11 +36,12 @@ def build_session(master: str | None = None, app_name: str = "discflow",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder jobs write their tables and state to.
 
-    Jobs write their tables and streaming progress below it. It must be set
-    on the session (or with ``SparkContext.setCheckpointDir``); there is no
-    machine-local fallback, since a local folder is not shared by executors.
+    This is ``spark.checkpoint.dir`` (or the folder given to
+    ``SparkContext.setCheckpointDir``) when set, else the session's
+    warehouse folder, which a cluster points at shared storage. No
+    machine-local temporary folder is used.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -47,8 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,25 +71,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_events(feed: DataFrame) -> DataFrame:
     """One row per event_id.
 
-    Repeated deliveries are exact copies, so any copy may stand for the
-    event. The feed is hash-partitioned by game first: copies share their
-    game, and every later per-game window or aggregate reuses this
-    partitioning instead of shuffling again. A game holds a few hundred
-    throws, so no partition grows with the size of the league.
+    Repeated deliveries are exact copies, so the earliest delivered copy
+    stands for the event. The feed is hash-partitioned by game first: copies
+    share their game, and every later per-game window or aggregate reuses
+    this partitioning instead of shuffling again. The de-duplicating window
+    sorts each partition by game and event, which is also the order the
+    possession windows need, so they add no sort of their own. A game holds
+    a few hundred throws, so no window partition grows with the league.
     """
-    return feed.repartition("gameID").dropDuplicates(["gameID", "event_id"])
+    w = Window.partitionBy("gameID", "event_id").orderBy("ingested_at")
+    ranked = feed.repartition("gameID").select("*", F.row_number().over(w).alias("_copy"))
+    return ranked.where(F.col("_copy") == 1).drop("_copy")
 
 
 def clean_throws(feed: DataFrame) -> DataFrame:
     """Distinct events with trimmed, lower-cased player ids, the throwing
     ``team`` and the ``goal`` flag."""
-    return (distinct_events(feed)
-            .withColumns({
-                "thrower": C.player_id("thrower"),
-                "receiver": C.player_id("receiver"),
-                "team": C.throwing_team(),
-                "goal": C.goal_flag(),
-            }))
+    events = distinct_events(feed)
+    cleaned = {"thrower": C.player_id("thrower"), "receiver": C.player_id("receiver")}
+    return events.select(*[cleaned[c].alias(c) if c in cleaned else F.col(c)
+                           for c in events.columns],
+                         C.throwing_team().alias("team"), C.goal_flag().alias("goal"))
 
 
 def throws(spark: SparkSession, data_dir: str, exhibitions: bool = True) -> DataFrame:
