@@ -8,6 +8,8 @@ the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ from discflow.plans import spatial as SP
 from discflow.plans import trends as TR
 from discflow.plans import teams as TM
 from discflow.operators.tables import table_profile as profile_table
-from discflow.session import job_dir
+from discflow.session import ensure_checkpoint_dir, job_dir
 from discflow.sources import ingest as ING
-from discflow.sources.feed import read_throw_feed, throws
+from discflow.sources.feed import read_games, read_throw_feed, table_path, throws
 from discflow.sources.csv_io import round_trip_team_stats
 
 
@@ -50,6 +52,25 @@ def throw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad
 
 
+def streaming_throw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into the clean throw table and return the table.
+
+    The output and the stream's progress live below the shared folder, one
+    set per input folder; running again resumes from the recorded progress,
+    so an unchanged feed leaves the table as it is.
+    """
+    from discflow.streaming import ingest as STR
+    ensure_checkpoint_dir(spark)
+    tag = "stream_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    clean = job_dir(spark, f"{tag}/clean_throws")
+    query = STR.start_ingest_stream(spark, table_path(data_dir, "throw_feed"),
+                                    read_games(spark, data_dir), clean,
+                                    job_dir(spark, f"{tag}/throw_quarantine"),
+                                    job_dir(spark, f"{tag}/progress"))
+    query.awaitTermination()
+    return STR.read_stream_clean(spark, clean)
+
+
 # Teams ---------------------------------------------------------------------
 
 def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
