@@ -42,17 +42,24 @@ def game_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("gameID"), F.lit(buckets)).cast("int")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    """A table folder exists once its first batch is written (a dynamic
+    partition overwrite leaves no marker file at the table root)."""
+    jpath, fs = _hadoop_path(spark, path)
+    return fs.exists(jpath)
 
 
 def _touched_slice(spark: SparkSession, path: str, schema: str, touched: DataFrame) -> DataFrame | None:
-    """Stored rows of the touched games. The touched (season, bucket) pairs
-    are at most seasons x buckets values, so they become a partition filter
-    that prunes the scan to the partitions being rewritten."""
+    """All stored rows of the (season, bucket) partitions the new rows fall
+    in; these partitions are rewritten whole, so every row in them is carried
+    over. The touched pairs are at most seasons x buckets values, so they
+    become a partition filter that prunes the scan to those partitions."""
     if not _table_exists(spark, path):
         return None
     parts = touched.select("season", "game_bucket").distinct().collect()
@@ -61,8 +68,7 @@ def _touched_slice(spark: SparkSession, path: str, schema: str, touched: DataFra
     cond = F.lit(False)
     for season, bucket in ((r["season"], r["game_bucket"]) for r in parts):
         cond = cond | ((F.col("season") == season) & (F.col("game_bucket") == bucket))
-    stored = spark.read.schema(schema).parquet(path).where(cond)
-    return stored.join(touched.select("gameID").distinct(), "gameID", "left_semi")
+    return spark.read.schema(schema).parquet(path).where(cond)
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
@@ -120,13 +126,16 @@ def process_batch(batch: DataFrame, games: DataFrame, clean_path: str, quarantin
         merge_clean(valid, clean_path, buckets)
 
 
-def stream_source_path(path: str) -> str:
-    """A stream source path for a feed that is a folder of files or one file.
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """The stream source path of a feed that is a folder of files or one file.
 
-    The file source treats a plain path as the base of a partitioned folder,
-    which fails for a single file; a glob naming the same entry reads it
-    either way and still picks up files added below a folder.
+    A folder is read as it is, and files added to it later are picked up.
+    The file source treats a plain path as a folder, which fails for a single
+    file, so a single file is named by a glob that matches just that file.
     """
+    jpath, fs = _hadoop_path(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return path
     parent, _, name = path.rstrip("/").rpartition("/")
     return f"{parent}/{{{name}}}"
 
@@ -144,7 +153,7 @@ def start_ingest_stream(spark: SparkSession, feed_path: str, games: DataFrame, c
     reader = spark.readStream.schema(THROW_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    feed = reader.parquet(stream_source_path(feed_path))
+    feed = reader.parquet(stream_source_path(spark, feed_path))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, games, clean_path, quarantine_path, buckets)
@@ -160,3 +169,12 @@ def read_stream_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """The clean table written by the stream, in the batch ingest's columns."""
     return spark.read.schema(ING.CLEAN_SCHEMA_DDL + ", game_bucket int").parquet(clean_path) \
         .select(*ING.CLEAN_COLUMNS)
+
+
+def read_stream_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantine written by the stream; empty while no row has failed."""
+    schema = "event_id long, gameID string, reason string"
+    if not _table_exists(spark, quarantine_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", season int, game_bucket int").parquet(quarantine_path) \
+        .select(*QUARANTINE_COLUMNS)
