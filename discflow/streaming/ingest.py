@@ -116,14 +116,19 @@ def process_batch(batch: DataFrame, games: DataFrame, clean_path: str, quarantin
                   buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one micro-batch of raw feed rows into both tables."""
     events = batch.dropDuplicates(["event_id"])
-    flagged = ING.flag_failures(events, games)
-    bad = flagged.where(F.size("_reasons") > 0)
-    valid = flagged.where(F.size("_reasons") == 0).drop("_reasons")
-    bad_rows = ING.quarantine_rows(bad)
-    if not bad_rows.isEmpty():
-        merge_quarantine(bad_rows, quarantine_path, buckets)
-    if not valid.isEmpty():
-        merge_clean(valid, clean_path, buckets)
+    # The flagged batch feeds both merges; it is kept for the batch's
+    # duration (a lost block is recomputed from the batch's input files).
+    flagged = ING.flag_failures(events, games).persist()
+    try:
+        bad = flagged.where(F.size("_reasons") > 0)
+        valid = flagged.where(F.size("_reasons") == 0).drop("_reasons")
+        bad_rows = ING.quarantine_rows(bad)
+        if not bad_rows.isEmpty():
+            merge_quarantine(bad_rows, quarantine_path, buckets)
+        if not valid.isEmpty():
+            merge_clean(valid, clean_path, buckets)
+    finally:
+        flagged.unpersist()
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
