@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from discflow.operators.tables import attach_row
+
 PARTIAL_SCHEMA = "grp string, i int, j int, part double"
 
 
@@ -105,7 +107,7 @@ def density_bands(grid: DataFrame, breaks: Sequence[float] | None = None,
     if breaks is None:
         top = grid.agg(F.max("density").alias("_max"))
         step = F.col("_max") / n_bands
-        out = grid.crossJoin(F.broadcast(top))
+        out = attach_row(grid, top)
         band = F.when(step > 0, F.least(F.floor(F.col("density") / step), F.lit(n_bands - 1))) \
             .otherwise(0).cast("int")
         out = out.select("*", band.alias("band"))

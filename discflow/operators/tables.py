@@ -18,9 +18,18 @@ from pyspark.sql import types as T
 from discflow.functions import columns as C
 
 
+def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """The columns of the one-row DataFrame ``row`` (a global aggregate) on
+    every row of ``df``, as scalar subqueries: the aggregate runs once, with
+    partial aggregation in every task, and its values enter the projection
+    as constants, so no join is planned. Subqueries over the same plan are
+    merged into one aggregate by the optimizer."""
+    return df.select("*", *[row.select(c).scalar().alias(c) for c in row.columns])
+
+
 def attach_scalars(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
-    """Whole-table aggregates on every row (one-row broadcast)."""
-    return df.crossJoin(F.broadcast(df.agg(*aggs)))
+    """Whole-table aggregates on every row."""
+    return attach_row(df, df.agg(*aggs))
 
 
 def ranked_position(order: Sequence[Column], partition: Sequence[str] = ()) -> Column:
@@ -99,7 +108,7 @@ def histogram(df: DataFrame, value: str, bins: int = 30, by: Sequence[str] = (),
     vals = df.where(F.col(value).isNotNull())
     if lo is None or hi is None:
         rng = vals.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-        vals = vals.crossJoin(F.broadcast(rng))
+        vals = attach_row(vals, rng)
         lo_c, hi_c = F.col("_lo"), F.col("_hi")
     else:
         lo_c, hi_c = F.lit(float(lo)), F.lit(float(hi))

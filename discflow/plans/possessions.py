@@ -14,7 +14,7 @@ from discflow.config import FIELD
 from discflow.functions import columns as C
 from discflow.operators import phases as PH
 from discflow.operators.phases import PHASES_SQL
-from discflow.operators.tables import ecdf, share_of_total
+from discflow.operators.tables import attach_row, ecdf, share_of_total
 from discflow.plans.teams import conversion_from_phases
 from discflow.sources.feed import THROWS_SQL
 
@@ -129,7 +129,7 @@ def goals_after_turnovers(throws: DataFrame) -> DataFrame:
     total = goals.agg(F.count(F.lit(1)).alias("_all"))
     by_num = (goals.where(F.col("possession_num") > 1).groupBy("possession_num")
               .agg(F.count(F.lit(1)).alias("n_goals")))
-    return (by_num.crossJoin(F.broadcast(total))
+    return (attach_row(by_num, total)
             .select("possession_num", "n_goals", C.safe_div("n_goals", "_all").alias("share")))
 
 

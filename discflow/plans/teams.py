@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from discflow.functions import columns as C
 from discflow.operators import phases as PH
 from discflow.operators.phases import PHASES_SQL
-from discflow.operators.tables import median_over_all, ranked_position
+from discflow.operators.tables import attach_row, median_over_all, ranked_position
 from discflow.sources.feed import THROWS_SQL
 
 BANDS = ("short", "medium", "long")
@@ -343,7 +343,7 @@ def efficiency_quadrants(efficiency: DataFrame) -> DataFrame:
     the rounded rates."""
     medians = median_over_all(efficiency, {"goal_rate": "median_goal_rate",
                                            "turnover_rate": "median_turnover_rate"})
-    df = efficiency.crossJoin(F.broadcast(medians))
+    df = attach_row(efficiency, medians)
     high = F.coalesce(F.col("goal_rate") >= F.col("median_goal_rate"), F.lit(False))
     safe = F.coalesce(F.col("turnover_rate") <= F.col("median_turnover_rate"), F.lit(False))
     quadrant = (F.when(high & safe, "Elite").when(high, "Risk-Taking")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from discflow.operators.tables import student_t_quantile
+from discflow.operators.tables import attach_row, student_t_quantile
 
 
 @F.pandas_udf(T.DoubleType())
@@ -67,7 +67,7 @@ def local_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int =
                                F.sum(F.col("y") * F.col("y")).alias("syy"))
     tot = per_x.agg(F.sum("c").alias("N"), F.min("x").alias("lo"), F.max("x").alias("hi"))
     step = (F.col("hi") - F.col("lo")) / (points - 1)
-    pairs = (per_x.crossJoin(F.broadcast(tot))
+    pairs = (attach_row(per_x, tot)
              .select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")))
     pairs = pairs.select("*", (F.col("lo") + F.col("k") * step).alias("x0"))
     pairs = pairs.select("*", F.abs(F.col("x") - F.col("x0")).alias("dist"),
@@ -108,7 +108,7 @@ def local_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int =
                         inv0[0].alias("lev"))
     # Residual variance from the fit interpolated at each distinct x.
     k_of = F.least(F.floor((F.col("x") - F.col("lo")) / step), F.lit(points - 2)).cast("int")
-    located = per_x.crossJoin(F.broadcast(tot)).select(
+    located = attach_row(per_x, tot).select(
         "*", F.when(step > 0, k_of).otherwise(0).alias("k"))
     left = curve.select(F.col("k"), F.col("x0").alias("x_l"), F.col("fit").alias("f_l"),
                         F.col("lev").alias("l_l"))
@@ -125,7 +125,7 @@ def local_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int =
     resid = resid.select(
         (F.col("rss") / (F.col("N") - F.col("nu"))).alias("s2"),
         t_quantile_975(F.col("N") - F.col("nu")).alias("tq"))
-    out = curve.crossJoin(F.broadcast(resid))
+    out = attach_row(curve, resid)
     se = F.sqrt(F.col("s2") * F.col("vf"))
     return out.select(F.col("k").cast("int").alias("k"), F.col("x0").alias("x"), "fit",
                       (F.col("fit") - F.col("tq") * se).alias("lower"),
