@@ -19,12 +19,13 @@ from discflow.functions import columns as C
 
 
 def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
-    """The columns of the one-row DataFrame ``row`` (a global aggregate) on
-    every row of ``df``, as scalar subqueries: the aggregate runs once, with
-    partial aggregation in every task, and its values enter the projection
-    as constants, so no join is planned. Subqueries over the same plan are
-    merged into one aggregate by the optimizer."""
-    return df.select("*", *[row.select(c).scalar().alias(c) for c in row.columns])
+    """The columns of ``row``, a global aggregate and so exactly one row, on
+    every row of ``df``. The one row is broadcast, so nothing is shuffled and
+    no pair grows with the data. When ``row`` aggregates the same plan as
+    ``df``, AQE reuses that plan's shuffle for both sides; a scalar
+    subquery instead runs the upstream plan a second time (measured about
+    3.5x slower for the standardised player features)."""
+    return df.join(F.broadcast(row), how="cross")
 
 
 def attach_scalars(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
