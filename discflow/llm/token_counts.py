@@ -10,22 +10,24 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# The split of byte-level BPE vocabularies into pre-tokens.
-PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Scripts whose letters and digits are the same in every Unicode version in
-# use. Texts with other characters go to the tokenizer as a whole.
-OTHER_SCRIPT = regex.compile(
-    r"[^\u0000-՗Ḁ-῿ -⁯₠-₿℀-↋←-⏿"
-    r"─-➿　-ヿ一-鿯가-힣！-￮\U0001F300-\U0001F64F]")
+# The split of byte-level BPE vocabularies into pre-tokens, for common characters.
+PRE_TOKEN = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+# Elsewhere Python's classes of letters, digits and white space differ from the
+# tokenizer's. Texts with such characters go to the tokenizer as a whole.
+UNCOMMON = re.compile(
+    r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u0344\u0370-\u0377\u037a-\u037f\u0384-\u0481"
+    r"\u048a-\u052f\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
 TABLE_SIZE = 1 << 16
 CACHE_SIZE = 1 << 20
 
@@ -61,23 +63,36 @@ class PieceCounter:
         self.tokenizer.no_padding()
         self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
         self.table = table
-        self.cache: dict[str, int] = {}
-
-    def encode(self, texts: list[str]) -> list[int]:
-        """Token counts straight from the tokenizer."""
-        return [len(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.known = dict(table)  # the table and the pieces met so far
+
+    def encode(self, pieces: list[str]) -> list[int]:
+        """Token counts of pre-tokens from the tokenizer.
+
+        Those that begin with a blank can't merge with each other, so they are
+        encoded as one text, whose tokens are then counted by pre-token.
+        """
+        spaced = [p for p in pieces if p[0] == " " and not p.isspace()]
+        others = [p for p in pieces if p[0] != " " or p.isspace()]
+        lengths = dict(zip(others, map(self.whole, others), strict=True))
+        for i in range(0, len(spaced), 10_000):
+            part = spaced[i:i + 10_000]
+            words = self.tokenizer.encode("".join(part), add_special_tokens=False).word_ids
+            lengths.update(zip(part, np.bincount(words, minlength=len(part)).tolist(), strict=True))
+        return [lengths[p] for p in pieces]
+
+    def whole(self, text: str) -> int:
+        """Number of tokens of one text, straight from the tokenizer."""
+        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def count(self, texts: list[str]) -> list[int]:
         """Token counts of a batch of texts."""
-        if len(self.cache) > CACHE_SIZE:
-            self.cache.clear()
-        table, cache = self.table, self.cache
-        pieces = [None if OTHER_SCRIPT.search(x) or any(s in x for s in self.special)
+        if len(self.known) > len(self.table) + CACHE_SIZE:
+            self.known = dict(self.table)
+        pieces = [None if UNCOMMON.search(x) or any(s in x for s in self.special)
                   else PRE_TOKEN.findall(x) for x in texts]
-        missing = list({p for found in pieces if found for p in found if p not in table and p not in cache})
-        cache.update(zip(missing, self.encode(missing), strict=True))
-        both = cache | table
-        return [self.encode([text])[0] if found is None else sum(map(both.__getitem__, found))
+        missing = list(set().union(*filter(None, pieces)).difference(self.known))
+        self.known.update(zip(missing, self.encode(missing), strict=True))
+        return [self.whole(text) if found is None else sum(map(self.known.__getitem__, found))
                 for text, found in zip(texts, pieces, strict=True)]
 
 
@@ -93,18 +108,17 @@ def token_counter(spark: SparkSession, documents: DataFrame, tokenizer_file: str
     definition = read_small_file(tokenizer_file).decode()
     frequent = frequent_pre_tokens(documents, table_size)
     lengths = PieceCounter(definition, {}).encode(frequent)
-    sent = spark.sparkContext.broadcast((definition, dict(zip(frequent, lengths, strict=True))))
+    # A worker keeps the counter, and so its cache, from one task to the next.
+    sent = spark.sparkContext.broadcast(PieceCounter(definition, dict(zip(frequent, lengths, strict=True))))
 
     @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def count(texts: pd.Series) -> pd.Series:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        counter = PieceCounter(*sent.value)
-        for texts in batches:
-            values = [x or "" for x in texts]
-            counts: list[int] = []
-            for i in range(0, len(values), 500):
-                counts += counter.count(values[i:i + 500])
-            yield pd.Series(counts, dtype="int64")
+        values = [x or "" for x in texts]
+        counts: list[int] = []
+        for i in range(0, len(values), 500):
+            counts += sent.value.count(values[i:i + 500])
+        return pd.Series(counts, dtype="int64")
 
     return count
 
