@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from discflow.llm.shared import share, shared
 from discflow.llm.token_counts import read_small_file
 
 MARK = "▁"
@@ -181,7 +182,7 @@ MARKED_WORD = re.compile(f"{MARK}+[^{MARK}\n]*|\n|[^{MARK}\n]+")
 def load_pieces(spark: SparkSession, model_file: str) -> Broadcast:
     """The vocabulary for all tasks. A worker keeps it, with the words it has
     learned, from one task to the next."""
-    return spark.sparkContext.broadcast(Pieces(read_small_file(model_file)))
+    return share(spark, Pieces(read_small_file(model_file)))
 
 
 def piece_encoder(pieces: Broadcast):
@@ -191,8 +192,9 @@ def piece_encoder(pieces: Broadcast):
                                T.StructField("round_trip", T.BooleanType())]))
     def encode(texts: pa.Array) -> pa.Array:
         values = [x or "" for x in texts.to_pylist()]
-        ids, offsets = pieces.value.encode(values)
-        same = [pieces.value.decode(ids[a:b]) == x
+        vocabulary = shared(pieces)
+        ids, offsets = vocabulary.encode(values)
+        same = [vocabulary.decode(ids[a:b]) == x
                 for x, a, b in zip(values, offsets, offsets[1:], strict=False)]
         return pa.StructArray.from_arrays(
             [pa.ListArray.from_arrays(offsets, ids), pa.array(same, pa.bool_())], ["piece_ids", "round_trip"])
@@ -204,7 +206,8 @@ def piece_decoder(pieces: Broadcast):
     """A UDF from piece ids to text; null gives the empty text."""
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([pieces.value.decode(x or ()) for x in rows.to_pylist()], pa.string())
+        vocabulary = shared(pieces)
+        return pa.array([vocabulary.decode(x or ()) for x in rows.to_pylist()], pa.string())
 
     return decode
 

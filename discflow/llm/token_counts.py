@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from discflow.llm.shared import share, shared
+
 # The split of byte-level BPE vocabularies into pre-tokens, for common characters.
 PRE_TOKEN = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
@@ -109,7 +111,7 @@ def token_counter(spark: SparkSession, documents: DataFrame, tokenizer_file: str
     frequent = frequent_pre_tokens(documents, table_size)
     lengths = PieceCounter(definition, {}).encode(frequent)
     # A worker keeps the counter, and so its cache, from one task to the next.
-    sent = spark.sparkContext.broadcast(PieceCounter(definition, dict(zip(frequent, lengths, strict=True))))
+    sent = share(spark, PieceCounter(definition, dict(zip(frequent, lengths, strict=True))))
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
@@ -117,7 +119,7 @@ def token_counter(spark: SparkSession, documents: DataFrame, tokenizer_file: str
         values = [x or "" for x in texts]
         counts: list[int] = []
         for i in range(0, len(values), 500):
-            counts += sent.value.count(values[i:i + 500])
+            counts += shared(sent).count(values[i:i + 500])
         return pd.Series(counts, dtype="int64")
 
     return count
