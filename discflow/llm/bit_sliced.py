@@ -17,7 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ROWS_PER_BLOCK = 8_192
+ROWS_PER_BLOCK = 16_384
 QUERIES_PER_PACK = 64
 SCALE = 256
 INDEX = "width int, block long, ids binary, low long, slices binary"

@@ -67,13 +67,13 @@ def describe_set(texts: pd.Series) -> pd.DataFrame:
     return pd.concat(parts) if parts else pd.DataFrame({"n_shingles": [], "set_key": [], "bands": []})
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def packed_set(texts: pd.Series) -> pd.Series:
     """The whole sorted set of each text as 8-byte hashes."""
     return pd.Series([shingles(x).tobytes() for x in texts])
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def similar(first: pd.Series, second: pd.Series) -> pd.Series:
     """Whether both full sets share enough of their union."""
     verdicts = []

@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from discflow.llm.text import encode, shingles
 
@@ -67,7 +68,7 @@ def _count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         "other": [other[x] for x in names]})
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def smallest_shingle(texts: pd.Series) -> pd.Series:
     """Smallest hash of the text's five-word runs, mostly equal for near copies."""
     return pd.Series([int(found[0].astype("int64")) if len(found := shingles(x)) else 0 for x in texts])
