@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +22,7 @@ from discflow.llm.components import components
 from discflow.llm.text import mix, shingles
 from discflow.session import ensure_checkpoint_dir
 
-BANDS, ROWS = 48, 6     # a pair at 0.75 shares no band with a chance below 1 in 10,000
+BANDS, ROWS = 32, 5     # a pair at 0.75 shares no band with a chance of 2 in 10,000
 BINS = BANDS * ROWS
 SIMILARITY = 75         # per cent of the union
 EMPTY = np.uint64(2 ** 64 - 1)
@@ -91,13 +92,64 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(similar("pa", "pb")).select("a", "b")
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def unpacked_set(packed: pd.Series) -> pd.Series:
+    """The hashes of a packed set."""
+    return pd.Series([np.frombuffer(x, np.int64) for x in packed], dtype=object)
+
+
+def _still_apart(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """bucket, rep, n, component and main, the most frequent component there,
+    of the members of all buckets with several components."""
+    placed = members.join(grouped, members["rep"] == grouped["node"], "left").select(
+        "bucket", "rep", "n", F.coalesce("component", "rep").alias("component"))
+    main = placed.groupBy("bucket").agg(
+        F.mode("component", True).alias("main"), F.min("component").alias("low"),
+        F.max("component").alias("high")).where("low != high").select("bucket", "main")
+    return placed.join(main, "bucket")
+
+
+def _one_partner_each(apart: DataFrame) -> DataFrame:
+    """Pairs of each member outside a bucket's main component with one inside,
+    another one in each bucket."""
+    inside = apart.where("component = main").groupBy("bucket").agg(
+        F.min_by("rep", F.xxhash64("rep", "bucket")).alias("b"))
+    return apart.where("component != main").select("bucket", F.col("rep").alias("a")).join(
+        inside, "bucket").select("a", "b").distinct()
+
+
+def _all_partners(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every pair of different components whose sets can be similar.
+
+    With the elements of each set in one common order, rarest first, two
+    similar sets have a first common element after which both still hold enough
+    for the whole overlap. So sets meet only over rare elements they have in
+    common, never over a passage that many share.
+    """
+    nodes = apart.select("rep", "n", "component").distinct()
+    elements = sets.join(nodes, "rep", "left_semi").select("rep", F.explode(unpacked_set("packed")).alias("e"))
+    found = elements.groupBy("e").agg(F.count("*").alias("times")).where("times > 1")
+    # Elements of one set only come first and meet nothing; their number is n less the others'.
+    rarest = W.partitionBy("rep").orderBy("times", "e")
+    met = elements.join(found, "e").withColumn("place", F.row_number().over(rarest)).withColumn(
+        "others", F.count("*").over(W.partitionBy("rep")))
+    left = F.col("others") - F.col("place") + 1  # elements from this one on
+    first = met.join(nodes, "rep").withColumn("left", left).where(100 * F.col("left") >= SIMILARITY * F.col("n"))
+    a, b = (first.select("e", F.col("rep").alias(x), F.col("n").alias(f"n{x}"), F.col("left").alias(f"left{x}"),
+                         F.col("component").alias(f"c{x}")) for x in "ab")
+    # From their first common element on, both sets must hold the whole overlap.
+    fits = (100 + SIMILARITY) * F.least("lefta", "leftb") >= SIMILARITY * (F.col("na") + F.col("nb"))
+    return a.join(b, "e").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & fits).select("a", "b").distinct()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id reachable) and kept.
 
     Equal sets are one node from the start. In every band bucket all sets are
-    first compared with one centre, which settles groups of copies with one
-    comparison each. What is still apart after that and shares a bucket is
-    compared pair by pair, so no link between candidates is lost. Null, empty
+    first compared with one centre, then those left over with one member of the
+    bucket's main component, which settles groups of copies with few
+    comparisons each. What is still apart after that meets over its rarest
+    elements, which misses no similar pair. Null, empty
     and wordless texts have an empty set and stay alone. Repeated rows are
     copies of each other. doc_id must not be null.
     """
@@ -117,24 +169,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     votes = members.where("rep != centre").groupBy("rep", "centre").count()
     stars = votes.groupBy("rep").agg(F.max_by("centre", F.struct("count", "centre")).alias("b")).withColumnRenamed("rep", "a")
     links = _linked(stars, sets).checkpoint()
-    grouped = components(links)
-    placed = members.join(grouped, members["rep"] == grouped["node"], "left").select(
-        "bucket", "rep", "n", F.coalesce("component", "rep").alias("component"))
-    # Pairs across components: one side at least is outside the bucket's main one.
-    main = placed.groupBy("bucket").agg(F.mode("component", True).alias("main"), F.min("component").alias("x"),
-                                        F.max("component").alias("y")).where("x != y").select("bucket", "main")
-    apart = placed.join(main, "bucket")
-    outside = apart.where("component != main").select(
-        "bucket", F.col("rep").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    others = apart.select("bucket", F.col("rep").alias("b"), F.col("n").alias("nb"),
-                          F.col("component").alias("cb"), "main")
-    # Sets of too unequal size cannot be similar; of two outside ones, one order is enough.
-    pairs = outside.join(others, (outside["bucket"] == others["bucket"]) & (F.col("ca") != F.col("cb"))
-                         & ((F.col("cb") == F.col("main")) | (F.col("a") < F.col("b")))
-                         & (100 * F.least("na", "nb") >= SIMILARITY * F.greatest("na", "nb"))).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _linked(pairs, sets)
-    final = components(links.union(more).checkpoint())
+    links = links.union(_linked(_one_partner_each(_still_apart(members, components(links))), sets)).checkpoint()
+    links = links.union(_linked(_all_partners(_still_apart(members, components(links)), sets), sets)).checkpoint()
+    final = components(links)
     labelled = nodes.select("set_key", "rep").join(final, F.col("rep") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "rep").alias("component"))
     return described.join(labelled, "set_key", "left").select(
