@@ -49,21 +49,49 @@ def grams(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return packed
 
 
-def _totals(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(keys, return_counts=True)
+class Tally:
+    """Counts of numbers, merged whenever many parts have come together."""
+
+    def __init__(self, most: int = 1 << 22):
+        self.keys, self.times, self.waiting, self.most = [], [], 0, most
+
+    def add(self, keys: np.ndarray) -> None:
+        keys, times = np.unique(keys, return_counts=True)
+        self.keys.append(keys)
+        self.times.append(times)
+        self.waiting += len(keys)
+        if self.waiting > self.most:
+            self.merge()
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, times = np.concatenate(self.keys), np.concatenate(self.times)
+        order = np.argsort(keys, kind="stable")
+        keys, times = keys[order], times[order]
+        first = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1)) if len(keys) else np.zeros(0, np.int64)
+        keys, times = keys[first], np.add.reduceat(times, first) if len(first) else times
+        self.keys, self.times, self.waiting = [keys], [times], 0
+        return keys, times
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of grams and of hashed words, summed over a batch."""
+    """The task's counts of grams and of hashed words, in parts of bounded size."""
+    tallies = {GRAM: Tally(), WORD: Tally()}
+
+    def counts(least: int) -> Iterator[pd.DataFrame]:
+        for kind, tally in tallies.items():
+            if tally.keys and sum(map(len, tally.keys)) >= least:
+                keys, times = tally.merge()
+                tallies[kind] = Tally()
+                yield pd.DataFrame({"kind": kind, "key": keys, "n": times})
+
     for rows in batches:
         for i in range(0, len(rows), 1000):
             texts = [encode(x).lower().split() for x in rows["text"].iloc[i:i + 1000]]
             data, places, _ = symbols(texts)
-            seen, times = _totals(grams(data, places))
-            yield pd.DataFrame({"kind": GRAM, "key": seen, "n": times})
-            hashes = np.concatenate([hash_words([*words, b""]) for words in texts]).view(np.int64)
-            seen, times = _totals(hashes)
-            yield pd.DataFrame({"kind": WORD, "key": seen, "n": times})
+            tallies[GRAM].add(grams(data, places))
+            tallies[WORD].add(np.concatenate([hash_words([*words, b""]) for words in texts]).view(np.int64))
+        yield from counts(1 << 23)
+    yield from counts(1)
 
 
 @dataclass
@@ -152,7 +180,7 @@ def grow_tree(levels: list[pd.DataFrame], least_bits: float = 20.0) -> SuffixTre
     return SuffixTree(code, child, score)
 
 
-def fit_tree(counted: DataFrame, least_share: float = 4e-6) -> SuffixTree:
+def fit_tree(counted: DataFrame, least_share: float = 1e-5) -> SuffixTree:
     """Fit the tree on all gram counts (key, n).
 
     Contexts that make up less than ``least_share`` of all symbols are left

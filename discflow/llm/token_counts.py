@@ -43,7 +43,8 @@ def _frequent(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         if len(counts) > CACHE_SIZE:
             counts = Counter(dict(counts.most_common(TABLE_SIZE)))
     top = counts.most_common(TABLE_SIZE // 8)
-    yield pd.DataFrame({"piece": [x for x, _ in top], "n": [n for _, n in top]})
+    if top:
+        yield pd.DataFrame({"piece": [x for x, _ in top], "n": [n for _, n in top]})
 
 
 def frequent_pre_tokens(documents: DataFrame, size: int = TABLE_SIZE) -> list[str]:
