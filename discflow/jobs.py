@@ -23,7 +23,7 @@ from discflow.plans import spatial as SP
 from discflow.plans import trends as TR
 from discflow.plans import teams as TM
 from discflow.operators.tables import table_profile as profile_table
-from discflow.session import ensure_checkpoint_dir, job_dir
+from discflow.session import ensure_checkpoint_dir, job_dir, run_dir
 from discflow.sources import ingest as ING
 from discflow.sources.feed import read_games, read_throw_feed, table_path, throws
 from discflow.sources.csv_io import round_trip_team_stats
@@ -38,17 +38,23 @@ def _all_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return throws(spark, data_dir, exhibitions=True)
 
 
+def _deliveries(spark: SparkSession, data_dir: str, exhibitions: bool = False) -> DataFrame:
+    """Throws with repeated deliveries left in: first and last values, maxima
+    and distinct games stay the same, and only these are shuffled."""
+    return throws(spark, data_dir, exhibitions, distinct=False)
+
+
 # Ingest -------------------------------------------------------------------
 
 def ingest_throw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean, _ = ING.ingest(spark, data_dir, job_dir(spark, "clean_throws"),
-                          job_dir(spark, "throw_quarantine"))
+    clean, _ = ING.ingest(spark, data_dir, run_dir(spark, "clean_throws"),
+                          run_dir(spark, "throw_quarantine"))
     return clean
 
 
 def throw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, bad = ING.ingest(spark, data_dir, job_dir(spark, "clean_throws"),
-                        job_dir(spark, "throw_quarantine"))
+    _, bad = ING.ingest(spark, data_dir, run_dir(spark, "clean_throws"),
+                        run_dir(spark, "throw_quarantine"))
     return bad
 
 
@@ -76,7 +82,7 @@ def streaming_throw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship team table, written as CSV and checked on reload."""
     ts = TM.team_stats(_league(spark, data_dir))
-    return round_trip_team_stats(ts, job_dir(spark, "team_stats_csv"))
+    return round_trip_team_stats(ts, run_dir(spark, "team_stats_csv"))
 
 
 def team_stats_extended(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +94,7 @@ def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_goals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TM.team_goals(_league(spark, data_dir))
+    return TM.team_goals(_deliveries(spark, data_dir))
 
 
 def venue_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +150,7 @@ def compare_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TM.home_advantage(_league(spark, data_dir))
+    return TM.home_advantage(_deliveries(spark, data_dir))
 
 
 def peak_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,31 +164,31 @@ def goal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Games ---------------------------------------------------------------------
 
 def team_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.team_list(_league(spark, data_dir))
+    return G.team_list(_deliveries(spark, data_dir))
 
 
 def season_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.season_schedule(_all_games(spark, data_dir))
+    return G.season_schedule(_deliveries(spark, data_dir, exhibitions=True))
 
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.match_results(_all_games(spark, data_dir))
+    return G.match_results(_deliveries(spark, data_dir, exhibitions=True))
 
 
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.team_games(_league(spark, data_dir))
+    return G.team_games(_deliveries(spark, data_dir))
 
 
 def season_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.season_records(G.team_games(_league(spark, data_dir)))
+    return G.season_records(G.team_games(_deliveries(spark, data_dir)))
 
 
 def team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.team_appearances(G.team_games(_league(spark, data_dir)))
+    return G.team_appearances(G.team_games(_deliveries(spark, data_dir)))
 
 
 def standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.standings(G.team_games(_league(spark, data_dir)))
+    return G.standings(G.team_games(_deliveries(spark, data_dir)))
 
 
 def venue_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,22 +394,6 @@ def throw_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.throw_kmeans(_league(spark, data_dir))
 
 
-def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.pairwise_distances(_scaled_players(spark, data_dir))
-
-
-def linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.linkage_tree(_scaled_players(spark, data_dir))
-
-
-def cut_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.cut_tree(_scaled_players(spark, data_dir))
-
-
-def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.silhouette_by_k(_scaled_players(spark, data_dir))
-
-
 def mixture_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.mixture_selection(Y.player_features(_league(spark, data_dir)))
 
@@ -416,10 +406,6 @@ def mixture_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.mixture_assignments(Y.player_features(_league(spark, data_dir)))
 
 
-def linkage_tree_gridded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.linkage_tree_gridded(_league(spark, data_dir))
-
-
 def dot_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _league(spark, data_dir)
     clusters = CL.player_kmeans(Y.player_features_scaled(Y.player_features(t)))

@@ -1,5 +1,4 @@
-"""Player archetypes and throw clusters: k-means, elbow curves, pairwise
-distances, complete-linkage trees and their cuts, silhouettes and Gaussian
+"""Player archetypes and throw clusters: k-means, elbow curves and Gaussian
 mixtures."""
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from discflow.functions import columns as C
 from discflow.operators import kmeans as KM
-from discflow.operators import linkage as LK
 from discflow.operators import mixture as MX
 from discflow.operators.tables import histogram, standardize
 from discflow.plans.players import FEATURES
@@ -65,61 +63,22 @@ def kmeans_elbow(scaled: DataFrame, throws: DataFrame, ks=range(1, 7), restarts:
 def throw_kmeans(throws: DataFrame, year: int = 2024, month: int = 8, k: int = 3,
                  restarts: int = 10) -> DataFrame:
     """One month's throws clustered on scaled score difference and distance,
-    clusters numbered by ascending mean distance."""
+    clusters numbered by ascending mean distance. A month without throws gives
+    an empty table."""
     day = C.game_date("gameID")
     t = throws.where((F.year(day) == year) & (F.month(day) == month)).select(
         "event_id", (F.col("home_team_score") - F.col("away_team_score")).cast("double").alias("score_diff"),
         C.distance().alias("distance"))
     feats = ["score_diff", "distance"]
     pts = standardize(_complete(t, feats), feats).dropna()
+    if not pts.take(1):
+        return pts.select("event_id", F.lit(0).alias("cluster"))
     fits = KM.fit_many(pts, feats, [k], list(range(restarts)), refine_best=True)
     best = KM.best_fit(fits, k)
     assigned = pts.select("event_id", *feats, KM.nearest_center(feats, best.centers).alias("_raw"))
     return _label_by_member_mean(assigned, feats, "distance", "event_id").select("event_id", "cluster")
 
 
-def pairwise_distances(scaled: DataFrame, max_distance: float | None = None) -> DataFrame:
-    return LK.pair_distances(_complete(scaled, FEATURES), "player", FEATURES, max_distance)
-
-
-def linkage_tree(scaled: DataFrame) -> DataFrame:
-    return LK.complete_linkage(_complete(scaled, FEATURES), "player", FEATURES)
-
-
-def cut_tree(scaled: DataFrame, k: int = 5, tree: DataFrame | None = None) -> DataFrame:
-    pts = _complete(scaled, FEATURES)
-    tree = LK.complete_linkage(pts, "player", FEATURES) if tree is None else tree
-    return LK.cut_tree(tree, pts.select("player"), "player", k)
-
-
-def silhouette_by_k(scaled: DataFrame, ks=range(2, 11)) -> DataFrame:
-    """Mean silhouette width (Euclidean) of the tree cut at each k."""
-    pts = _complete(scaled, FEATURES)
-    tree = LK.complete_linkage(pts, "player", FEATURES).checkpoint()
-    members = pts.select("player")
-    labels = None
-    for k in ks:
-        cut = LK.cut_tree(tree, members, "player", k).select("player", F.lit(k).alias("k"), "cluster")
-        labels = cut if labels is None else labels.unionByName(cut)
-    labels = labels.checkpoint()
-    pairs = LK.pair_distances(pts, "player", FEATURES)
-    both = pairs.select(F.col("id_a").alias("p"), F.col("id_b").alias("o"), "distance").unionByName(
-        pairs.select(F.col("id_b").alias("p"), F.col("id_a").alias("o"), "distance"))
-    lp = labels.select(F.col("player").alias("p"), "k", F.col("cluster").alias("cp"))
-    lo = labels.select(F.col("player").alias("o"), "k", F.col("cluster").alias("co"))
-    per = (both.join(lp, "p").join(lo, ["o", "k"])
-           .groupBy("p", "k", "cp", "co").agg(F.avg("distance").alias("md")))
-    sizes = labels.groupBy("k", F.col("cluster").alias("cp")).agg(F.count(F.lit(1)).alias("sz"))
-    own = per.where(F.col("cp") == F.col("co")).select("p", "k", F.col("md").alias("a"))
-    other = per.where(F.col("cp") != F.col("co")).groupBy("p", "k").agg(F.min("md").alias("b"))
-    s = (lp.join(sizes, ["k", "cp"]).join(own, ["p", "k"], "left").join(other, ["p", "k"], "left"))
-    width = F.when((F.col("sz") <= 1) | F.col("b").isNull(), F.lit(0.0)).otherwise(
-        (F.col("b") - F.coalesce("a", F.lit(0.0)))
-        / F.greatest(F.coalesce("a", F.lit(0.0)), F.col("b")))
-    return s.groupBy("k").agg(F.avg(width).alias("mean_silhouette")).select(
-        F.col("k").cast("int"), "mean_silhouette")
-
-
 MIXTURE_FEATURES = ["avg_n_throw", "avg_throw_distance"]
 
 
@@ -181,25 +140,6 @@ def mixture_assignments(features: DataFrame, model: MX.Mixture | None = None) ->
     return MX.assign(_complete(features, MIXTURE_FEATURES), "player", MIXTURE_FEATURES, m, order)
 
 
-def linkage_tree_gridded(throws: DataFrame, year: int = 2024, cell: float = 0.1, k: int = 5) -> DataFrame:
-    """Approximate complete linkage of a large point set: throws pooled into
-    square cells of side ``cell`` on scaled (times, score_diff), the cell
-    centres clustered exactly, the tree cut at ``k`` and the labels joined
-    back to the throws. Each merge height is within one cell diagonal of the
-    exact height on the points."""
-    t = throws.where(F.year(C.game_date("gameID")) == year)
-    pts = throw_features(t)
-    cells = pts.select("event_id", F.floor(F.col("times") / cell).alias("ci"),
-                       F.floor(F.col("score_diff") / cell).alias("cj"))
-    cells = cells.select("*", F.concat_ws(":", "ci", "cj").alias("cell"))
-    centres = (cells.groupBy("cell", "ci", "cj").agg(F.count(F.lit(1)).alias("n"))
-               .select("cell", ((F.col("ci") + 0.5) * cell).alias("cx"),
-                       ((F.col("cj") + 0.5) * cell).alias("cy"), "n"))
-    tree = LK.complete_linkage(centres, "cell", ["cx", "cy"], weight_col="n")
-    labels = LK.cut_tree(tree, centres.select("cell"), "cell", k)
-    return cells.join(labels, "cell").select("event_id", "cluster")
-
-
 def dot_bins(throws: DataFrame, clusters: DataFrame, bins: int = 30) -> DataFrame:
     """Distance bins shared by all groups, stacked by thrower cluster and
     turnover. The cluster table has one row per player (a fixed roster, not

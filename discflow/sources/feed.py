@@ -84,23 +84,25 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return ranked.where(F.col("_copy") == 1).drop("_copy")
 
 
-def clean_throws(feed: DataFrame) -> DataFrame:
+def clean_throws(feed: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct events with trimmed, lower-cased player ids, the throwing
-    ``team`` and the ``goal`` flag."""
-    events = distinct_events(feed)
+    ``team`` and the ``goal`` flag. Without ``distinct`` repeated deliveries
+    stay, for results they cannot change, and the feed isn't shuffled."""
+    events = distinct_events(feed) if distinct else feed
     cleaned = {"thrower": C.player_id("thrower"), "receiver": C.player_id("receiver")}
     return events.select(*[cleaned[c].alias(c) if c in cleaned else F.col(c)
                            for c in events.columns],
                          C.throwing_team().alias("team"), C.goal_flag().alias("goal"))
 
 
-def throws(spark: SparkSession, data_dir: str, exhibitions: bool = True) -> DataFrame:
+def throws(spark: SparkSession, data_dir: str, exhibitions: bool = True,
+           distinct: bool = True) -> DataFrame:
     """The clean throws of ``data_dir``; ``exhibitions=False`` drops the
     all-star games, a filter that reaches the Parquet scan."""
     feed = read_throw_feed(spark, data_dir)
     if not exhibitions:
         feed = feed.where(C.not_exhibition())
-    return clean_throws(feed)
+    return clean_throws(feed, distinct)
 
 
 # Reference SQL (DuckDB) of the clean throws, as common table expressions
