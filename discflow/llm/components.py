@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PAIRS_PER_TASK = 100_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """Columns node and component, the smallest node reachable, from links (a, b).
@@ -12,7 +14,7 @@ def components(links: DataFrame) -> DataFrame:
     Every node is moved to the smallest node around it, first from above, then
     from below, until nothing moves. Only minima are gathered per node, never
     lists of neighbours, so a hub of any degree is safe. Each step is
-    checkpointed. Nodes without a link to another node are not returned.
+    checkpointed, and a small graph goes on in few tasks. Nodes without a link to another node are not returned.
     """
     high, low = F.greatest("a", "b"), F.least("a", "b")
     pairs = links.select(high.alias("node"), low.alias("component")).where("node != component").distinct()
@@ -20,7 +22,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = pairs.union(pairs.select(F.col("component"), F.col("node"))).toDF("u", "v")
         smallest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         ends = F.explode(F.array("u", "v")).alias("node")
         pairs = (large.join(smallest, "u").select(ends, F.col("m").alias("component"))
@@ -29,3 +31,4 @@ def components(links: DataFrame) -> DataFrame:
         if state == seen:
             return pairs
         seen = state
+        pairs = pairs.coalesce(1 + state[0] // PAIRS_PER_TASK)
