@@ -2,8 +2,8 @@
 
 Symbols are the bytes of a text's lower-case words, set apart by blanks and
 closed by an end mark. The tree keeps contexts of different lengths: a longer
-one only if it is frequent and its next-symbol distribution diverges from the
-one of the shorter context. A text is scored by the longest kept context before
+one only if its next-symbol distribution diverges, over all its occurrences,
+from the one of the shorter context. A text is scored by the longest kept context before
 each symbol.
 """
 
@@ -14,16 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from discflow.llm.shared import share, shared
 from discflow.llm.text import encode, hash_words
 from discflow.session import ensure_checkpoint_dir
 
 DEPTH = 6                  # longest context, in symbols
 END = 10                   # a line feed, which no word holds
 FREQUENT_WORDS = 1 << 17   # word counts sent to every task; others are joined
+FREQUENT_GRAMS = 1 << 20   # likewise for scores of grams
 GRAM, WORD = 0, 1
 
 
@@ -74,26 +75,37 @@ class Tally:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The task's counts of grams and of hashed words, in parts of bounded size."""
-    tallies = {GRAM: Tally(), WORD: Tally()}
+    """The task's counts of grams and of hashed words, in parts of bounded size.
+
+    ``n`` counts the texts to learn from, ``m`` all; words are only learned.
+    """
+    tallies = {(GRAM, True): Tally(), (GRAM, False): Tally(), (WORD, True): Tally()}
 
     def counts(least: int) -> Iterator[pd.DataFrame]:
-        for kind, tally in tallies.items():
+        for (kind, learn), tally in tallies.items():
             if tally.keys and sum(map(len, tally.keys)) >= least:
                 keys, times = tally.merge()
-                tallies[kind] = Tally()
-                yield pd.DataFrame({"kind": kind, "key": keys, "n": times})
+                tallies[kind, learn] = Tally()
+                yield pd.DataFrame({"kind": kind, "key": keys, "n": times * learn, "m": times})
 
     for rows in batches:
-        for i in range(0, len(rows), 1000):
-            texts = [encode(x).lower().split() for x in rows["text"].iloc[i:i + 1000]]
-            data, places, _ = symbols(texts)
-            tallies[GRAM].add(grams(data, places))
-            tallies[WORD].add(np.concatenate([hash_words([*words, b""]) for words in texts]).view(np.int64))
+        for learn, chosen in rows.groupby("learn")["text"]:
+            for i in range(0, len(chosen), 1000):
+                texts = [encode(x).lower().split() for x in chosen.iloc[i:i + 1000]]
+                data, places, _ = symbols(texts)
+                tallies[GRAM, learn].add(grams(data, places))
+                if learn:
+                    tallies[WORD, learn].add(np.concatenate([hash_words([*words, b""]) for words in texts]).view(np.int64))
         yield from counts(1 << 23)
     yield from counts(1)
 
 
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number would stand in the sorted keys, and whether it does."""
+    at = np.searchsorted(keys, wanted)
+    return at, keys[np.minimum(at, len(keys) - 1)] == wanted if len(keys) else np.zeros(len(wanted), bool)
+
+
 @dataclass
 class SuffixTree:
     """Flat tree: node 0 is the empty context, ``child`` leads to the context
@@ -180,23 +192,57 @@ def grow_tree(levels: list[pd.DataFrame], least_bits: float = 20.0) -> SuffixTre
     return SuffixTree(code, child, score)
 
 
-def fit_tree(counted: DataFrame, least_share: float = 1e-5) -> SuffixTree:
-    """Fit the tree on all gram counts (key, n).
+def gram_scores(counted: DataFrame, least_bits: float = 20.0) -> DataFrame:
+    """log10 probability of each gram's symbol after the longest kept context.
 
-    Contexts that make up less than ``least_share`` of all symbols are left
-    out, so there are at most 1 / least_share of each length, whatever the
-    corpus holds, and the tree can be sent to every task.
+    ``counted`` has key, n (times in the training texts, 0 for grams that are
+    only to be scored) and any further columns, which stay. The rules are those
+    of ``grow_tree``, with the tree held as one table per context length. No
+    join or window meets more than 256 rows of a key, one per next symbol. The
+    tables grow with the corpus, so joins merge them and send none whole.
     """
-    size = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    levels = []
-    for depth in range(DEPTH + 1):
-        level = counted.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("key")).agg(
-            F.sum("n").alias("n"))
-        context = F.shiftright("key", 8)
-        common = level.groupBy(context.alias("context")).agg(F.sum("n").alias("m")).where(
-            F.col("m") >= least_share * size)
-        levels.append(level.join(common, context == F.col("context"), "left_semi").toPandas())
-    return grow_tree(levels)
+    def shorter(column: str, symbols: int) -> Column:
+        return F.col(column).bitwiseAND(F.lit((1 << 8 * symbols) - 1))
+
+    levels = [counted.select("key", "n")]
+    for depth in range(DEPTH, 0, -1):
+        levels.insert(0, levels[0].groupBy(shorter("key", depth).alias("key")).agg(F.sum("n").alias("n")).checkpoint())
+    same = W.partitionBy("context")
+    fitted = []
+    for depth, level in enumerate(levels):
+        level = level.withColumn("context", F.shiftright("key", 8))
+        if depth:
+            above = fitted[-1].select(F.col("key").alias("up"), F.col("own").alias("parent"))
+            level = level.join(above.hint("merge"), shorter("key", depth) == F.col("up")).drop("up")
+        else:
+            level = level.withColumn("parent", F.lit(1 / 256))
+        level = level.withColumns({"total": F.sum("n").over(same), "kinds": F.count_if(F.col("n") > 0).over(same)})
+        own = F.when(F.col("kinds") == 0, F.col("parent")).otherwise(
+            (F.col("n") + F.col("kinds") * F.col("parent")) / (F.col("total") + F.col("kinds")))
+        level = level.withColumn("own", own)
+        saved = F.sum(F.col("n") * F.log2(F.col("own") / F.col("parent"))).over(same)
+        fitted.append(level.select("key", "context", "own", (saved >= least_bits).alias("kept")).checkpoint())
+    kept = [fitted[DEPTH].where("kept").select("context").distinct().checkpoint()]
+    for depth in range(DEPTH - 1, 0, -1):
+        longer = kept[0].select(shorter("context", depth).alias("context"))
+        kept.insert(0, fitted[depth].where("kept").select("context").union(longer).distinct().checkpoint())
+    best = fitted[0].select("key", F.col("own").alias("best"))
+    for depth in range(1, DEPTH + 1):
+        best = (fitted[depth].drop("kept").join(kept[depth - 1].withColumn("kept", F.lit(True)).hint("merge"), "context", "left")
+                .join(best.select(F.col("key").alias("up"), F.col("best").alias("parent")).hint("merge"),
+                      shorter("key", depth) == F.col("up"))
+                .select("key", F.when(F.col("kept"), F.col("own")).otherwise(F.col("parent")).alias("best")))
+    return counted.join(best.select("key", F.log10("best").alias("score")).hint("merge"), "key")
+
+
+def most_frequent(scored: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and scores of the grams that occur most often, at most ``most``, by key."""
+    times = scored.groupBy(F.least("m", F.lit(1 << 16)).alias("m")).count().toPandas().sort_values("m", ascending=False)
+    least = times["m"][times["count"].cumsum() <= most].min()
+    top = scored.where(F.col("m") >= (int(least) if least == least else 1 << 62)).select(
+        "key", F.col("score").cast("float")).toPandas()
+    top = top.sort_values("key")
+    return top["key"].to_numpy(np.int64), top["score"].to_numpy(np.float32)
 
 
 def language_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -207,13 +253,21 @@ def language_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     and score (the tree's log10 probability). Null counts as an empty text,
     which has the end alone; repeated rows are scored one by one; without
     training texts every symbol has the same chance. Counts of the most
-    frequent words are at hand in every task, the others are joined.
+    frequent words and scores of the most frequent grams are at hand in every
+    task, the others are joined.
     """
+    texts = documents.select("text", F.lit(False).alias("learn")).union(training.select("text", F.lit(True)))
+    return _scores(documents, texts)
+
+
+def _scores(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """``language_scores`` from ``texts``: all texts to score or to learn from, the latter marked by ``learn``."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    counted = (training.select("text").mapInPandas(_count, "kind int, key long, n long")
-               .groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint())
-    tree = share(spark, fit_tree(counted.where(F.col("kind") == GRAM).select("key", "n")))
+    counted = (texts.select("text", "learn").mapInPandas(_count, "kind int, key long, n long, m long")
+               .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("m").alias("m")).checkpoint())
+    gram_table = gram_scores(counted.where(F.col("kind") == GRAM).select("key", "n", "m")).checkpoint()
+    grams_at_hand = spark.sparkContext.broadcast(most_frequent(gram_table, FREQUENT_GRAMS))
     words = counted.where(F.col("kind") == WORD).select("key", "n")
     n_train, n_kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas().sort_values("key")
@@ -221,6 +275,7 @@ def language_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, counts = frequent.value
+        gram_keys, gram_values = grams_at_hand.value
         for rows in batches:
             for i in range(0, len(rows), 500):
                 part = rows.iloc[i:i + 500]
@@ -228,23 +283,34 @@ def language_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
                 known, sums, rare = [], [], []
                 for text in texts:
                     hashes = hash_words([*text, b""]).view(np.int64)
-                    at = np.searchsorted(keys, hashes)
-                    hit = keys[np.minimum(at, len(keys) - 1)] == hashes if len(keys) else np.zeros(len(hashes), bool)
+                    at, hit = find(keys, hashes)
                     known.append(int(hit.sum()))
                     sums.append(float(np.log10(counts[at[hit]] + 1.0).sum()))
                     rare.append(hashes[~hit])
+                data, places, first = symbols(texts)
+                found = grams(data, places)
+                at, hit = find(gram_keys, found)
+                values = np.zeros(len(found))
+                values[hit] = gram_values[at[hit]]
+                missing = np.flatnonzero(~hit)
                 yield pd.DataFrame({
                     "row": part["row"], "doc_id": part["doc_id"], "n_tokens": [len(t) + 1 for t in texts],
-                    "known": known, "sum": sums, "rare": rare, "score": shared(tree).score_texts(texts)})
+                    "known": known, "sum": sums, "rare": rare, "score": np.add.reduceat(values, first),
+                    "rare_grams": np.split(found[missing], np.searchsorted(missing, first[1:]))})
 
     scored = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
-        score, "row long, doc_id long, n_tokens long, known long, sum double, rare array<long>, score double").checkpoint()
+        score, "row long, doc_id long, n_tokens long, known long, sum double, rare array<long>, score double, "
+               "rare_grams array<long>").checkpoint()
     found = (scored.select("row", F.explode("rare").alias("key")).join(words, "key")
              .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("extra")))
+    rest = (scored.select("row", F.explode("rare_grams").alias("key"))
+            .join(gram_table.select("key", F.col("score").alias("value")), "key")
+            .groupBy("row").agg(F.sum("value").alias("rest")))
     base = F.col("sum") + F.coalesce("extra", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(n_train + n_kinds + 1))
-    return scored.drop("rare").join(found, "row", "left").select(
+    return scored.drop("rare", "rare_grams").join(found, "row", "left").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+        F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"))
 
 
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +320,6 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    scores = language_scores(documents, documents.where(~held_out))
+    scores = _scores(documents, documents.select("text", (~held_out).alias("learn")))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")

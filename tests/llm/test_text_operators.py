@@ -173,6 +173,26 @@ def test_next_symbols_sum_to_one(spark):
     assert len(tree.score) > 1
 
 
+def test_rare_contexts_count_however_large_the_corpus(spark, monkeypatch):
+    # Made up for the test: "qzjx" is a tiny share of the text, and always followed by "k".
+    common = " ".join(["the cat sat on the mat"] * 2000)
+    texts = [common] * 120 + ["qzjxk " * 40]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = ["qzjxk", "the cat qzjxk", "new ~ text", None]
+    documents = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    data, places, _ = suffix_tree.symbols([t.encode().split() for t in texts])
+    found = suffix_tree.grams(data, places)
+    levels = []
+    for depth in range(suffix_tree.DEPTH + 1):
+        keys, n = np.unique(found & ((1 << 8 * (depth + 1)) - 1), return_counts=True)
+        levels.append(pd.DataFrame({"key": keys, "n": n}))
+    want = suffix_tree.grow_tree(levels).score_texts([(t or "").encode().split() for t in asked])
+    for at_hand in (1 << 21, 5):
+        monkeypatch.setattr(suffix_tree, "FREQUENT_GRAMS", at_hand)
+        got = {r.doc_id: r.score for r in suffix_tree.language_scores(documents, training).collect()}
+        assert [got[i] for i in range(len(asked))] == pytest.approx(list(want), rel=1e-4)
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = [[float(x) for x in rng.normal(size=6)] for _ in range(150)]
