@@ -45,25 +45,51 @@ def passages(messages: DataFrame) -> DataFrame:
     return whole.where("level IS NOT NULL").withColumn("key", F.xxhash64(normalised(F.col("said"))))
 
 
+def chains(found: DataFrame) -> DataFrame:
+    """message_id, level and keys of all chains: passages that each quote one level more than the one before."""
+    reading = W.partitionBy("message_id").orderBy("run")
+    breaks = F.when(F.col("level") == F.lag("level").over(reading) + 1, 0).otherwise(1)
+    parts = found.withColumn("breaks", breaks).withColumn("chain", F.sum("breaks").over(reading))
+    return parts.groupBy("message_id", "chain").agg(
+        F.min("level").alias("level"), F.array_sort(F.collect_list(F.struct("level", "key"))).alias("parts")).select(
+        "message_id", "level", F.transform("parts", lambda x: x["key"]).alias("keys"))
+
+
 def answered(found: DataFrame) -> DataFrame:
     """message_id and parent_id for messages whose quotes have a known source.
 
-    Equal passages are told apart by the passage quoted below them. Where that
-    doesn't decide, the first message that said it counts. Each lookup has one
-    row per key on its source side, so common phrases multiply nothing.
+    The nearest quote level that was said before counts. Equal passages are told
+    apart by all that is quoted below them: best is a message that quoted just
+    that, then one that quoted more, then one with the same passage next below,
+    then any that said the passage. Of several, the latest before the reply
+    counts. It is looked up in the reply's range of message ids first, then among
+    the maxima of the ranges before, so a common passage is not one task's work.
     """
-    reading = W.partitionBy("message_id").orderBy("run")
-    below = F.when(F.lead("level").over(reading) == F.col("level") + 1, F.lead("key").over(reading))
-    linked = found.select("message_id", "level", "key", F.coalesce(below, F.lit(0)).alias("below"))
-    said, quoted = linked.where("level = 0"), linked.where("level > 0").select(
-        F.col("message_id").alias("reply"), "level", "key", "below")
-    exact = said.groupBy("key", "below").agg(F.min("message_id").alias("exact"))
-    loose = said.groupBy("key").agg(F.min("message_id").alias("loose"))
-    sources = (quoted.join(exact, ["key", "below"], "left").join(loose, "key", "left")
-               .select("reply", "level", F.coalesce("exact", "loose").alias("parent"))
-               .where("parent < reply"))
-    return sources.groupBy("reply").agg(F.min(F.struct("level", -F.col("parent")))["col2"].alias("parent_id")).select(
-        F.col("reply").alias("message_id"), -F.col("parent_id"))
+    ranges = max(64, found.count() // 200_000)
+    ranged = chains(found).repartitionByRange(ranges, "message_id").withColumn("range", F.spark_partition_id()).checkpoint()
+
+    def part(start: Column | int, length: Column | int) -> Column:
+        return F.xxhash64(F.slice("keys", start, length), F.lit(0))
+
+    size = F.size("keys")
+    said = ranged.where("level = 0").select("message_id", "range", F.explode(F.array_append(
+        F.transform(F.sequence(F.lit(1), size), lambda n: part(1, n)), F.xxhash64("keys", F.lit(1)))).alias("key"))
+    quoted = ranged.select("message_id", "range", "level", "keys", F.explode(F.sequence(F.lit(1), size)).alias("at")).where(
+        "level + at > 1")
+    left = size - F.col("at") + 1
+    quoted = quoted.select("message_id", "range", (F.col("level") + F.col("at") - 1).alias("level"), F.posexplode(F.array(
+        part(F.col("at"), 1), F.when(left > 2, part(F.col("at"), 2)), F.when(left > 1, part(F.col("at"), left)),
+        F.xxhash64(F.slice("keys", F.col("at"), left), F.lit(1)))).alias("likeness", "key")).where("key IS NOT NULL")
+    both = said.withColumn("source", F.col("message_id")).unionByName(quoted, allowMissingColumns=True)
+    before = W.partitionBy("key", "range").orderBy("message_id", F.col("source").isNotNull())
+    near = both.withColumn("near", F.max("source").over(before.rowsBetween(W.unboundedPreceding, W.currentRow)))
+    earlier = W.partitionBy("key").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
+    far = both.groupBy("key", "range").agg(F.max("source").alias("last")).select(
+        "key", "range", F.max("last").over(earlier).alias("far"))
+    sources = near.where("source IS NULL").join(far, ["key", "range"]).withColumn(
+        "parent_id", F.coalesce("near", "far")).where("parent_id IS NOT NULL")
+    return sources.groupBy("message_id").agg(
+        F.max(F.struct(-F.col("level"), "likeness", "parent_id"))["parent_id"].alias("parent_id"))
 
 
 def conversations_from_quotes(messages: DataFrame) -> DataFrame:
@@ -78,7 +104,7 @@ def conversations_from_quotes(messages: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(messages.sparkSession)
     found = passages(messages).checkpoint()
-    parents = answered(found).toDF("message_id", "parent_id")
+    parents = answered(found)
     # Each step doubles how far up a message sees, until all see the first one.
     seen = messages.select("message_id").join(parents, "message_id", "left").select(
         "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"),

@@ -229,3 +229,15 @@ def test_conversations_from_quotes(spark):
     assert [(got[i].conversation_id, got[i].depth, got[i].parent_id) for i in range(1, 8)] == [
         (1, 0, None), (1, 1, 1), (1, 2, 2), (1, 1, 1), (5, 0, None), (6, 0, None), (1, 1, 1)]
     assert [got[i].text for i in (2, 3, 5, 6, 7)] == ["Yes, at noon.", "Fine", "Unrelated", "", ""]
+
+
+def test_conversations_with_the_same_opening_stay_apart(spark):
+    # Mail made up for the test: 300 conversations open alike, and every third goes on alike.
+    rows, want = [], {}
+    for c in range(0, 3000, 10):
+        answer = "Hello" if c % 30 == 0 else f"Hello {c}"
+        rows += [(c, "Hi"), (c + 1, f"{answer}\n> Hi"), (c + 2, f"Bye\n> {answer}\n>> Hi"),
+                 (c + 3, f"Hi\n> Bye\n>> {answer}\n>>> Hi"), (c + 4, f"End\n> Hi\n>> Bye\n>>> {answer}")]
+        want |= {c + i: (c, i) for i in range(5)}
+    got = quotations.conversations_from_quotes(spark.createDataFrame(rows, "message_id long, text string"))
+    assert {r.message_id: (r.conversation_id, r.depth) for r in got.collect()} == want
