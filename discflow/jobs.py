@@ -342,7 +342,7 @@ def cross_y_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover density by quarter over the whole field, as delivered."""
     from discflow.operators.density import density_grid as grid
-    pts = SP.preset_points(_all_games(spark, data_dir), "turnovers", by="quarter")
+    pts = SP.turnover_points(_all_games(spark, data_dir))
     return grid(pts, SP.FULL_X, SP.FULL_Y, 100)
 
 
@@ -351,9 +351,9 @@ def density_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands(density_grid(spark, data_dir))
 
 
-def field_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Goal-throw density by club in the attacking third (y 60-120)."""
-    return SP.field_heatmap(_league(spark, data_dir), "goals", by="team")
+def field_heatmap(spark: SparkSession, data_dir: str, by: str = "quarter") -> DataFrame:
+    """All ten named density maps, per quarter or club."""
+    return SP.field_heatmap(_all_games(spark, data_dir), by)
 
 
 def hex_bins(spark: SparkSession, data_dir: str) -> DataFrame:

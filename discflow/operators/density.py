@@ -2,15 +2,16 @@
 
 The kernel is a product of one-dimensional normals, so a batch of P points
 contributes ``Kx.T @ Ky`` to the n x n grid, where ``Kx`` and ``Ky`` are the
-P x n matrices of per-axis kernel values. Each Arrow batch turns its points
-into one partial grid per group inside the task; Spark then sums the partial
-grids cell by cell with a partial aggregation, so no task ever holds more than
-one batch of points and a group's points never meet in one place. Joining
+P x n matrices of per-axis kernel values. Each task adds up one partial grid per
+group over its Arrow batches; Spark then sums the partial grids cell by cell, so
+no task ever holds more than one batch of points and a group's points never meet
+in one place. Joining
 every point to every grid cell would instead produce points x n^2 rows.
 
 Bandwidths follow the normal reference rule per axis:
 ``1.06 * min(sd, IQR / 1.34) * N ** (-1/5)``, with the sample standard
 deviation and interpolated quartiles, computed by a Spark aggregate per group.
+Where the IQR is 0, the standard deviation alone counts.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ def bandwidths(points: DataFrame) -> DataFrame:
     and both bandwidths positive) are kept. One row per group."""
     def rule(c: str) -> F.Column:
         iqr = F.percentile(c, 0.75) - F.percentile(c, 0.25)
-        return 1.06 * F.least(F.stddev_samp(c), iqr / 1.34) * F.pow(F.count(c), -0.2)
+        spread = F.when(iqr == 0, F.stddev_samp(c)).otherwise(F.least(F.stddev_samp(c), iqr / 1.34))
+        return 1.06 * spread * F.pow(F.count(c), -0.2)
 
     bw = points.groupBy("grp").agg(F.count(F.lit(1)).alias("n_points"),
                                    rule("x").alias("sx"), rule("y").alias("sy"))
@@ -62,14 +64,15 @@ def _partial_grids(gx: np.ndarray, gy: np.ndarray):
                          indexing="ij")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        grids = {}
         for pdf in batches:
             for grp, part in pdf.groupby("grp", sort=False):
                 kx = kernel(part["x"].to_numpy(float), gx, part["sx"].to_numpy(float))
                 ky = kernel(part["y"].to_numpy(float), gy, part["sy"].to_numpy(float))
                 w = 1.0 / part["n_points"].to_numpy(float)
-                grid = (kx * w[:, None]).T @ ky
-                yield pd.DataFrame({"grp": grp, "i": ii.ravel(), "j": jj.ravel(),
-                                    "part": grid.ravel()})
+                grids[grp] = grids.get(grp, 0.0) + (kx * w[:, None]).T @ ky
+        for grp, grid in grids.items():
+            yield pd.DataFrame({"grp": grp, "i": ii.ravel(), "j": jj.ravel(), "part": grid.ravel()})
     return run
 
 

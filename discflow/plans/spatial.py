@@ -1,15 +1,14 @@
-"""Field maps: named density presets, contour bands and hexagon counts.
+"""Field maps: named density presets and hexagon counts.
 
-Each preset picks a set of field positions (thrower's by default) and a
-grouping facet, then runs the kernel density of
-:mod:`discflow.operators.density`. All presets mirror x so that positive is
-right, except the goals and turnovers maps by quarter, which show the field
-as delivered.
+Each preset picks a set of field positions (the receiver's for ``receivers``,
+else the thrower's), then runs the kernel density of
+:mod:`discflow.operators.density` per quarter or club. All presets mirror x so
+that positive is right.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +17,13 @@ from discflow.config import FIELD
 from discflow.functions import columns as C
 from discflow.operators import density as KD
 from discflow.operators import phases as PH
+from discflow.session import ensure_checkpoint_dir
 from discflow.sources.feed import THROWS_SQL
 
 FULL_X = (-FIELD.half_width, FIELD.half_width)
 FULL_Y = (0.0, FIELD.length)
 
-# Preset: (default y limits, positions mirrored when grouped by club).
+# Preset: y limits.
 PRESETS = {
     "goals": (60.0, 120.0),
     "turnovers": (0.0, 120.0),
@@ -38,65 +38,65 @@ PRESETS = {
 }
 
 
-def _group_col(by: str | None) -> F.Column:
-    if by is None:
-        return F.lit("all")
+def _preset_rows() -> dict[str, F.Column]:
+    """Which throws, with their phases, each preset shows."""
+    wide = [F.abs(c) >= FIELD.wide_margin for c in ("thrower_x", "receiver_x")]
+    cross = C.wing_path(C.mirrored("thrower_x"), C.mirrored("receiver_x")) == "cross_throw"
+    scored, last = F.col("attack_outcome") == 1, F.col("phase_max_throw")
+    return {
+        "goals": F.col("goal") == 1,
+        "turnovers": F.col("turnover") == 1,
+        "completions": F.col("turnover") == 0,
+        "scoring_phases": (F.col("turnover") == 0) & scored,
+        "receivers": F.lit(True),
+        "phase_ends": F.col("possession_throw") == last,
+        "crosses": (F.col("turnover") == 0) & cross & (wide[0] | wide[1]),
+        "scoring_crosses": (F.col("goal") == 1) & cross & wide[0] & wide[1],
+        "hucks": C.gain() >= FIELD.huck_gain,
+        "hockey_assists": scored & (last > 1) & (F.col("possession_throw") == last - 1),
+    }
+
+
+def _group_col(by: str) -> F.Column:
     if by == "quarter":
-        return F.concat(F.lit("Q"), F.col("game_quarter").cast("string"))
+        return F.col("game_quarter").cast("string")
     if by == "team":
         return F.col("team")
-    if by == "attack_outcome":
-        return F.col("attack_outcome").cast("string")
-    raise ValueError("by must be None, 'quarter', 'team' or 'attack_outcome'")
-
-
-def preset_points(throws: DataFrame, preset: str, by: str | None = "team") -> DataFrame:
-    """The (grp, x, y) points of a named field map."""
-    if preset not in PRESETS:
-        raise ValueError(f"unknown preset {preset!r}; choose from {sorted(PRESETS)}")
-    mirror = not (preset in ("goals", "turnovers") and by == "quarter")
-    needs_phases = preset in ("scoring_phases", "phase_ends", "crosses", "hockey_assists") \
-        or by == "attack_outcome"
-    t = PH.with_phase_outcome(PH.assign_phases(throws)) if needs_phases else throws
-    x, y = "thrower_x", "thrower_y"
-    wide_any = (F.abs("thrower_x") >= FIELD.wide_margin) | (F.abs("receiver_x") >= FIELD.wide_margin)
-    wide_both = (F.abs("thrower_x") >= FIELD.wide_margin) & (F.abs("receiver_x") >= FIELD.wide_margin)
-    cross = C.wing_path(C.mirrored("thrower_x"), C.mirrored("receiver_x")) == "cross_throw"
-    if preset == "goals":
-        t = t.where(F.col("goal") == 1)
-    elif preset == "turnovers":
-        t = t.where(F.col("turnover") == 1)
-    elif preset == "completions":
-        t = t.where(F.col("turnover") == 0)
-    elif preset == "scoring_phases":
-        t = t.where(F.col("attack_outcome") == 1)
-    elif preset == "receivers":
-        x, y = "receiver_x", "receiver_y"
-    elif preset == "phase_ends":
-        t = t.where(F.col("possession_throw") == F.col("phase_max_throw"))
-    elif preset == "crosses":
-        t = t.where(cross & wide_any & ((F.col("turnover") == 0)
-                                        | F.col("attack_outcome").isin(0, 1)))
-    elif preset == "scoring_crosses":
-        t = t.where(cross & wide_both & (F.col("goal") == 1))
-    elif preset == "hucks":
-        t = t.where(C.gain() >= FIELD.huck_gain)
-    elif preset == "hockey_assists":
-        t = t.where((F.col("attack_outcome") == 1) & (F.col("phase_max_throw") > 1)
-                    & (F.col("possession_throw") == F.col("phase_max_throw") - 1))
-    px = C.mirrored(x) if mirror else F.col(x)
-    return t.select(_group_col(by).alias("grp"), px.alias("x"), F.col(y).alias("y"))
-
-
-def field_heatmap(throws: DataFrame, preset: str = "goals", by: str | None = "team",
-                  xlim: Sequence[float] = FULL_X, ylim: Sequence[float] | None = None,
-                  n: int = 100, breaks: Sequence[float] | None = None) -> DataFrame:
-    """A named density map with contour bands: (grp, i, j, density, band,
-    band_lower, band_upper) plus the preset name."""
-    lim_y = PRESETS[preset] if ylim is None else ylim
-    grid = KD.density_grid(preset_points(throws, preset, by), xlim, lim_y, n)
-    banded = KD.density_bands(grid, breaks)
-    return banded.select(F.lit(preset).alias("preset"), "*")
+    raise ValueError("by must be 'quarter' or 'team'")
+
+
+def turnover_points(throws: DataFrame) -> DataFrame:
+    """The (grp, x, y) points of turnovers by quarter, as delivered."""
+    return throws.where(F.col("turnover") == 1).select(
+        F.concat(F.lit("Q"), _group_col("quarter")).alias("grp"), F.col("thrower_x").alias("x"),
+        F.col("thrower_y").alias("y"))
+
+
+def preset_points(throws: DataFrame, by: str = "quarter") -> DataFrame:
+    """The (preset, grp, x, y) points of all field maps, from one pass over the throws."""
+    t = PH.with_phase_outcome(PH.assign_phases(throws))
+    points = [F.when(rows, F.struct(
+        F.lit(preset).alias("preset"),
+        C.mirrored("receiver_x" if preset == "receivers" else "thrower_x").alias("x"),
+        F.col("receiver_y" if preset == "receivers" else "thrower_y").alias("y")))
+        for preset, rows in _preset_rows().items()]
+    return (t.select(_group_col(by).alias("grp"), F.explode(F.array_compact(F.array(*points))).alias("p"))
+            .select("p.preset", "grp", "p.x", "p.y").where("x IS NOT NULL AND y IS NOT NULL"))
+
+
+def field_heatmap(throws: DataFrame, by: str = "quarter", n: int = 100) -> DataFrame:
+    """All named density maps, per quarter or club: one row per preset, grp and
+    grid cell (i, j, gx, gy, density)."""
+    ensure_checkpoint_dir(throws.sparkSession)
+    points = preset_points(throws, by).checkpoint()
+    maps = []
+    for ylim in sorted(set(PRESETS.values())):
+        shown = points.where(F.col("preset").isin([p for p, limits in PRESETS.items() if limits == ylim]))
+        named = shown.select(F.concat("preset", F.lit("/"), "grp").alias("grp"), "x", "y")
+        maps.append(KD.density_grid(named, FULL_X, ylim, n))
+    both = F.split("grp", "/", 2)
+    return reduce(DataFrame.unionByName, maps).select(
+        both[0].alias("preset"), both[1].alias("grp"), "i", "j", "gx", "gy", "density")
 
 
 def hex_bins(throws: DataFrame, width: float = 5.0, height: float = 5.0) -> DataFrame:

@@ -63,6 +63,29 @@ def test_density_grid_matches_brute_force(spark):
         np.testing.assert_allclose(np.sort(mine.gx.unique()), np.linspace(*xlim, n))
 
 
+def test_field_heatmap_returns_every_map(spark, sf01):
+    throws = jobs.annotated_throws(spark, sf01).join(
+        jobs._all_games(spark, sf01).select("event_id", "game_quarter"), "event_id").toPandas()
+    ends = {r.event_id for r in jobs.phase_end_throws(spark, sf01).select("event_id").collect()}
+    assists = {r.event_id for r in jobs.hockey_assists(spark, sf01).select("event_id").collect()}
+    t, done = throws, throws.turnover == 0
+    wide = [t.thrower_x.abs() >= 5, t.receiver_x.abs() >= 5]
+    cross = t.throw_path == "cross_throw"
+    rows = {"goals": t.goal == 1, "turnovers": t.turnover == 1, "completions": done,
+            "scoring_phases": done & (t.attack_outcome == 1), "receivers": done | True,
+            "phase_ends": t.event_id.isin(ends), "crosses": done & cross & (wide[0] | wide[1]),
+            "scoring_crosses": (t.goal == 1) & cross & wide[0] & wide[1], "hucks": t.y_diff >= 40,
+            "hockey_assists": t.event_id.isin(assists)}
+    points = SP.preset_points(jobs._all_games(spark, sf01)).groupBy("preset").count().collect()
+    at = {p: ["receiver_x", "receiver_y"] if p == "receivers" else ["thrower_x", "thrower_y"] for p in rows}
+    assert {r.preset: r["count"] for r in points} == {p: len(t[chosen].dropna(subset=at[p])) for p, chosen in rows.items()}
+    maps = jobs.field_heatmap(spark, sf01)
+    assert maps.columns == ["preset", "grp", "i", "j", "gx", "gy", "density"]
+    found = maps.groupBy("preset", "grp").agg(F.count("*").alias("n"), F.min("gy").alias("lo"), F.max("gy").alias("hi")).collect()
+    assert {r.preset for r in found} == set(rows) and {r.n for r in found} == {10_000}
+    assert all((r.lo, r.hi) == pytest.approx(SP.PRESETS[r.preset]) for r in found)
+
+
 def test_density_bands_cover_all_cells(spark, sf001):
     grid = jobs.density_grid(spark, sf001)
     bands = KD.density_bands(grid).toPandas()
