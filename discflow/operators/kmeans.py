@@ -6,8 +6,11 @@ Arrow batches, and emits per-model, per-cluster partial sums. Spark adds the
 partials up; only the new centres, a few numbers per model, return to the
 driver. Thirty restarts therefore cost one pass per iteration, not thirty.
 
-Seeding is k-means++ on a bounded random sample of the points, one seeded
-draw per model. A cluster that loses all its points keeps its centre.
+Seeding is k-means||: a few passes over all points draw candidates, each point
+with a chance that grows with its squared distance to those drawn before. The
+candidates, weighted by the points nearest to them, go to the driver, where
+k-means++ picks each model's centres. A cluster that loses all its points keeps
+its centre.
 """
 
 from __future__ import annotations
@@ -31,18 +34,52 @@ class KMeansFit:
     iterations: int
 
 
-def _kmeanspp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    centers = [sample[rng.integers(len(sample))]]
-    d2 = ((sample - centers[0]) ** 2).sum(axis=1)
+def _kmeanspp(candidates: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    centers = [candidates[rng.choice(len(candidates), p=weights / weights.sum())]]
+    d2 = ((candidates - centers[0]) ** 2).sum(axis=1)
     for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(len(sample)) if total <= 0 else rng.choice(len(sample), p=d2 / total)
-        centers.append(sample[idx])
-        d2 = np.minimum(d2, ((sample - sample[idx]) ** 2).sum(axis=1))
+        share = d2 * weights if (d2 * weights).sum() > 0 else weights
+        idx = rng.choice(len(candidates), p=share / share.sum())
+        centers.append(candidates[idx])
+        d2 = np.minimum(d2, ((candidates - candidates[idx]) ** 2).sum(axis=1))
     return np.array(centers, dtype=float)
 
 
-def _partial_sums(features: Sequence[str], centers: list[np.ndarray]):
+def weighted_candidates(points: DataFrame, features: Sequence[str], k: int,
+                        rounds: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Possible starting centres for up to ``k`` clusters, and how many points are nearest to each.
+
+    Every round draws ``10 * k`` points out of all, the first one evenly, the
+    others by squared distance to the nearest candidate so far.
+    """
+    names = list(features)
+    found = np.empty((0, len(names)))
+    for number in range(rounds):
+        def keys(batches: Iterator[pd.DataFrame], found: np.ndarray = found) -> Iterator[pd.DataFrame]:
+            # The smallest of exponential draws divided by the weights are a weighted sample.
+            for pdf in batches:
+                x = pdf[names].to_numpy(float)
+                d2 = np.full(len(x), np.inf if len(found) else 1.0)
+                for c in found:
+                    d2 = np.minimum(d2, ((x - c) ** 2).sum(axis=1))
+                some = d2 > 0
+                yield pdf[some].assign(_key=-np.log1p(-pdf["_draw"][some]) / d2[some]).drop(columns="_draw")
+
+        drawn = points.select(*names, F.rand(17 + number).alias("_draw")).mapInPandas(
+            keys, ", ".join(f"`{f}` double" for f in names) + ", _key double")
+        new = drawn.orderBy("_key").limit(10 * k).toPandas()[names].to_numpy(float)
+        found = np.unique(np.concatenate([found, new]), axis=0)
+    schema = "model int, cluster int, n long, sse double, moved long, " + ", ".join(f"s{i} double" for i in range(len(names)))
+    near = points.mapInPandas(_partial_sums(names, [found], [None]), schema).groupBy("cluster").agg(
+        F.sum("n").alias("n")).toPandas()
+    weights = np.zeros(len(found))
+    weights[near["cluster"]] = near["n"]
+    return found, weights
+
+
+def _partial_sums(features: Sequence[str], centers: list[np.ndarray], before: list[np.ndarray | None]):
+    """Sums per model and cluster. ``moved`` counts points that are nearer to
+    another cluster now than to the one they had under the centres ``before``."""
     dim = len(features)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,67 +90,77 @@ def _partial_sums(features: Sequence[str], centers: list[np.ndarray]):
                 d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
                 lab = d2.argmin(axis=1)
                 best = d2[np.arange(len(x)), lab]
+                moved = np.zeros(len(x), bool)
+                if before[m] is not None:
+                    old = ((x[:, None, :] - before[m][None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+                    moved = best < d2[np.arange(len(x)), old] * (1 - 1e-9)
                 for j in range(len(c)):
                     sel = lab == j
-                    rows.append([m, j, int(sel.sum()), float(best[sel].sum()),
+                    rows.append([m, j, int(sel.sum()), float(best[sel].sum()), int(moved[sel].sum()),
                                  *x[sel].sum(axis=0).tolist()])
-            yield pd.DataFrame(rows, columns=["model", "cluster", "n", "sse",
+            yield pd.DataFrame(rows, columns=["model", "cluster", "n", "sse", "moved",
                                               *[f"s{i}" for i in range(dim)]])
     return run
 
 
 def fit_many(points: DataFrame, features: Sequence[str], ks: Sequence[int],
-             seeds: Sequence[int], max_iter: int = 30, sample_size: int = 5000,
-             refine_best: bool = False) -> list[KMeansFit]:
+             seeds: Sequence[int], max_iter: int = 30, refine_best: bool = False,
+             refine_most: int = 1000) -> list[KMeansFit]:
     """Fit one model per (k, seed). ``points`` must hold the feature columns
     without NULLs. With ``refine_best``, the lowest-cost model of each k keeps
-    iterating past ``max_iter`` until no centre moves, so its partition is
-    stable (every point nearest its own cluster's mean)."""
+    iterating past ``max_iter`` until no point changes its cluster, so its
+    partition is stable (every point nearest its own cluster's mean); if it
+    isn't after ``refine_most`` more passes, an error is raised."""
     dim = len(features)
     pts = points.select(*[F.col(f).cast("double").alias(f) for f in features])
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    schema = "model int, cluster int, n long, sse double, moved long, " + ", ".join(
+        f"s{i} double" for i in range(dim))
+    sums = ["n", "sse", "moved", *[f"s{i}" for i in range(dim)]]
+
+    def step(now: list[np.ndarray], before: list[np.ndarray | None]) -> Iterator[tuple[float, int, np.ndarray]]:
+        """Cost, moved points and cluster means of each model."""
+        stats = (pts.mapInPandas(_partial_sums(features, now, before), schema)
+                 .groupBy("model", "cluster").agg(*[F.sum(c).alias(c) for c in sums]).toPandas())
+        for pos, old in enumerate(now):
+            part = stats[(stats["model"] == pos)]
+            new, full = old.copy(), part[part["n"] > 0]
+            new[full["cluster"]] = full[sums[3:]].to_numpy(float) / full[["n"]].to_numpy(float)
+            yield float(part["sse"].sum()), int(part["moved"].sum()), new
+
     try:
-        n = pts.count()
-        frac = min(1.0, sample_size / max(n, 1))
-        sample = pts.sample(False, frac, seed=17).limit(sample_size).toPandas().to_numpy(float)
+        candidates, weights = weighted_candidates(pts, features, max(ks))
         models = [(k, s) for k in ks for s in seeds]
-        centers = [_kmeanspp(sample, min(k, len(sample)), np.random.default_rng(s))
+        centers = [_kmeanspp(candidates, weights, min(k, len(candidates)), np.random.default_rng(s))
                    for k, s in models]
-        schema = "model int, cluster int, n long, sse double, " + ", ".join(
-            f"s{i} double" for i in range(dim))
+        costs, iters = [np.inf] * len(models), [0] * len(models)
         active = list(range(len(models)))
-        costs = [np.inf] * len(models)
-        iters = [0] * len(models)
-        limit = {m: max_iter for m in active}
-        rounds = 0
-        while active and rounds < max(max_iter, 100 if refine_best else max_iter) + 1:
-            rounds += 1
-            stats = (pts.mapInPandas(_partial_sums(features, [centers[m] for m in active]), schema)
-                     .groupBy("model", "cluster").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                                                      *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
-                     .toPandas())
+        while active:
             still = []
-            for pos, m in enumerate(active):
-                part = stats[stats["model"] == pos]
-                costs[m] = float(part["sse"].sum())
-                new = centers[m].copy()
-                for _, row in part.iterrows():
-                    if row["n"] > 0:
-                        new[int(row["cluster"])] = row[[f"s{i}" for i in range(dim)]].to_numpy(float) / row["n"]
-                moved = not np.array_equal(new, centers[m])
-                if moved and iters[m] < limit[m]:
+            for m, (cost, _, new) in zip(active, step([centers[m] for m in active], [None] * len(active))):
+                costs[m] = cost
+                if iters[m] < max_iter and not np.array_equal(new, centers[m]):
                     centers[m] = new
                     iters[m] += 1
                     still.append(m)
             active = still
-            if refine_best and not active:
-                # Let the best model of each k run on until it is stable.
-                for k in ks:
-                    ids = [m for m, (kk, _) in enumerate(models) if kk == k]
-                    best = min(ids, key=lambda m: costs[m])
-                    if limit[best] == max_iter and iters[best] >= max_iter:
-                        limit[best] = max_iter + 100
-                        active.append(best)
+        before = {}
+        if refine_best:
+            before = {min((m for m, (kk, _) in enumerate(models) if kk == k), key=lambda m: costs[m]): None for k in ks}
+        for _ in range(refine_most + 1):
+            if not before:
+                break
+            left = list(before)
+            for m, (cost, moved, new) in zip(left, step([centers[m] for m in left], [before[m] for m in left])):
+                costs[m] = cost
+                if before[m] is not None and not moved:
+                    del before[m]
+                    continue
+                before[m], centers[m] = centers[m], new
+                iters[m] += 1
+        if before:
+            raise RuntimeError(f"k-means is not stable after {refine_most} more passes for k = "
+                               f"{sorted(models[m][0] for m in before)}")
         return [KMeansFit(k, s, centers[m], costs[m], iters[m]) for m, (k, s) in enumerate(models)]
     finally:
         pts.unpersist()

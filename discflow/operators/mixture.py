@@ -11,8 +11,8 @@ the driver, holding only the parameters, does the M-step for each form:
 - ``spherical``: one variance per component, the same on every axis;
 - ``shared_full``: one unconstrained covariance shared by all components.
 
-Starts are k-means++ draws on a bounded sample, with equal weights and the
-data covariance. A small ridge keeps covariances positive definite.
+Starts are k-means++ draws from weighted candidates out of all points, with equal
+weights and the data covariance. A small ridge keeps covariances positive definite.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from discflow.operators.kmeans import _kmeanspp
+from discflow.operators.kmeans import _kmeanspp, weighted_candidates
 
 FORMS = ("full", "diagonal", "spherical", "shared_full")
 
@@ -121,7 +121,7 @@ def _mstep(m: Mixture, nj: np.ndarray, s1: np.ndarray, s2: np.ndarray, n: int,
 
 def fit_mixtures(points: DataFrame, features: Sequence[str], ks: Sequence[int],
                  forms: Sequence[str] = FORMS, starts: Sequence[int] = (0, 1, 2),
-                 max_iter: int = 200, tol: float = 1e-9, sample_size: int = 5000) -> list[Mixture]:
+                 max_iter: int = 200, tol: float = 1e-9) -> list[Mixture]:
     """Fit every (k, form, start) model by EM; returns the fitted models."""
     d = len(features)
     pts = points.select(*[F.col(f).cast("double").alias(f) for f in features])
@@ -134,13 +134,12 @@ def fit_mixtures(points: DataFrame, features: Sequence[str], ks: Sequence[int],
         n = int(moments["n"])
         cov0 = np.array([[moments[f"c{i}_{j}"] or 0.0 for j in range(d)] for i in range(d)], float)
         ridge = np.eye(d) * max(1e-6 * float(np.trace(cov0)) / d, 1e-12)
-        frac = min(1.0, sample_size / max(n, 1))
-        sample = pts.sample(False, frac, seed=23).limit(sample_size).toPandas().to_numpy(float)
+        candidates, nearest = weighted_candidates(pts, features, max(ks))
         models = []
         for k in ks:
             for form in forms:
                 for s in starts:
-                    means = _kmeanspp(sample, k, np.random.default_rng(1000 * k + s))
+                    means = _kmeanspp(candidates, nearest, k, np.random.default_rng(1000 * k + s))
                     base = cov0 + ridge
                     if form == "diagonal":
                         base = np.diag(np.diag(base))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from discflow import jobs
 from discflow.operators import density as KD
+from discflow.operators import kmeans as KM
 from discflow.operators.tables import student_t_quantile
 from discflow.plans import players as Y
 from discflow.plans import spatial as SP
@@ -142,3 +143,16 @@ def test_throw_kmeans_covers_the_month(spark, odd):
     out = jobs.throw_kmeans(spark, odd)
     assert out.select("event_id").distinct().count() == out.count()
     assert out.where(F.col("cluster").isNull()).count() == 0
+
+
+def test_kmeans_starts_in_a_small_far_cluster_of_many_points(spark):
+    near = spark.range(200_000).select(F.randn(1).alias("x"), F.randn(2).alias("y"))
+    far = spark.range(5).select((F.randn(3) + 10_000).alias("x"), F.randn(4).alias("y"))
+    fit, = KM.fit_many(near.union(far), ["x", "y"], [2], [0], refine_best=True)
+    assert sorted(fit.centers[:, 0]) == pytest.approx([0, 10_000], abs=3)
+
+
+def test_kmeans_raises_if_not_stable(spark):
+    points = spark.range(5000).select(F.rand(1).alias("x"), F.rand(2).alias("y"))
+    with pytest.raises(RuntimeError, match="not stable"):
+        KM.fit_many(points, ["x", "y"], [5], [0], max_iter=1, refine_best=True, refine_most=1)
