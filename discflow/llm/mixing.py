@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from discflow.llm.text import WORD
+from discflow.llm.text import WORD, free_name, row_key
 
 ROWS_PER_RANGE = 20_000
 MAX_REPEATS = 3
@@ -106,19 +106,20 @@ def mixed_documents(documents: DataFrame, weights: DataFrame | None = None) -> D
     """The rows of the mix, with the columns of ``documents``.
 
     A document is there once for each pass that takes it. At the end of a
-    budget one document is cut after the last word taken. ``doc_id`` must be
-    unique.
+    budget one document is cut after the last word taken. Repeated rows count
+    as often as they occur; rows without a doc_id are told apart by their text.
     """
-    mix = mix_sources(documents, weights).where("taken > 0").select("doc_id", "size", "taken")
+    key, words, cut = (free_name(documents, name) for name in ("key", "words_taken", "is_cut"))
+    keyed = documents.withColumn(key, row_key())
+    mix = mix_sources(keyed.select(F.col(key).alias("doc_id"), "source", "text"), weights).where("taken > 0")
+    left = F.col("taken") - F.col("pass") * F.col("size")
     copies = mix.select("doc_id", "size", "taken", F.explode(F.sequence(
-        F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("pass"))
-    copies = copies.select(F.col("doc_id").alias("_id"), F.least(
-        F.col("size"), F.col("taken") - (F.col("pass") - 1) * F.col("size")).cast("int").alias("_words"),
-        (F.col("taken") - (F.col("pass") - 1) * F.col("size") < F.col("size")).alias("_cut"))
-    text = F.when(F.col("_cut"), first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text"))
-    kept = documents.join(copies, documents["doc_id"] == copies["_id"]).withColumn("text", text)
+        F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)).alias("pass")).select(
+        F.col("doc_id").alias(key), F.least("size", left).cast("int").alias(words), (left < F.col("size")).alias(cut))
+    text = F.when(F.col(cut), first_words(F.col("text"), F.col(words))).otherwise(F.col("text"))
+    kept = keyed.dropDuplicates([key]).join(copies, key).withColumn("text", text)
     if "n_chars" in documents.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("_cut"), F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
+        kept = kept.withColumn("n_chars", F.when(F.col(cut), F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
     return kept.select(*documents.columns)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from discflow.llm.components import components
-from discflow.llm.text import mix, shingles
+from discflow.llm.text import free_name, mix, row_key, shingles
 from discflow.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 32, 5     # a pair at 0.75 shares no band with a chance of 2 in 10,000
@@ -185,6 +185,12 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """One document of each group of near copies, columns unchanged."""
-    kept = near_duplicates(documents).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """One document of each group of near copies, columns unchanged.
+
+    Repeated rows are copies too, so one of them stays. Rows without a doc_id
+    take part; those with equal texts count as repeated.
+    """
+    key = free_name(documents, "key")
+    keyed = documents.withColumn(key, row_key())
+    kept = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias(key))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*documents.columns)

@@ -28,7 +28,11 @@ from discflow.llm.token_counts import read_small_file
 
 MARK = "▁"
 NEVER = float("-inf")
-CACHE_SIZE = 1 << 20
+TEXTS_AT_ONCE = 500
+#: What a worker remembers: bytes of words with their pieces, and borders between pieces.
+CACHE_BYTES = 1 << 26
+CACHED_BORDERS = 1 << 18
+BYTES_PER_ENTRY = 200  # the dictionary's own need, roughly
 DEPTH = 100
 PAIR = (2,)
 
@@ -63,6 +67,7 @@ class Pieces:
         self.lengths = {end: tuple(sorted(n, reverse=True)) for end, n in lengths.items()}
         self.borders: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}  # ids as 4-byte integers
+        self.words_size = 0
 
     def history(self, piece: str) -> tuple | None:
         """How merges build the piece: the scores in order, and its first and
@@ -107,7 +112,7 @@ class Pieces:
             else:
                 apart = True
                 break
-        if len(self.borders) > CACHE_SIZE:
+        if len(self.borders) > CACHED_BORDERS:
             self.borders.clear()
         self.borders[left, right] = apart
         return apart
@@ -155,6 +160,7 @@ class Pieces:
                 end -= len(piece)
             found.reverse()
             self.words[word] = np.array(found, np.int32).tobytes()
+            self.words_size += BYTES_PER_ENTRY + len(word) + 4 * len(found)
             before = word
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -163,8 +169,9 @@ class Pieces:
         The last offset is the end. An empty text has no pieces.
         """
         marked = [MARKED_WORD.findall(MARK + x.replace(" ", MARK)) if x else [] for x in texts]
-        if len(self.words) > CACHE_SIZE:
+        if self.words_size > CACHE_BYTES:
             self.words.clear()
+            self.words_size = 0
         self.learn(set().union(*marked).difference(self.words))
         joined = [b"".join(map(self.words.__getitem__, words)) for words in marked]
         offsets = np.cumsum([0, *map(len, joined)]) // 4
@@ -191,13 +198,16 @@ def piece_encoder(pieces: Broadcast):
     @F.arrow_udf(T.StructType([T.StructField("piece_ids", T.ArrayType(T.IntegerType())),
                                T.StructField("round_trip", T.BooleanType())]))
     def encode(texts: pa.Array) -> pa.Array:
-        values = [x or "" for x in texts.to_pylist()]
         vocabulary = shared(pieces)
-        ids, offsets = vocabulary.encode(values)
-        same = [vocabulary.decode(ids[a:b]) == x
-                for x, a, b in zip(values, offsets, offsets[1:], strict=False)]
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(offsets, ids), pa.array(same, pa.bool_())], ["piece_ids", "round_trip"])
+        parts = []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            values = [x or "" for x in texts.slice(start, TEXTS_AT_ONCE).to_pylist()]
+            ids, offsets = vocabulary.encode(values)
+            same = [vocabulary.decode(ids[a:b]) == x
+                    for x, a, b in zip(values, offsets, offsets[1:], strict=False)]
+            parts.append(pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, ids), pa.array(same, pa.bool_())],
+                                                    ["piece_ids", "round_trip"]))
+        return pa.concat_arrays(parts)
 
     return encode
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_SPACE = " \t\n\x0b\f\r"
@@ -47,3 +49,16 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
 def shingles(text: str | None, width: int = 5) -> np.ndarray:
     """Sorted distinct hashes of the text's word runs, A-Z in lower case."""
     return np.unique(hash_windows(hash_words(encode(text).lower().split()), width))
+
+
+def row_key() -> Column:
+    """The doc_id, or a hash of the text where there is none, so that repeated
+    rows share a key and rows without an id are not lost."""
+    return F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """A column name that the table does not have yet."""
+    while name.lower() in map(str.lower, rows.columns):
+        name += "_"
+    return name

@@ -241,3 +241,13 @@ def test_conversations_with_the_same_opening_stay_apart(spark):
         want |= {c + i: (c, i) for i in range(5)}
     got = quotations.conversations_from_quotes(spark.createDataFrame(rows, "message_id long, text string"))
     assert {r.message_id: (r.conversation_id, r.depth) for r in got.collect()} == want
+
+
+def test_stages_keep_rows_without_id_and_one_of_repeated_rows(spark):
+    rows = [(1, words(0, 40), "s"), (1, words(0, 40), "s"), (None, words(100, 40), "s"), (None, words(200, 40), "s"),
+            (2, words(2, 40), "t")]
+    docs = spark.createDataFrame([(i, t, s, 7) for i, t, s in rows], "doc_id long, text string, source string, key int")
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert sorted(r.text for r in kept.collect())[1:] == [words(100, 40), words(200, 40)] and kept.columns == docs.columns
+    mixed = mixing.mixed_documents(docs.where("source = 's'"))
+    assert sorted(r.text for r in mixed.collect()) == sorted(t for _, t, s in rows if s == "s")
