@@ -22,6 +22,9 @@ from discflow.plans import possessions as H
 from discflow.plans import spatial as SP
 from discflow.plans import trends as TR
 from discflow.plans import teams as TM
+from discflow.operators.density import density_bands as bands
+from discflow.operators.density import density_grid as grid
+from discflow.operators.neighbours import nearest_neighbours
 from discflow.operators.tables import table_profile as profile_table
 from discflow.session import ensure_checkpoint_dir, job_dir, run_dir
 from discflow.sources import ingest as ING
@@ -311,6 +314,14 @@ def player_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Y.player_outliers(Y.player_features_scaled(Y.player_features(_league(spark, data_dir))))
 
 
+def similar_players(spark: SparkSession, data_dir: str, k: int = 5,
+                    max_distance: float | None = None) -> DataFrame:
+    """The k players most like each player in the five scaled features, or
+    those of them within ``max_distance``."""
+    ensure_checkpoint_dir(spark)
+    return nearest_neighbours(player_features_scaled(spark, data_dir), "player", Y.FEATURES, k, max_distance)
+
+
 # Distributions -------------------------------------------------------------
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,15 +350,13 @@ def cross_y_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Field maps ------------------------------------------------------------------
 
-def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turnover density by quarter over the whole field, as delivered."""
-    from discflow.operators.density import density_grid as grid
-    pts = SP.turnover_points(_all_games(spark, data_dir))
-    return grid(pts, SP.FULL_X, SP.FULL_Y, 100)
+def density_grid(spark: SparkSession, data_dir: str, preset: str = "goals", by: str = "quarter") -> DataFrame:
+    """Density of one named field map, by default of goals by quarter."""
+    points = SP.preset_points(_all_games(spark, data_dir), by).where(F.col("preset") == preset)
+    return grid(points, SP.FULL_X, SP.PRESETS[preset], 100)
 
 
 def density_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    from discflow.operators.density import density_bands as bands
     return bands(density_grid(spark, data_dir))
 
 

@@ -10,7 +10,7 @@ every point to every grid cell would instead produce points x n^2 rows.
 
 Bandwidths follow the normal reference rule per axis:
 ``1.06 * min(sd, IQR / 1.34) * N ** (-1/5)``, with the sample standard
-deviation and interpolated quartiles, computed by a Spark aggregate per group.
+deviation and interpolated quartiles per group.
 Where the IQR is 0, the standard deviation alone counts.
 """
 
@@ -23,7 +23,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from discflow.operators.quantiles import quantiles, value_counts
 from discflow.operators.tables import attach_row
+from discflow.session import ensure_checkpoint_dir
 
 PARTIAL_SCHEMA = "grp string, i int, j int, part double"
 
@@ -39,16 +41,23 @@ def clip_to_window(df: DataFrame, x: str, y: str, xlim: Sequence[float] | None,
     return df.where(cond)
 
 
-def bandwidths(points: DataFrame) -> DataFrame:
-    """Per group: N and the two axis bandwidths; only usable groups (N >= 2
-    and both bandwidths positive) are kept. One row per group."""
-    def rule(c: str) -> F.Column:
-        iqr = F.percentile(c, 0.75) - F.percentile(c, 0.25)
-        spread = F.when(iqr == 0, F.stddev_samp(c)).otherwise(F.least(F.stddev_samp(c), iqr / 1.34))
-        return 1.06 * spread * F.pow(F.count(c), -0.2)
-
-    bw = points.groupBy("grp").agg(F.count(F.lit(1)).alias("n_points"),
-                                   rule("x").alias("sx"), rule("y").alias("sy"))
+def bandwidths(positions: DataFrame) -> DataFrame:
+    """Per group of counted positions: N and the two axis bandwidths; only
+    usable groups (N >= 2 and both bandwidths positive) are kept. One row per
+    group."""
+    axes = positions.select("grp", "times", F.inline(F.array(*[
+        F.struct(F.lit(axis).alias("axis"), F.col(axis).alias("value")) for axis in ("x", "y")])))
+    quartiles = quantiles(value_counts(axes, ["grp", "axis"], "value", "times"), {"q1": 0.25, "q3": 0.75})
+    mean = axes.groupBy("grp", "axis").agg((F.sum(F.col("value") * F.col("times")) / F.sum("times")).alias("mean"))
+    square = F.sum(F.col("times") * (F.col("value") - F.col("mean")) ** 2)
+    spread = (axes.join(mean, ["grp", "axis"]).groupBy("grp", "axis")
+              .agg(F.sqrt(F.try_divide(square, F.sum("times") - 1)).alias("sd")))
+    iqr = F.col("q3") - F.col("q1")
+    least = F.when(iqr == 0, F.col("sd")).otherwise(F.least("sd", iqr / 1.34))
+    bw = (spread.join(quartiles.select("grp.*", "n", "q1", "q3"), ["grp", "axis"])
+          .withColumn("s", 1.06 * least * F.pow("n", F.lit(-0.2)))
+          .groupBy("grp").agg(F.max("n").alias("n_points"), *[
+              F.max(F.when(F.col("axis") == axis, F.col("s"))).alias(f"s{axis}") for axis in ("x", "y")]))
     return bw.where((F.col("n_points") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0))
 
 
@@ -69,7 +78,7 @@ def _partial_grids(gx: np.ndarray, gy: np.ndarray):
             for grp, part in pdf.groupby("grp", sort=False):
                 kx = kernel(part["x"].to_numpy(float), gx, part["sx"].to_numpy(float))
                 ky = kernel(part["y"].to_numpy(float), gy, part["sy"].to_numpy(float))
-                w = 1.0 / part["n_points"].to_numpy(float)
+                w = part["times"].to_numpy(float) / part["n_points"].to_numpy(float)
                 grids[grp] = grids.get(grp, 0.0) + (kx * w[:, None]).T @ ky
         for grp, grid in grids.items():
             yield pd.DataFrame({"grp": grp, "i": ii.ravel(), "j": jj.ravel(), "part": grid.ravel()})
@@ -84,8 +93,11 @@ def density_grid(points: DataFrame, xlim: Sequence[float], ylim: Sequence[float]
     The per-group bandwidth table has one row per group; groups are facets
     such as quarters or clubs, so the table is broadcast to the points.
     """
+    ensure_checkpoint_dir(points.sparkSession)
     pts = clip_to_window(points.select(F.col("grp").cast("string"), "x", "y"), "x", "y",
                          xlim, ylim)
+    # Many throws share a position, which then needs its kernel only once.
+    pts = pts.groupBy("grp", "x", "y").agg(F.count(F.lit(1)).alias("times")).checkpoint()
     bw = bandwidths(pts)
     gx = np.linspace(float(xlim[0]), float(xlim[1]), n)
     gy = np.linspace(float(ylim[0]), float(ylim[1]), n)

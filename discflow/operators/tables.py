@@ -9,13 +9,14 @@ the driver and the row is provably small enough to broadcast.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from discflow.functions import columns as C
+from discflow.operators.quantiles import quantiles, value_counts
 
 
 def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
@@ -74,33 +75,6 @@ def center(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         *[f"_m_{c}" for c in cols])
 
 
-def map_numeric_columns(df: DataFrame, fn: Callable[[Column], Column],
-                        exclude: Iterable[str] = ()) -> DataFrame:
-    """Applies a column function to every numeric column."""
-    skip = set(exclude)
-    numeric = [f.name for f in df.schema.fields
-               if isinstance(f.dataType, T.NumericType) and f.name not in skip]
-    return df.withColumns({c: fn(F.col(c)) for c in numeric})
-
-
-def parameter_sweep(values: Iterable, fn: Callable[[object], DataFrame]) -> DataFrame:
-    """Runs a table-valued function per parameter value and stacks the results."""
-    frames = [fn(v) for v in values]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:
-    """Value of each column at the lowest ``order`` of every key."""
-    return df.groupBy(*keys).agg(*[F.min_by(c, order).alias(c) for c in cols])
-
-
-def frequency(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-
-
 def histogram(df: DataFrame, value: str, bins: int = 30, by: Sequence[str] = (),
               lo: float | None = None, hi: float | None = None) -> DataFrame:
     """Equal-width bin counts over [lo, hi] (the data range when not given),
@@ -127,20 +101,15 @@ def histogram(df: DataFrame, value: str, bins: int = 30, by: Sequence[str] = (),
 def box_summary(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Quartiles, Tukey whiskers at the furthest values within 1.5 IQR, and
     the outlier count, per group."""
-    vals = df.where(F.col(value).isNotNull())
-    q = (vals.groupBy(*by)
-         .agg(F.count(F.lit(1)).alias("n"),
-              F.percentile(value, 0.25).alias("q1"), F.median(value).alias("median"),
-              F.percentile(value, 0.75).alias("q3")))
-    joined = vals.join(q, list(by))
+    counted = value_counts(df, by, value)
+    box = quantiles(counted, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
-    lo_fence = F.col("q1") - 1.5 * iqr
-    hi_fence = F.col("q3") + 1.5 * iqr
-    v = F.col(value)
-    return (joined.groupBy(*by, "n", "q1", "median", "q3")
-            .agg(F.min(F.when(v >= lo_fence, v)).alias("lower_whisker"),
-                 F.max(F.when(v <= hi_fence, v)).alias("upper_whisker"),
-                 F.count(F.when((v < lo_fence) | (v > hi_fence), F.lit(1))).alias("n_outliers")))
+    inside = F.col("value").between(F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr)
+    return (counted.join(box, "grp").groupBy("grp", "n", "q1", "median", "q3")
+            .agg(F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
+                 F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
+                 F.sum(F.when(inside, 0).otherwise(F.col("times"))).alias("n_outliers"))
+            .select("grp.*", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"))
 
 
 def ecdf(df: DataFrame, value: str, name: str = "cum_share") -> DataFrame:
@@ -155,45 +124,29 @@ def ecdf(df: DataFrame, value: str, name: str = "cum_share") -> DataFrame:
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: type name, row count, missing count, and for
     numeric columns min, quartiles, mean and max over non-NULL, non-NaN
-    values. All statistics come from one aggregate pass."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    numeric = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"{f.name}__null"))
-        if isinstance(f.dataType, T.NumericType):
-            numeric.append(f.name)
-            v = c.cast("double")
-            ok = F.when(~F.isnan(v), v)
-            aggs += [F.min(ok).alias(f"{f.name}__min"),
-                     F.percentile(ok, 0.25).alias(f"{f.name}__q1"),
-                     F.median(ok).alias(f"{f.name}__median"),
-                     F.avg(ok).alias(f"{f.name}__mean"),
-                     F.percentile(ok, 0.75).alias(f"{f.name}__q3"),
-                     F.max(ok).alias(f"{f.name}__max")]
-    one = df.agg(*aggs)
-    structs = []
-    for f in df.schema.fields:
-        stat = (lambda s, name=f.name: F.col(f"`{name}__{s}`").cast("double")
-                if name in numeric else F.lit(None).cast("double"))
-        structs.append(F.struct(
-            F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"),
-            F.col("_rows").cast("long").alias("n_rows"),
-            F.col(f"`{f.name}__null`").cast("long").alias("n_null"),
-            stat("min").alias("min"), stat("q1").alias("q1"), stat("median").alias("median"),
-            stat("mean").alias("mean"), stat("q3").alias("q3"), stat("max").alias("max")))
-    return one.select(F.inline(F.array(*structs)))
-
-
-def top_bottom(df: DataFrame, by: str, n: int = 3) -> DataFrame:
-    """Best and worst ``n`` rows by ``by``, labelled, ties at the cut kept."""
-    ranked = df.withColumns({
-        "_top": F.rank().over(Window.orderBy(F.desc_nulls_last(by))),
-        "_bottom": F.rank().over(Window.orderBy(F.asc_nulls_last(by))),
-    })
-    return (ranked.where(F.col("_top") <= n).withColumn("grp", F.lit("top"))
-            .unionByName(ranked.where(F.col("_bottom") <= n).withColumn("grp", F.lit("bottom")))
-            .drop("_top", "_bottom"))
+    values."""
+    fields = df.schema.fields
+    numbers = {f.name: F.col(f"`{f.name}`").cast("double") for f in fields if isinstance(f.dataType, T.NumericType)}
+    numbers = {name: F.when(~F.isnan(v), v) for name, v in numbers.items()}
+    none = F.lit(None).cast("double")
+    one = df.agg(F.count(F.lit(1)).alias("rows"), *[F.struct(
+        F.count_if(F.col(f"`{f.name}`").isNull()).alias("n_null"),
+        *[(how(numbers[f.name]) if f.name in numbers else none).alias(stat)
+          for stat, how in (("min", F.min), ("mean", F.avg), ("max", F.max))]).alias(f"c{i}")
+        for i, f in enumerate(fields)])
+    profile = one.select(F.inline(F.array(*[F.struct(
+        F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"), F.col("rows").alias("n_rows"),
+        F.col(f"c{i}").alias("s")) for i, f in enumerate(fields)])))
+    # All numeric columns are counted in one pass, as values of groups named after them.
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(name).alias("column"), v.alias("value"))
+                                          for name, v in numbers.items()])).alias("c")).select("c.*") if numbers else None
+    names = ["q1", "median", "q3"]
+    if cells is None:
+        profile = profile.withColumns(dict.fromkeys(names, none))
+    else:
+        found = quantiles(value_counts(cells, ["column"], "value"), dict(zip(names, (0.25, 0.5, 0.75))))
+        profile = profile.join(found.select("grp.column", *names), "column", "left")
+    return profile.select("column", "type", "n_rows", "s.n_null", "s.min", "q1", "median", "s.mean", "q3", "s.max")
 
 
 def student_t_quantile(p: float, dof: float) -> float:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from discflow.functions import columns as C
+from discflow.operators.quantiles import quantiles, value_counts
 from discflow.sources.feed import THROWS_SQL
 
 
@@ -32,9 +33,10 @@ def throws_by_lead(throws: DataFrame, completed_only: bool = False) -> DataFrame
     """Median distance and mean downfield gain at each lead of the throwing side."""
     t = throws if not completed_only else throws.where(F.col("turnover") == 0)
     t = t.withColumns({"lead": C.possession_lead(), "_d": C.distance(), "_g": C.gain()})
-    return (t.groupBy("lead")
-            .agg(F.count(F.lit(1)).alias("n"), F.median("_d").alias("median_distance"),
-                 F.avg("_g").alias("mean_gain")))
+    medians = quantiles(value_counts(t, ["lead"], "_d"), {"median_distance": 0.5})
+    return (t.groupBy("lead").agg(F.count(F.lit(1)).alias("n"), F.avg("_g").alias("mean_gain"))
+            .join(medians.select("grp.lead", "median_distance"), "lead", "left")
+            .select("lead", "n", "median_distance", "mean_gain"))
 
 
 def path_distribution(throws: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def _preset_rows() -> dict[str, F.Column]:
         "phase_ends": F.col("possession_throw") == last,
         "crosses": (F.col("turnover") == 0) & cross & (wide[0] | wide[1]),
         "scoring_crosses": (F.col("goal") == 1) & cross & wide[0] & wide[1],
-        "hucks": C.gain() >= FIELD.huck_gain,
+        "hucks": (C.gain() >= FIELD.huck_gain) & F.col("receiver_x").isNotNull(),
         "hockey_assists": scored & (last > 1) & (F.col("possession_throw") == last - 1),
     }
 
@@ -65,13 +65,6 @@ def _group_col(by: str) -> F.Column:
     raise ValueError("by must be 'quarter' or 'team'")
 
 
-def turnover_points(throws: DataFrame) -> DataFrame:
-    """The (grp, x, y) points of turnovers by quarter, as delivered."""
-    return throws.where(F.col("turnover") == 1).select(
-        F.concat(F.lit("Q"), _group_col("quarter")).alias("grp"), F.col("thrower_x").alias("x"),
-        F.col("thrower_y").alias("y"))
-
-
 def preset_points(throws: DataFrame, by: str = "quarter") -> DataFrame:
     """The (preset, grp, x, y) points of all field maps, from one pass over the throws."""
     t = PH.with_phase_outcome(PH.assign_phases(throws))
