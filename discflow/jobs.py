@@ -19,17 +19,20 @@ from discflow.plans import games as G
 from discflow.plans import patterns as T
 from discflow.plans import players as Y
 from discflow.plans import possessions as H
+from discflow.plans import reports as RP
 from discflow.plans import spatial as SP
 from discflow.plans import trends as TR
 from discflow.plans import teams as TM
 from discflow.operators.density import density_bands as bands
 from discflow.operators.density import density_grid as grid
 from discflow.operators.neighbours import nearest_neighbours
+from discflow.operators.phases import assign_phases, with_phase_outcome
 from discflow.operators.tables import table_profile as profile_table
-from discflow.session import ensure_checkpoint_dir, job_dir, run_dir
+from discflow.session import ensure_checkpoint_dir, job_dir
 from discflow.sources import ingest as ING
 from discflow.sources.feed import read_games, read_throw_feed, table_path, throws
 from discflow.sources.csv_io import round_trip_team_stats
+from discflow.sources.publish import announce, new_version, publish
 
 
 def _league(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,18 +50,29 @@ def _deliveries(spark: SparkSession, data_dir: str, exhibitions: bool = False) -
     return throws(spark, data_dir, exhibitions, distinct=False)
 
 
+def _place(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the job ``name`` publishes its table for this input folder."""
+    return job_dir(spark, f"{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}/{name}")
+
+
 # Ingest -------------------------------------------------------------------
 
+def _ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the clean throws and the quarantine, then make both current."""
+    places = [_place(spark, data_dir, name) for name in ("clean_throws", "throw_quarantine")]
+    paths = [new_version(place) for place in places]
+    tables = ING.ingest(spark, data_dir, *paths)
+    for place, path in zip(places, paths):
+        announce(spark, place, path)
+    return tables
+
+
 def ingest_throw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean, _ = ING.ingest(spark, data_dir, run_dir(spark, "clean_throws"),
-                          run_dir(spark, "throw_quarantine"))
-    return clean
+    return _ingest(spark, data_dir)[0]
 
 
 def throw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, bad = ING.ingest(spark, data_dir, run_dir(spark, "clean_throws"),
-                        run_dir(spark, "throw_quarantine"))
-    return bad
+    return _ingest(spark, data_dir)[1]
 
 
 def streaming_throw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +98,25 @@ def streaming_throw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship team table, written as CSV and checked on reload."""
-    ts = TM.team_stats(_league(spark, data_dir))
-    return round_trip_team_stats(ts, run_dir(spark, "team_stats_csv"))
+    place = _place(spark, data_dir, "team_stats_csv")
+    path = new_version(place)
+    ts = round_trip_team_stats(TM.team_stats(_league(spark, data_dir)), path)
+    announce(spark, place, path)
+    return ts
 
 
 def team_stats_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return TM.team_stats_extended(_league(spark, data_dir))
 
 
+def league_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clubs' efficiency report, published in place of the last one."""
+    ensure_checkpoint_dir(spark)
+    stats = team_stats_extended(spark, data_dir).checkpoint()  # one row per club, used several times
+    teams = spark.read.parquet(table_path(data_dir, "teams"))
+    return publish(RP.league_report(stats, teams), _place(spark, data_dir, "league_report"))
+
+
 def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return TM.team_totals(_league(spark, data_dir))
 
@@ -178,6 +203,10 @@ def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.match_results(_deliveries(spark, data_dir, exhibitions=True))
 
 
+def game_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.game_flow(_league(spark, data_dir))
+
+
 def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.team_games(_deliveries(spark, data_dir))
 
@@ -222,6 +251,10 @@ def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.conversion_rates(_league(spark, data_dir))
 
 
+def attack_buildup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.attack_buildup(_league(spark, data_dir))
+
+
 def phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.phase_durations(_league(spark, data_dir))
 
@@ -310,6 +343,15 @@ def player_features_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     return Y.player_features_scaled(Y.player_features(_league(spark, data_dir)))
 
 
+def player_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what each stretch of the field is worth, publish that table, and
+    credit the throwers by it."""
+    phased = with_phase_outcome(assign_phases(_league(spark, data_dir)))
+    valid = ING.valid_events(phased, read_games(spark, data_dir))
+    values = publish(Y.zone_values(valid), _place(spark, data_dir, "zone_values"))
+    return Y.player_value_added(valid, values)
+
+
 def player_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Y.player_outliers(Y.player_features_scaled(Y.player_features(_league(spark, data_dir))))
 
@@ -377,6 +419,11 @@ def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                            "conversion_rate", "win_pct")
 
 
+def throw_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean, _ = ING.clean_and_quarantine(read_throw_feed(spark, data_dir), read_games(spark, data_dir))
+    return TR.throw_pressure(clean)
+
+
 def local_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throw distance against the throwing side's lead."""
     from discflow.functions.columns import distance, possession_lead

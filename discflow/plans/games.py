@@ -44,6 +44,42 @@ def match_results(throws: DataFrame) -> DataFrame:
         F.when(home_won, away).otherwise(home).alias("loser"))
 
 
+def game_flow(throws: DataFrame) -> DataFrame:
+    """How each game went for its winner: final margin, highest lead and
+    deficit, lead changes, and the quarter from which the winner stayed ahead.
+
+    The score is read before every throw and once more after the last one. One
+    scan forwards finds the side that led last; one backwards finds whether the
+    winner leads in all readings to come. Both stay within a game.
+    """
+    home_won = F.coalesce(F.col("home_team_win") == 1, F.lit(False))
+    diff = F.col("home_team_score") - F.col("away_team_score")
+    after = diff + F.when(F.col("is_home_team"), F.col("goal")).otherwise(-F.col("goal"))
+    in_order = Window.partitionBy("gameID").orderBy("event_id")
+    is_last = F.lead("event_id").over(in_order).isNull()
+    readings = F.when(is_last, F.array(diff, after)).otherwise(F.array(diff))
+    read = (throws.select("gameID", "event_id", "game_quarter", "home_teamID", "away_teamID", home_won.alias("home_won"),
+                          readings.alias("readings"))
+            .select("*", F.posexplode("readings").alias("again", "diff"))
+            .withColumn("lead", F.when(F.col("home_won"), F.col("diff")).otherwise(-F.col("diff"))))
+    read = read.withColumn("ahead", F.when(F.col("lead") != 0, F.col("lead") > 0))
+    w = Window.partitionBy("gameID").orderBy("event_id", "again")
+    led_last = F.last("ahead", True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    to_come = F.min("lead").over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    read = read.select("*", (F.col("ahead") != led_last).alias("changed"), (to_come > 0).alias("held"),
+                       F.struct("event_id", "again").alias("at"))
+    out = read.groupBy("gameID").agg(
+        F.min_by(F.struct("home_teamID", "away_teamID", "home_won"), "at").alias("f"),
+        F.max_by("lead", "at").cast("int").alias("margin"), F.greatest(F.max("lead"), F.lit(0)).cast("int").alias("max_lead"),
+        F.greatest(-F.min("lead"), F.lit(0)).cast("int").alias("max_deficit"),
+        F.count_if("changed").cast("int").alias("lead_changes"),
+        F.min_by("game_quarter", F.when(F.col("held"), F.col("at"))).alias("decided_in"))
+    home, away = F.col("f.home_teamID"), F.col("f.away_teamID")
+    return out.select("gameID", F.when(F.col("f.home_won"), home).otherwise(away).alias("winner"),
+                      F.when(F.col("f.home_won"), away).otherwise(home).alias("loser"), "margin", "max_lead", "max_deficit",
+                      "lead_changes", "decided_in", (F.col("margin") <= 2).alias("close"))
+
+
 def team_games(throws: DataFrame) -> DataFrame:
     """Two rows per game, one per club, even for a side without throws."""
     m = match_results(throws)
@@ -219,3 +255,28 @@ SELECT event_id, CAST(row_number() OVER (PARTITION BY gameID ORDER BY event_id)
        receiver_x AS x_end, receiver_y AS y_end, home_team_score, away_team_score,
        possession_num, times, goal, turnover
 FROM throws WHERE gameID = (SELECT arg_min(gameID, event_id) FROM throw_feed)"""
+
+GAME_FLOW_SQL = THROWS_SQL + """
+, read_ AS (
+  SELECT gameID, event_id, 0 AS again, game_quarter, home_teamID, away_teamID, home_team_win,
+         home_team_score - away_team_score AS diff FROM league
+  UNION ALL
+  SELECT gameID, event_id, 1, game_quarter, home_teamID, away_teamID, home_team_win,
+         home_team_score - away_team_score + CASE WHEN is_home_team THEN goal ELSE -goal END
+  FROM league QUALIFY row_number() OVER (PARTITION BY gameID ORDER BY event_id DESC) = 1
+), lead_ AS (
+  SELECT *, row_number() OVER (PARTITION BY gameID ORDER BY event_id, again) AS i,
+         CASE WHEN home_team_win = 1 THEN diff ELSE -diff END AS lead FROM read_
+), leaders_ AS (
+  SELECT gameID, lead > 0 AS ahead, lag(lead > 0) OVER (PARTITION BY gameID ORDER BY i) AS before FROM lead_ WHERE lead <> 0
+), changes_ AS (SELECT gameID, count(*) AS n FROM leaders_ WHERE ahead <> before GROUP BY gameID
+), decided_ AS (
+  SELECT l.gameID, arg_min(l.game_quarter, l.i) AS decided_in
+  FROM lead_ l LEFT JOIN (SELECT gameID, max(i) AS i FROM lead_ WHERE lead <= 0 GROUP BY gameID) b USING (gameID)
+  WHERE l.i > coalesce(b.i, 0) GROUP BY l.gameID)
+SELECT gameID, CASE WHEN any_value(home_team_win) = 1 THEN any_value(home_teamID) ELSE any_value(away_teamID) END AS winner,
+       CASE WHEN any_value(home_team_win) = 1 THEN any_value(away_teamID) ELSE any_value(home_teamID) END AS loser,
+       CAST(arg_max(lead, i) AS INTEGER) AS margin, CAST(greatest(max(lead), 0) AS INTEGER) AS max_lead,
+       CAST(greatest(-min(lead), 0) AS INTEGER) AS max_deficit, CAST(coalesce(any_value(n), 0) AS INTEGER) AS lead_changes,
+       any_value(decided_in) AS decided_in, arg_max(lead, i) <= 2 AS close
+FROM lead_ LEFT JOIN changes_ USING (gameID) LEFT JOIN decided_ USING (gameID) GROUP BY gameID"""

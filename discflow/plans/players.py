@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from discflow.functions import columns as C
-from discflow.operators.tables import attach_scalars, ranked_position, standardize
+from discflow.operators.phases import PHASES_SQL
+from discflow.operators.tables import attach_row, attach_scalars, ranked_position, standardize
 from discflow.sources.feed import THROWS_SQL
 
 FEATURES = ["avg_n_throw", "avg_n_receive", "avg_throw_distance", "avg_thrower_y", "avg_n_goal"]
@@ -83,6 +84,39 @@ def player_features_scaled(features: DataFrame) -> DataFrame:
         "player", *FEATURES)
 
 
+def _zone(y: str) -> F.Column:
+    """The stretch of ten yards that a position lies in; what is beyond the
+    field belongs to the last one."""
+    return F.least(F.greatest(F.floor(F.col(y) / 10), F.lit(0)), F.lit(11)).cast("int")
+
+
+def zone_values(throws: DataFrame) -> DataFrame:
+    """Share of the throws from each stretch of the field whose possession
+    scores: zone, value. ``throws`` carry their possession's attack_outcome."""
+    scored = F.coalesce(F.col("attack_outcome") == 1, F.lit(False))
+    return throws.groupBy(_zone("thrower_y").alias("zone")).agg(F.avg(scored.cast("int")).alias("value"))
+
+
+def player_value_added(throws: DataFrame, values: DataFrame) -> DataFrame:
+    """What each thrower's throws add to the chance of a goal.
+
+    A goal adds what its zone lacked to 1, a turnover takes the zone's value
+    away, another throw moves from one zone's value to the next. ``values`` is
+    a table of ``zone_values``; a zone missing there is worth 0.
+    """
+    table = values.agg(F.map_from_entries(F.collect_list(F.struct("zone", "value"))).alias("_values"))
+
+    def worth(y: str) -> F.Column:
+        return F.coalesce(F.try_element_at("_values", _zone(y)), F.lit(0.0))
+
+    start = worth("thrower_y")
+    added = (F.when(F.col("goal") == 1, 1 - start).when(F.col("turnover") == 1, -start)
+             .when(F.col("receiver_y").isNotNull(), worth("receiver_y") - start))
+    return (attach_row(throws, table).select(F.col("thrower").alias("player"), added.alias("added")).dropna(subset="added")
+            .groupBy("player").agg(F.count(F.lit(1)).alias("throws"), F.sum("added").alias("value_added"))
+            .withColumn("per_throw", F.col("value_added") / F.col("throws")))
+
+
 def player_outliers(scaled: DataFrame, max_volume: float = 0.0,
                     min_distance: float = 2.0) -> DataFrame:
     """Low-volume long throwers with the subset's medians, longest first."""
@@ -159,3 +193,17 @@ SELECT player, avg_n_throw, avg_throw_distance,
        (SELECT median(avg_throw_distance) FROM sub_) AS median_throw_distance,
        CAST(row_number() OVER (ORDER BY avg_throw_distance DESC, player) AS INTEGER) AS pos
 FROM sub_"""
+
+PLAYER_VALUE_ADDED_SQL = THROWS_SQL + PHASES_SQL + """
+, valid_ AS (
+  SELECT *, least(greatest(floor(thrower_y / 10), 0), 11) AS zone, least(greatest(floor(receiver_y / 10), 0), 11) AS next
+  FROM phased_throws
+  WHERE league_ AND date_ IS NOT NULL AND gameID IN (SELECT gameID FROM games) AND turnover IN (0, 1)
+    AND game_quarter BETWEEN 1 AND 6 AND coalesce(isfinite(thrower_x), true) AND coalesce(isfinite(thrower_y), true)
+), values_ AS (SELECT zone, avg(CASE WHEN attack_outcome = 1 THEN 1 ELSE 0 END) AS v FROM valid_ GROUP BY zone
+), added_ AS (
+  SELECT thrower, CASE WHEN goal = 1 THEN 1 - s.v WHEN turnover = 1 THEN -s.v
+                       WHEN receiver_y IS NOT NULL THEN coalesce(e.v, 0) - s.v END AS added
+  FROM valid_ t JOIN values_ s ON s.zone = t.zone LEFT JOIN values_ e ON e.zone = t.next)
+SELECT thrower AS player, count(*) AS throws, sum(added) AS value_added, avg(added) AS per_throw
+FROM added_ WHERE added IS NOT NULL GROUP BY thrower"""

@@ -7,7 +7,7 @@ filtering before or after numbering gives the same phase numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from discflow.config import FIELD
@@ -52,6 +52,33 @@ def annotated_throws(throws: DataFrame) -> DataFrame:
                     "attack_outcome")
 
 
+def attack_buildup(throws: DataFrame) -> DataFrame:
+    """How each club's possessions start, switch sides and end, and how many
+    of those begun in its own half get past midfield and score.
+
+    A switch is a throw from the other side of the field than the last one that
+    wasn't thrown from its middle.
+    """
+    w = Window.partitionBy("gameID", "phase_no").orderBy("event_id")
+    side = F.when(F.col("thrower_x") != 0, F.col("thrower_x") > 0)
+    phased = PH.assign_phases(throws).withColumn("side", side)
+    before = F.last("side", True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    past = (F.col("thrower_y") >= FIELD.midpoint) | ((F.col("turnover") == 0) & (F.col("receiver_y") >= FIELD.midpoint))
+    phases = (phased.withColumn("switched", F.col("side") != before).groupBy("gameID", "phase_no")
+              .agg(F.min_by("team", "event_id").alias("team"), F.min_by("thrower_y", "event_id").alias("start_y"),
+                   F.max_by("thrower_y", "event_id").alias("end_y"), F.count_if("switched").alias("switches"),
+                   F.coalesce(F.max(past), F.lit(False)).alias("past"),
+                   PH.attack_outcome(F.sum("goal"), F.sum("turnover")).alias("outcome")))
+    buildup = F.col("start_y") < FIELD.midpoint
+    through = buildup & F.col("past")
+    return (phases.groupBy("team")
+            .agg(F.count(F.lit(1)).alias("possessions"), *[F.avg(c).alias(c) for c in ("start_y", "end_y", "switches")],
+                 F.count_if(buildup).alias("buildups"), F.count_if(through).alias("breakthroughs"),
+                 F.count_if(through & (F.col("outcome") == 1)).alias("goals"))
+            .withColumns({"breakthrough_rate": C.safe_div("breakthroughs", "buildups"),
+                          "scoring_rate": C.safe_div("goals", "breakthroughs")}))
+
+
 def conversion_rates(throws: DataFrame) -> DataFrame:
     """Share of each club's phases that score, and that score on the point's
     first possession."""
@@ -236,3 +263,22 @@ SELECT throws, n,
        sum(n) OVER (ORDER BY throws ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
          / sum(n) OVER () AS cum_share
 FROM v_"""
+
+ATTACK_BUILDUP_SQL = THROWS_SQL + PHASES_SQL + """
+, sides_ AS (
+  SELECT gameID, phase_no, sign(thrower_x) AS side,
+         lag(sign(thrower_x)) OVER (PARTITION BY gameID, phase_no ORDER BY event_id) AS before
+  FROM phased_throws WHERE thrower_x <> 0
+), switches_ AS (SELECT gameID, phase_no, count(*) AS n FROM sides_ WHERE side <> before GROUP BY ALL
+), attacks_ AS (
+  SELECT gameID, phase_no, arg_min(team, event_id) AS team, arg_min(thrower_y, event_id) AS start_y,
+         arg_max(thrower_y, event_id) AS end_y, any_value(attack_outcome) AS outcome,
+         coalesce(bool_or(thrower_y >= 60 OR (turnover = 0 AND receiver_y >= 60)), false) AS past
+  FROM phased_throws WHERE league_ GROUP BY ALL)
+SELECT team, count(*) AS possessions, avg(start_y) AS start_y, avg(end_y) AS end_y, avg(coalesce(n, 0)) AS switches,
+       count(*) FILTER (start_y < 60) AS buildups, count(*) FILTER (start_y < 60 AND past) AS breakthroughs,
+       count(*) FILTER (start_y < 60 AND past AND outcome = 1) AS goals,
+       count(*) FILTER (start_y < 60 AND past) / nullif(count(*) FILTER (start_y < 60), 0) AS breakthrough_rate,
+       count(*) FILTER (start_y < 60 AND past AND outcome = 1)
+         / nullif(count(*) FILTER (start_y < 60 AND past), 0) AS scoring_rate
+FROM attacks_ LEFT JOIN switches_ USING (gameID, phase_no) GROUP BY team"""

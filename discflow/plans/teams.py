@@ -203,7 +203,7 @@ def _derived_columns() -> dict[str, F.Column]:
         "turnover_rate": C.round_even(C.safe_div("total_turnovers", n), 3),
         "win_pct": C.round_even(C.safe_div("total_wins", "total_games"), 3),
         "throws_per_goal": C.round_even(C.safe_div("total_throws", g), 1),
-        "plus_minus": (g - c("total_goals_conceded")).cast("long"),
+        "plus_minus": F.when(c("n_rows").isNotNull(), g - c("total_goals_conceded")).cast("long"),
         "avg_throw_distance": C.round_even(C.safe_div("d_sum", "d_n"), 2),
         "avg_goal_distance": C.round_even(C.safe_div("gd_sum", "gd_n"), 2),
         "avg_turnover_distance": C.round_even(C.safe_div("td_sum", "td_n"), 2),

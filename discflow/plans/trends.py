@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from discflow.operators.regression import least_squares
 from discflow.operators.tables import attach_row, student_t_quantile
 
 
@@ -49,6 +50,16 @@ def linear_trend(df: DataFrame, x: str, y: str, group: str | None = None,
                        "slope", "intercept", F.col("n").cast("long").alias("n"))
 
 
+def throw_pressure(throws: DataFrame) -> DataFrame:
+    """Effect of the lead and of the minutes left on throw distance and
+    downfield gain, over valid throws of regulation time."""
+    rows = throws.where(F.col("game_quarter").between(1, 4)).select(
+        F.col("throw_distance").alias("distance"), F.col("y_diff").alias("gain"),
+        F.when(F.col("is_home_team"), F.col("score_diff")).otherwise(-F.col("score_diff")).alias("lead"),
+        (F.col("times") / 60).alias("minutes_left"))
+    return least_squares(rows, ["distance", "gain"], ["lead", "minutes_left"])
+
+
 def local_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int = 80) -> DataFrame:
     """LOESS: at each of ``points`` evenly spaced x, the tricube-weighted
     quadratic least-squares fit on the ceil(span * N) nearest points, with an

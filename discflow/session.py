@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -63,9 +62,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """Folder for the output table or state of the job ``name``."""
     return f"{shared_dir(spark)}/discflow/{name}"
-
-
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for what one run of the job ``name`` writes, so results of
-    other runs and inputs stay readable."""
-    return f"{job_dir(spark, name)}/{uuid.uuid4().hex}"

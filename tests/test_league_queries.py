@@ -11,12 +11,17 @@ from discflow.plans import games as G
 from discflow.plans import patterns as T
 from discflow.plans import players as Y
 from discflow.plans import possessions as H
+from discflow.plans import reports as RP
 from tests.oracle import check
 
 CASES = [
     ("team_list", G.TEAM_LIST_SQL, ["team"]),
     ("season_schedule", G.SEASON_SCHEDULE_SQL, ["season"]),
     ("match_results", G.MATCH_RESULTS_SQL, ["gameID"]),
+    ("game_flow", G.GAME_FLOW_SQL, ["gameID"]),
+    ("league_report", RP.LEAGUE_REPORT_SQL, ["team"]),
+    ("attack_buildup", H.ATTACK_BUILDUP_SQL, ["team"]),
+    ("player_value_added", Y.PLAYER_VALUE_ADDED_SQL, ["player"]),
     ("team_games", G.TEAM_GAMES_SQL, ["gameID", "team"]),
     ("season_records", G.SEASON_RECORDS_SQL, ["season", "team"]),
     ("team_appearances", G.TEAM_APPEARANCES_SQL, ["team"]),
