@@ -32,7 +32,7 @@ from discflow.session import ensure_checkpoint_dir, job_dir
 from discflow.sources import ingest as ING
 from discflow.sources.feed import read_games, read_throw_feed, table_path, throws
 from discflow.sources.csv_io import round_trip_team_stats
-from discflow.sources.publish import announce, new_version, publish
+from discflow.sources.publish import announce, new_version, publish, published_once
 
 
 def _league(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,16 +450,30 @@ def throw_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.throw_kmeans(_league(spark, data_dir))
 
 
+def _player_mixtures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The player features and the mixtures fitted to them.
+
+    The fit is stored under a checksum of the features, so jobs over the same
+    players share it and changed ones are fitted anew.
+    """
+    ensure_checkpoint_dir(spark)
+    features = player_features(spark, data_dir).checkpoint()
+    columns = [F.round(c, 9) for c in CL.MIXTURE_FEATURES]
+    checksum = features.agg(F.count(F.lit(1)), F.sum(F.xxhash64("player", *columns).cast("decimal(38,0)"))).first()
+    place = job_dir(spark, "player_mixtures/" + hashlib.sha1(repr(tuple(checksum)).encode()).hexdigest())
+    return features, published_once(spark, place, lambda: CL.fit_player_mixtures(features))
+
+
 def mixture_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.mixture_selection(Y.player_features(_league(spark, data_dir)))
+    return CL.mixture_selection(_player_mixtures(spark, data_dir)[1])
 
 
 def mixture_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.mixture_components(Y.player_features(_league(spark, data_dir)))
+    return CL.mixture_components(*_player_mixtures(spark, data_dir))
 
 
 def mixture_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.mixture_assignments(Y.player_features(_league(spark, data_dir)))
+    return CL.mixture_assignments(*_player_mixtures(spark, data_dir))
 
 
 def dot_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,14 @@ class KMeansFit:
     iterations: int
 
 
+ROWS_PER_PASS = 20_000
+
+
+def few_partitions(held: DataFrame, n: int) -> DataFrame:
+    """Cached points for many short passes: no more tasks than the ``n`` rows are worth."""
+    return held.coalesce(max(1, -(-n // ROWS_PER_PASS)))
+
+
 def _kmeanspp(candidates: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     centers = [candidates[rng.choice(len(candidates), p=weights / weights.sum())]]
     d2 = ((candidates - centers[0]) ** 2).sum(axis=1)
@@ -110,10 +118,10 @@ def fit_many(points: DataFrame, features: Sequence[str], ks: Sequence[int],
     without NULLs. With ``refine_best``, the lowest-cost model of each k keeps
     iterating past ``max_iter`` until no point changes its cluster, so its
     partition is stable (every point nearest its own cluster's mean); if it
-    isn't after ``refine_most`` more passes, an error is raised."""
+    isn't after ``refine_most`` more passes, an error is raised. Without points
+    there are no models."""
     dim = len(features)
-    pts = points.select(*[F.col(f).cast("double").alias(f) for f in features])
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    held = points.select(*[F.col(f).cast("double").alias(f) for f in features]).persist(StorageLevel.MEMORY_AND_DISK)
     schema = "model int, cluster int, n long, sse double, moved long, " + ", ".join(
         f"s{i} double" for i in range(dim))
     sums = ["n", "sse", "moved", *[f"s{i}" for i in range(dim)]]
@@ -129,6 +137,10 @@ def fit_many(points: DataFrame, features: Sequence[str], ks: Sequence[int],
             yield float(part["sse"].sum()), int(part["moved"].sum()), new
 
     try:
+        n = held.count()
+        if not n:
+            return []
+        pts = few_partitions(held, n)
         candidates, weights = weighted_candidates(pts, features, max(ks))
         models = [(k, s) for k in ks for s in seeds]
         centers = [_kmeanspp(candidates, weights, min(k, len(candidates)), np.random.default_rng(s))
@@ -163,7 +175,7 @@ def fit_many(points: DataFrame, features: Sequence[str], ks: Sequence[int],
                                f"{sorted(models[m][0] for m in before)}")
         return [KMeansFit(k, s, centers[m], costs[m], iters[m]) for m, (k, s) in enumerate(models)]
     finally:
-        pts.unpersist()
+        held.unpersist()
 
 
 def nearest_center(features: Sequence[str], centers: np.ndarray) -> Column:

@@ -13,12 +13,16 @@ the driver, holding only the parameters, does the M-step for each form:
 
 Starts are k-means++ draws from weighted candidates out of all points, with equal
 weights and the data covariance. A small ridge keeps covariances positive definite.
+
+EM alone may need thousands of passes. After every two EM steps the parameters
+are therefore carried on along the path they took (the squared extrapolation of
+Varadhan and Roland), which is taken back if the likelihood falls.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -26,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from discflow.operators.kmeans import _kmeanspp, weighted_candidates
+from discflow.operators.kmeans import _kmeanspp, few_partitions, weighted_candidates
 
 FORMS = ("full", "diagonal", "spherical", "shared_full")
 
@@ -83,6 +87,8 @@ def _estep(features: Sequence[str], models: list[Mixture]):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            if pdf.empty:
+                continue
             x = pdf[list(features)].to_numpy(float)
             rows = []
             for mi, m in enumerate(models):
@@ -119,69 +125,100 @@ def _mstep(m: Mixture, nj: np.ndarray, s1: np.ndarray, s2: np.ndarray, n: int,
     m.covs = covs + ridge[None]
 
 
+def _to_vector(m: Mixture) -> np.ndarray:
+    """The parameters without constraints: logarithms of the weights and of the
+    diagonals of the covariances' Cholesky factors."""
+    root = np.linalg.cholesky(m.covs)
+    diagonal = np.arange(root.shape[1])
+    root[:, diagonal, diagonal] = np.log(root[:, diagonal, diagonal])
+    return np.concatenate([np.log(m.weights), m.means.ravel(), root.ravel()])
+
+
+def _from_vector(m: Mixture, vector: np.ndarray) -> Mixture:
+    weights, means, root = np.split(vector, [m.k, m.k + m.means.size])
+    root, diagonal = root.reshape(m.covs.shape), np.arange(m.covs.shape[1])
+    root[:, diagonal, diagonal] = np.exp(root[:, diagonal, diagonal])
+    weights = np.exp(weights - weights.max())
+    return replace(m, weights=weights / weights.sum(), means=means.reshape(m.means.shape),
+                   covs=root @ root.transpose(0, 2, 1))
+
+
+class _Path:
+    """One model on its way: where it is, and its last two plain EM steps."""
+
+    def __init__(self, start: Mixture):
+        self.now, self.steps = start, []
+        self.safe: Mixture | None = None  # where to return from an extrapolation
+        self.reached = -np.inf
+
+    def move(self, loglik: float, following: Mixture, tol: float) -> bool:
+        """Go on from a point whose likelihood and EM step are known; False at the end."""
+        if self.safe is not None:
+            worse = not loglik >= self.reached
+            self.now, self.safe, self.steps = self.safe if worse else following, None, []
+            return True
+        gain = loglik - (self.steps[-1].loglik if self.steps else -np.inf)
+        self.now.loglik = loglik
+        self.steps.append(self.now)
+        if gain <= tol * max(1.0, abs(loglik)):
+            return False
+        self.now = following
+        if len(self.steps) == 2:
+            self.reached, self.safe = loglik, following
+            first, second, third = map(_to_vector, (*self.steps, following))
+            step, bend = second - first, third - 2 * second + first
+            length = max(1.0, float(np.linalg.norm(step) / max(np.linalg.norm(bend), 1e-300)))
+            ahead = first + 2 * length * step + length ** 2 * bend
+            if np.isfinite(ahead).all() and np.abs(ahead).max() < 1e6:
+                self.now = _from_vector(following, ahead)
+        return True
+
+
 def fit_mixtures(points: DataFrame, features: Sequence[str], ks: Sequence[int],
                  forms: Sequence[str] = FORMS, starts: Sequence[int] = (0, 1, 2),
-                 max_iter: int = 200, tol: float = 1e-9) -> list[Mixture]:
-    """Fit every (k, form, start) model by EM; returns the fitted models."""
+                 most_passes: int = 2000, tol: float = 1e-8) -> list[Mixture]:
+    """Fit every (k, form, start) model by EM until a step gains less than
+    ``tol`` of the log-likelihood. Raises if a model needs more than
+    ``most_passes``; without points there are no models."""
     d = len(features)
-    pts = points.select(*[F.col(f).cast("double").alias(f) for f in features])
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    held = points.select(*[F.col(f).cast("double").alias(f) for f in features]).persist(StorageLevel.MEMORY_AND_DISK)
+    sums = ["nj", "ll", *[f"m{i}" for i in range(d)], *[f"q{i}" for i in range(d * d)]]
+    schema = "model int, comp int, " + ", ".join(f"{c} double" for c in sums)
     try:
-        moments = pts.agg(F.count(F.lit(1)).alias("n"),
-                          *[F.avg(f).alias(f"mu{i}") for i, f in enumerate(features)],
-                          *[F.covar_samp(a, b).alias(f"c{i}_{j}") for i, a in enumerate(features)
-                            for j, b in enumerate(features)]).first()
+        moments = held.agg(F.count(F.lit(1)).alias("n"), *[
+            F.covar_samp(a, b).alias(f"c{i}_{j}") for i, a in enumerate(features) for j, b in enumerate(features)]).first()
         n = int(moments["n"])
+        if not n:
+            return []
+        pts = few_partitions(held, n)
         cov0 = np.array([[moments[f"c{i}_{j}"] or 0.0 for j in range(d)] for i in range(d)], float)
         ridge = np.eye(d) * max(1e-6 * float(np.trace(cov0)) / d, 1e-12)
+        base = cov0 + ridge
+        shapes = {"diagonal": np.diag(np.diag(base)), "spherical": np.eye(d) * np.trace(base) / d}
         candidates, nearest = weighted_candidates(pts, features, max(ks))
-        models = []
-        for k in ks:
-            for form in forms:
-                for s in starts:
-                    means = _kmeanspp(candidates, nearest, k, np.random.default_rng(1000 * k + s))
-                    base = cov0 + ridge
-                    if form == "diagonal":
-                        base = np.diag(np.diag(base))
-                    elif form == "spherical":
-                        base = np.eye(d) * np.trace(base) / d
-                    models.append(Mixture(k, form, s, np.full(k, 1.0 / k), means,
-                                          np.repeat(base[None], k, axis=0)))
-        schema = "model int, comp int, nj double, ll double, " + ", ".join(
-            [f"m{i} double" for i in range(d)] + [f"q{i} double" for i in range(d * d)])
-        active = list(range(len(models)))
-        for _ in range(max_iter):
-            if not active:
-                break
-            batch = [models[i] for i in active]
-            stats = (pts.mapInPandas(_estep(features, batch), schema)
-                     .groupBy("model", "comp").agg(*[F.sum(c).alias(c) for c in
-                                                     ["nj", "ll"] + [f"m{i}" for i in range(d)]
-                                                     + [f"q{i}" for i in range(d * d)]])
+        paths = [_Path(Mixture(k, form, s, np.full(k, 1.0 / k),
+                               _kmeanspp(candidates, nearest, k, np.random.default_rng(1000 * k + s)),
+                               np.repeat(shapes.get(form, base)[None], k, axis=0)))
+                 for k in ks for form in forms for s in starts]
+        active = paths
+        for _ in range(most_passes):
+            stats = (pts.mapInPandas(_estep(features, [path.now for path in active]), schema)
+                     .groupBy("model", "comp").agg(*[F.sum(c).alias(c) for c in sums])
                      .toPandas().sort_values(["model", "comp"]))
+            rows = dict(iter(stats.groupby("model")))
             still = []
-            for pos, mi in enumerate(active):
-                m = models[mi]
-                part = stats[stats["model"] == pos]
-                ll = float(part["ll"].sum())
-                nj = part["nj"].to_numpy(float)
-                s1 = part[[f"m{i}" for i in range(d)]].to_numpy(float)
-                s2 = part[[f"q{i}" for i in range(d * d)]].to_numpy(float)
-                improved = ll - m.loglik
-                m.loglik = ll
-                m.iterations += 1
-                _mstep(m, nj, s1, s2, n, ridge)
-                if not np.isfinite(improved) or improved > tol * max(1.0, abs(ll)):
-                    still.append(mi)
+            for i, path in enumerate(active):
+                values = rows[i][sums].to_numpy(float)
+                following = replace(path.now, iterations=path.now.iterations + 1)
+                _mstep(following, values[:, 0], values[:, 2:2 + d], values[:, 2 + d:], n, ridge)
+                if path.move(float(values[:, 1].sum()), following, tol):
+                    still.append(path)
             active = still
-        # One last E-step pass gives each model's log-likelihood at its final parameters.
-        stats = (pts.mapInPandas(_estep(features, models), schema)
-                 .groupBy("model").agg(F.sum("ll").alias("ll")).toPandas())
-        for _, row in stats.iterrows():
-            models[int(row["model"])].loglik = float(row["ll"])
-        return models
+            if not active:
+                return [path.now for path in paths]
+        raise RuntimeError(f"{len(active)} mixtures did not converge in {most_passes} passes")
     finally:
-        pts.unpersist()
+        held.unpersist()
 
 
 def assign(points: DataFrame, id_col: str, features: Sequence[str], model: Mixture,

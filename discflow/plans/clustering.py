@@ -37,6 +37,8 @@ def player_kmeans(scaled: DataFrame, k: int = 2, restarts: int = 30, max_iter: i
     ``restarts`` seeded k-means fits, iterated to a stable partition."""
     pts = _complete(scaled, FEATURES)
     fits = KM.fit_many(pts, FEATURES, [k], list(range(restarts)), max_iter, refine_best=True)
+    if not fits:
+        return pts.select("player", F.lit(0).alias("cluster"), F.lit(0.0).alias("dist"))
     best = KM.best_fit(fits, k)
     assigned = pts.select("player", *FEATURES, KM.nearest_center(FEATURES, best.centers).alias("_raw"))
     return _label_by_member_mean(assigned, FEATURES, "avg_n_throw", "player")
@@ -56,7 +58,7 @@ def kmeans_elbow(scaled: DataFrame, throws: DataFrame, ks=range(1, 7), restarts:
     for name, pts, feats in (("players", _complete(scaled, FEATURES), FEATURES),
                              ("throws", throw_features(throws), ["times", "score_diff"])):
         fits = KM.fit_many(pts, feats, list(ks), list(range(restarts)))
-        rows += [(name, k, KM.best_fit(fits, k).cost) for k in ks]
+        rows += [(name, k, KM.best_fit(fits, k).cost) for k in ks if fits]
     return spark.createDataFrame(rows, "dataset string, k int, total_wss double")
 
 
@@ -71,9 +73,9 @@ def throw_kmeans(throws: DataFrame, year: int = 2024, month: int = 8, k: int = 3
         C.distance().alias("distance"))
     feats = ["score_diff", "distance"]
     pts = standardize(_complete(t, feats), feats).dropna()
-    if not pts.take(1):
-        return pts.select("event_id", F.lit(0).alias("cluster"))
     fits = KM.fit_many(pts, feats, [k], list(range(restarts)), refine_best=True)
+    if not fits:
+        return pts.select("event_id", F.lit(0).alias("cluster"))
     best = KM.best_fit(fits, k)
     assigned = pts.select("event_id", *feats, KM.nearest_center(feats, best.centers).alias("_raw"))
     return _label_by_member_mean(assigned, feats, "distance", "event_id").select("event_id", "cluster")
@@ -82,71 +84,67 @@ def throw_kmeans(throws: DataFrame, year: int = 2024, month: int = 8, k: int = 3
 MIXTURE_FEATURES = ["avg_n_throw", "avg_throw_distance"]
 
 
-def mixture_models(features: DataFrame, ks=range(1, 10)) -> list[MX.Mixture]:
-    return MX.fit_mixtures(_complete(features, MIXTURE_FEATURES), MIXTURE_FEATURES, list(ks))
+MODELS = ("k int, form string, weights array<double>, means array<array<double>>, covs array<array<array<double>>>, "
+          "loglik double, n_params int, bic double, best boolean")
 
 
-def mixture_selection(features: DataFrame, ks=range(1, 10),
-                      models: list[MX.Mixture] | None = None) -> DataFrame:
-    """BIC = 2 logL - p ln n of the best start of each k and covariance form."""
-    spark = features.sparkSession
-    pts = _complete(features, MIXTURE_FEATURES)
-    n = pts.count()
-    models = mixture_models(features, ks) if models is None else models
-    best = {}
-    for m in models:
-        key = (m.k, m.form)
-        if key not in best or m.loglik > best[key].loglik:
-            best[key] = m
-    rows = []
-    for (k, form), m in sorted(best.items()):
-        p = MX.n_params(k, len(MIXTURE_FEATURES), form)
-        rows.append((k, form, m.loglik, p, 2 * m.loglik - p * math.log(n)))
-    top = max(r[4] for r in rows)
-    rows = [(*r, r[4] == top) for r in rows]
-    return spark.createDataFrame(
-        rows, "k int, form string, loglik double, n_params int, bic double, best boolean")
-
-
-def best_mixture(features: DataFrame, models: list[MX.Mixture] | None = None) -> MX.Mixture:
-    pts = _complete(features, MIXTURE_FEATURES)
-    n = pts.count()
-    models = mixture_models(features) if models is None else models
-    return max(models, key=lambda m: 2 * m.loglik
-               - MX.n_params(m.k, len(MIXTURE_FEATURES), m.form) * math.log(n))
-
-
-def mixture_components(features: DataFrame, model: MX.Mixture | None = None) -> DataFrame:
-    """Weight, size and means of each component of the chosen mixture,
-    numbered by ascending mean avg_n_throw."""
-    spark = features.sparkSession
-    m = best_mixture(features) if model is None else model
-    order = np.argsort(m.means[:, 0], kind="stable")
-    pts = _complete(features, MIXTURE_FEATURES)
-    sizes = MX.assign(pts, "player", MIXTURE_FEATURES, m, order).groupBy("component").agg(
-        F.count(F.lit(1)).alias("size"))
-    rows = [(new, float(m.weights[old]), float(m.means[old, 0]), float(m.means[old, 1]))
-            for new, old in enumerate(order)]
-    comps = spark.createDataFrame(rows, "component int, weight double, mean_n_throw double, "
-                                        "mean_throw_distance double")
-    return comps.join(sizes, "component", "left").select(
+def fit_player_mixtures(features: DataFrame, ks=range(1, 10)) -> DataFrame:
+    """The best fit of each number of components and covariance form, with its
+    parameters, BIC = 2 logL - p ln n, and a mark on the highest BIC.
+
+    The table is what the functions below read; store it to fit only once.
+    """
+    points = _complete(features, MIXTURE_FEATURES)
+    fits = MX.fit_mixtures(points, MIXTURE_FEATURES, list(ks))
+    n, best = points.count(), {}
+    for m in sorted(fits, key=lambda m: m.loglik):
+        p = MX.n_params(m.k, len(MIXTURE_FEATURES), m.form)
+        best[m.k, m.form] = (m.k, m.form, m.weights.tolist(), m.means.tolist(), m.covs.tolist(), m.loglik, p,
+                             2 * m.loglik - p * math.log(n))
+    top = max(best.values(), key=lambda row: row[-1], default=None)
+    return features.sparkSession.createDataFrame([(*row, row is top) for _, row in sorted(best.items())], MODELS)
+
+
+def mixture_selection(models: DataFrame) -> DataFrame:
+    """BIC of every fitted mixture."""
+    return models.select("k", "form", "loglik", "n_params", "bic", "best")
+
+
+def _chosen(models: DataFrame) -> MX.Mixture | None:
+    """The mixture with the highest BIC, components by ascending mean avg_n_throw."""
+    row = models.where("best").first()
+    if row is None:
+        return None
+    order = np.argsort([mean[0] for mean in row.means], kind="stable")
+    return MX.Mixture(row.k, row.form, 0, *[np.array(x)[order] for x in (row.weights, row.means, row.covs)])
+
+
+def mixture_components(features: DataFrame, models: DataFrame) -> DataFrame:
+    """Weight, size and means of each component of the chosen mixture."""
+    m = _chosen(models)
+    rows = [(j, float(m.weights[j]), *map(float, m.means[j])) for j in range(m.k)] if m else []
+    components = features.sparkSession.createDataFrame(
+        rows, "component int, weight double, mean_n_throw double, mean_throw_distance double")
+    sizes = mixture_assignments(features, models).groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return components.join(sizes, "component", "left").select(
         "component", "weight", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
         "mean_n_throw", "mean_throw_distance")
 
 
-def mixture_assignments(features: DataFrame, model: MX.Mixture | None = None) -> DataFrame:
-    m = best_mixture(features) if model is None else model
-    order = np.argsort(m.means[:, 0], kind="stable")
-    return MX.assign(_complete(features, MIXTURE_FEATURES), "player", MIXTURE_FEATURES, m, order)
+def mixture_assignments(features: DataFrame, models: DataFrame) -> DataFrame:
+    """Most likely component of each player in the chosen mixture."""
+    m = _chosen(models)
+    points = _complete(features, MIXTURE_FEATURES)
+    if m is None:
+        return points.select("player", F.lit(0).alias("component"), F.lit(0.0).alias("uncertainty"))
+    return MX.assign(points, "player", MIXTURE_FEATURES, m, np.arange(m.k))
 
 
 def dot_bins(throws: DataFrame, clusters: DataFrame, bins: int = 30) -> DataFrame:
     """Distance bins shared by all groups, stacked by thrower cluster and
-    turnover. The cluster table has one row per player (a fixed roster, not
-    growing with the throws), so it is broadcast; a shuffle join on thrower
-    would send each busy thrower's throws to one task."""
+    turnover."""
     t = throws.select("thrower", "turnover", C.distance().alias("throw_distance")).join(
-        F.broadcast(clusters.select(F.col("player").alias("thrower"), "cluster")), "thrower")
+        clusters.select(F.col("player").alias("thrower"), "cluster"), "thrower")
     return histogram(t, "throw_distance", bins, by=["cluster", "turnover"]).select(
         "cluster", "turnover", "bin", "lower", "n")
 

@@ -70,13 +70,16 @@ def local_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int =
     every grid point, so the work is distinct values times grid points. The
     band uses the local fit's equivalent kernel for the variance factor and a
     residual variance from the fit interpolated between grid points, as
-    LOESS implementations do by default.
+    LOESS implementations do by default. Where the nearest points have fewer
+    than three distinct x, the fit is a line or a constant; if there are no more
+    in all, it is the line or constant through all points.
     """
     d = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
     per_x = d.groupBy("x").agg(F.count(F.lit(1)).alias("c"), F.sum("y").alias("sy"),
                                F.sum(F.col("y") * F.col("y")).alias("syy"))
-    tot = per_x.agg(F.sum("c").alias("N"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    tot = per_x.agg(F.sum("c").alias("N"), F.min("x").alias("lo"), F.max("x").alias("hi"),
+                    F.count("x").alias("n_x"))
     step = (F.col("hi") - F.col("lo")) / (points - 1)
     pairs = (attach_row(per_x, tot)
              .select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")))
@@ -92,10 +95,11 @@ def local_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int =
     pairs = pairs.join(radius, "k")
     r = F.when(F.col("h") > 0, F.col("dist") / F.col("h")).otherwise(
         F.when(F.col("dist") == 0, 0.0).otherwise(1.0))
-    wt = F.when(r < 1, F.pow(1 - F.pow(r, 3), 3)).otherwise(0.0)
+    wt = F.when(F.col("n_x") < 3, 1.0).when(r < 1, F.pow(1 - F.pow(r, 3), 3)).otherwise(0.0)
     pairs = pairs.select("k", "x0", "c", "sy", (F.col("x") - F.col("x0")).alias("u"), wt.alias("w"))
     u, c, wv = F.col("u"), F.col("c"), F.col("w")
     sums = pairs.groupBy("k", "x0").agg(
+        F.count_if(wv > 0).alias("kinds"),
         *[F.sum(wv * c * F.pow(u, p)).alias(f"a{p}") for p in range(5)],
         *[F.sum(wv * wv * c * F.pow(u, p)).alias(f"b{p}") for p in range(5)],
         *[F.sum(wv * F.col("sy") * F.pow(u, p)).alias(f"t{p}") for p in range(3)])
@@ -108,9 +112,14 @@ def local_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int =
                 + m[0][2] * (m[1][0] * m[2][1] - m[1][1] * m[2][0]))
     det = det3(a)
     # First column of A^-1 (cofactors), and the fit = first row of A^-1 times t.
-    inv0 = [(a[1][1] * a[2][2] - a[1][2] * a[2][1]) / det,
-            -(a[1][0] * a[2][2] - a[1][2] * a[2][0]) / det,
-            (a[1][0] * a[2][1] - a[1][1] * a[2][0]) / det]
+    # Two values of x near a grid point bear a line only, one a constant.
+    curved = [a[1][1] * a[2][2] - a[1][2] * a[2][1], a[1][2] * a[2][0] - a[1][0] * a[2][2],
+              a[1][0] * a[2][1] - a[1][1] * a[2][0]]
+    straight, none = [a[1][1], -a[1][0], F.lit(0.0)], F.lit(0.0)
+    line = a[0][0] * a[1][1] - a[0][1] * a[1][0]
+    inv0 = [F.when(F.col("kinds") > 2, F.try_divide(curved[i], det)).when(
+        F.col("kinds") == 2, F.try_divide(straight[i], line)).otherwise(
+        F.try_divide(F.lit(1.0), a[0][0]) if i == 0 else none) for i in range(3)]
     t = [F.col("t0"), F.col("t1"), F.col("t2")]
     fit = inv0[0] * t[0] + inv0[1] * t[1] + inv0[2] * t[2]
     b = [[F.col(f"b{i + j}") for j in range(3)] for i in range(3)]
@@ -118,7 +127,7 @@ def local_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int =
     curve = sums.select("k", "x0", fit.alias("fit"), var_factor.alias("vf"),
                         inv0[0].alias("lev"))
     # Residual variance from the fit interpolated at each distinct x.
-    k_of = F.least(F.floor((F.col("x") - F.col("lo")) / step), F.lit(points - 2)).cast("int")
+    k_of = F.least(F.floor(F.try_divide(F.col("x") - F.col("lo"), step)), F.lit(points - 2)).cast("int")
     located = attach_row(per_x, tot).select(
         "*", F.when(step > 0, k_of).otherwise(0).alias("k"))
     left = curve.select(F.col("k"), F.col("x0").alias("x_l"), F.col("fit").alias("f_l"),
@@ -134,7 +143,7 @@ def local_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int =
         F.sum(F.col("syy") - 2 * yhat * F.col("sy") + F.col("c") * yhat * yhat).alias("rss"),
         F.sum(F.col("c") * lev).alias("nu"), F.first("N").alias("N"))
     resid = resid.select(
-        (F.col("rss") / (F.col("N") - F.col("nu"))).alias("s2"),
+        F.try_divide(F.greatest("rss", F.lit(0.0)), F.col("N") - F.col("nu")).alias("s2"),
         t_quantile_975(F.col("N") - F.col("nu")).alias("tq"))
     out = attach_row(curve, resid)
     se = F.sqrt(F.col("s2") * F.col("vf"))

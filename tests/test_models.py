@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from discflow import jobs
 from discflow.operators import density as KD
 from discflow.operators import kmeans as KM
+from discflow.operators import mixture as MX
 from discflow.operators.tables import student_t_quantile
+from discflow.plans import clustering as CL
 from discflow.plans import players as Y
 from discflow.plans import spatial as SP
 from discflow.plans import trends as TR
@@ -156,3 +158,50 @@ def test_kmeans_raises_if_not_stable(spark):
     points = spark.range(5000).select(F.rand(1).alias("x"), F.rand(2).alias("y"))
     with pytest.raises(RuntimeError, match="not stable"):
         KM.fit_many(points, ["x", "y"], [5], [0], max_iter=1, refine_best=True, refine_most=1)
+
+
+def test_mixtures_reach_the_best_of_many_plain_starts(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(c, s, (n, 2)) for c, s, n in (((0, 0), 1, 150), ((6, 1), 0.5, 90), ((2, 9), 2, 120))])
+    points = spark.createDataFrame([(f"p{i}", *map(float, row)) for i, row in enumerate(x)],
+                                   ["player", *CL.MIXTURE_FEATURES])
+    models = CL.fit_player_mixtures(points, [2, 3])
+    found = {(r.k, r.form): r for r in CL.mixture_selection(models).collect()}
+    assert [key for key, r in found.items() if r.best] == [(3, "spherical")]
+    cov = np.cov(x.T)
+    for k, form in ((2, "full"), (2, "shared_full"), (3, "spherical"), (3, "diagonal")):
+        best = -np.inf
+        for start in range(20):
+            m = MX.Mixture(k, form, 0, np.full(k, 1 / k), x[np.random.default_rng(start).choice(len(x), k, False)],
+                           np.repeat(cov[None], k, 0))
+            for _ in range(400):
+                r, each = MX.posteriors(x, m)
+                MX._mstep(m, r.sum(0), r.T @ x, np.einsum("nk,ni,nj->kij", r, x, x), len(x), np.eye(2) * 1e-6)
+            best = max(best, each.sum())
+        p = MX.n_params(k, 2, form)
+        assert found[k, form].bic == pytest.approx(2 * found[k, form].loglik - p * np.log(len(x)))
+        assert found[k, form].bic >= 1.005 * (2 * best - p * np.log(len(x)))
+    parts = CL.mixture_components(points, models).orderBy("component").collect()
+    assert [r.size for r in parts] == pytest.approx([150, 120, 90], abs=6) and sum(r.weight for r in parts) == pytest.approx(1)
+    assert CL.mixture_assignments(points, models).where("uncertainty between 0 and 2 / 3").count() == len(x)
+
+
+def test_mixture_raises_if_it_does_not_converge(spark):
+    points = spark.range(500).select(F.rand(1).alias("x"), F.rand(2).alias("y"))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        MX.fit_mixtures(points, ["x", "y"], [4], most_passes=3)
+
+
+def test_clusters_of_no_players(spark):
+    scaled = spark.createDataFrame([], "player string, " + ", ".join(f"{c} double" for c in Y.FEATURES))
+    assert CL.player_kmeans(scaled).count() == 0
+    models = CL.fit_player_mixtures(scaled)
+    assert [CL.mixture_selection(models).count(), CL.mixture_components(scaled, models).count(),
+            CL.mixture_assignments(scaled, models).count()] == [0, 0, 0]
+
+
+def test_local_trend_is_exact_for_polynomials(spark):
+    for n, value in ((1, lambda x: 4.0), (2, lambda x: 3 * x + 1), (9, lambda x: x * x - 2 * x + 5)):
+        rows = spark.createDataFrame([(float(x), float(value(x))) for x in range(n) for _ in range(4)], "x double, y double")
+        found = TR.local_trend(rows, "x", "y", points=11).collect()
+        assert [r.fit for r in found] == pytest.approx([value(r.x) for r in found], abs=1e-8)
