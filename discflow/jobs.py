@@ -30,6 +30,7 @@ from discflow.operators.phases import assign_phases, with_phase_outcome
 from discflow.operators.tables import table_profile as profile_table
 from discflow.session import ensure_checkpoint_dir, job_dir
 from discflow.sources import ingest as ING
+from discflow.streaming import ingest as STR
 from discflow.sources.feed import read_games, read_throw_feed, table_path, throws
 from discflow.sources.csv_io import round_trip_team_stats
 from discflow.sources.publish import announce, new_version, publish, published_once
@@ -76,22 +77,18 @@ def throw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_throw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the clean throw table and return the table.
+    """Stream the feed into the event log, then refresh the clean throw table.
 
-    The output and the stream's progress live below the shared folder, one
-    set per input folder; running again resumes from the recorded progress,
-    so an unchanged feed leaves the table as it is.
+    Log and progress are kept per input folder, so running again only takes in
+    what has arrived since.
     """
-    from discflow.streaming import ingest as STR
-    ensure_checkpoint_dir(spark)
-    tag = "stream_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    clean = job_dir(spark, f"{tag}/clean_throws")
-    query = STR.start_ingest_stream(spark, table_path(data_dir, "throw_feed"),
-                                    read_games(spark, data_dir), clean,
-                                    job_dir(spark, f"{tag}/throw_quarantine"),
-                                    job_dir(spark, f"{tag}/progress"))
-    query.awaitTermination()
-    return STR.read_stream_clean(spark, clean)
+    log = _place(spark, data_dir, "stream/events")
+    STR.start_ingest_stream(spark, table_path(data_dir, "throw_feed"), log,
+                            _place(spark, data_dir, "stream/progress")).awaitTermination()
+    clean, _ = STR.refresh_clean_throws(
+        STR.logged_events(spark, log), read_games(spark, data_dir),
+        *[_place(spark, data_dir, f"stream/{name}") for name in ("clean_throws", "throw_quarantine")])
+    return clean
 
 
 # Teams ---------------------------------------------------------------------

@@ -1,134 +1,28 @@
-"""Continuous ingest of the throw feed into the clean throw table.
-
-The feed is read with Structured Streaming; every micro-batch is merged into
-the clean table by ``foreachBatch``:
-
-1. the batch is reduced to one row per event_id and validated against the
-   game calendar; failing rows are merged into the quarantine table;
-2. the valid rows are merged into the clean table by event_id. The clean
-   table is partitioned by season and a hash bucket of the game, so a batch
-   rewrites only the (season, bucket) partitions of the games it touches.
-   For each touched game the stored rows and the new rows are combined, a
-   repeated event keeps its stored row, and ``throw_seq`` is renumbered over
-   the game's valid events, so a late throw revises the numbers of rows that
-   were emitted before it.
-
-No watermark cuts late rows off: a row that arrives weeks after its game
-simply touches that game's partition again. The merge of a batch only
-depends on the stored table and the batch, so replaying a batch after a
-failure or restart writes the same rows; the stream's checkpoint records
-which input files are done, so a restart resumes without loss.
-
-A table format with row-level MERGE would replace the partition rewrite;
-this module keeps to plain Parquet so that it runs on any Spark install.
+"""Continuous ingest of the throw feed.
+
+The stream only ever adds: each micro-batch's rows go to an event log, a
+Parquet table by season whose own list of finished files makes every row count
+once, wherever a job stops or restarts. Nothing that is stored is replaced.
+
+The clean throw table is the batch ingest applied to that log. So repeats that
+arrive in a later batch, throws that come weeks late, and games that enter the
+calendar after their throws all end as if everything had arrived at once. Each
+refresh publishes a new version and leaves the one that others still read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from discflow.functions import columns as C
 from discflow.sources import ingest as ING
 from discflow.sources.feed import THROW_FEED_SCHEMA
-from discflow.functions import columns as C
-
-DEFAULT_BUCKETS = 64
-QUARANTINE_COLUMNS = ["event_id", "gameID", "reason"]
-
-
-def game_bucket(buckets: int) -> F.Column:
-    """Stable hash bucket of the game, the second partition level."""
-    return F.pmod(F.xxhash64("gameID"), F.lit(buckets)).cast("int")
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """A table folder exists once its first batch is written (a dynamic
-    partition overwrite leaves no marker file at the table root)."""
-    jpath, fs = _hadoop_path(spark, path)
-    return fs.exists(jpath)
-
-
-def _touched_slice(spark: SparkSession, path: str, schema: str, touched: DataFrame) -> DataFrame | None:
-    """All stored rows of the (season, bucket) partitions the new rows fall
-    in; these partitions are rewritten whole, so every row in them is carried
-    over. The touched pairs are at most seasons x buckets values, so they
-    become a partition filter that prunes the scan to those partitions."""
-    if not _table_exists(spark, path):
-        return None
-    parts = touched.select("season", "game_bucket").distinct().collect()
-    if not parts:
-        return None
-    cond = F.lit(False)
-    for season, bucket in ((r["season"], r["game_bucket"]) for r in parts):
-        cond = cond | ((F.col("season") == season) & (F.col("game_bucket") == bucket))
-    return spark.read.schema(schema).parquet(path).where(cond)
-
-
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("season", "game_bucket").parquet(path))
-
-
-def merge_clean(valid_new: DataFrame, path: str, buckets: int) -> None:
-    """Upsert validated feed rows into the clean table at ``path``."""
-    spark = valid_new.sparkSession
-    fresh = ING.derive_clean(valid_new).drop("throw_seq").withColumn("game_bucket", game_bucket(buckets))
-    schema = ING.CLEAN_SCHEMA_DDL + ", game_bucket int"
-    stored = _touched_slice(spark, path, schema, fresh)
-    cols = [c for c in ING.CLEAN_COLUMNS if c != "throw_seq"] + ["game_bucket"]
-    if stored is None:
-        merged = fresh.select(*cols).withColumn("_stored", F.lit(1))
-    else:
-        merged = stored.select(*cols).withColumn("_stored", F.lit(0)) \
-            .unionByName(fresh.select(*cols).withColumn("_stored", F.lit(1)))
-    # A repeated event keeps its stored row; throw_seq follows event_id.
-    pick = Window.partitionBy("gameID", "event_id").orderBy("_stored")
-    merged = merged.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1)
-    seq = Window.partitionBy("gameID").orderBy("event_id")
-    merged = merged.withColumn("throw_seq", F.row_number().over(seq).cast("int"))
-    out = merged.select(*ING.CLEAN_COLUMNS, "game_bucket")
-    # The rewrite replaces partitions this plan reads, so the merged rows are
-    # first materialised in the checkpoint folder.
-    _write_partitions(out.checkpoint(eager=True), path)
-
-
-def merge_quarantine(bad_new: DataFrame, path: str, buckets: int) -> None:
-    """Upsert (event_id, gameID, reason) rows into the quarantine table."""
-    spark = bad_new.sparkSession
-    season = F.coalesce(C.season_of("gameID"), F.lit(0))
-    fresh = bad_new.select(*QUARANTINE_COLUMNS).withColumns(
-        {"season": season, "game_bucket": game_bucket(buckets)})
-    schema = "event_id long, gameID string, reason string, season int, game_bucket int"
-    stored = _touched_slice(spark, path, schema, fresh)
-    merged = fresh if stored is None else stored.unionByName(fresh)
-    merged = merged.dropDuplicates(["event_id", "reason"])
-    _write_partitions(merged.checkpoint(eager=True), path)
-
-
-def process_batch(batch: DataFrame, games: DataFrame, clean_path: str, quarantine_path: str,
-                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch of raw feed rows into both tables."""
-    events = batch.dropDuplicates(["event_id"])
-    # The flagged batch feeds both merges; it is kept for the batch's
-    # duration (a lost block is recomputed from the batch's input files).
-    flagged = ING.flag_failures(events, games).persist()
-    try:
-        bad = flagged.where(F.size("_reasons") > 0)
-        valid = flagged.where(F.size("_reasons") == 0).drop("_reasons")
-        bad_rows = ING.quarantine_rows(bad)
-        if not bad_rows.isEmpty():
-            merge_quarantine(bad_rows, quarantine_path, buckets)
-        if not valid.isEmpty():
-            merge_clean(valid, clean_path, buckets)
-    finally:
-        flagged.unpersist()
+from discflow.sources.publish import announce, new_version
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -138,18 +32,17 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     The file source treats a plain path as a folder, which fails for a single
     file, so a single file is named by a glob that matches just that file.
     """
-    jpath, fs = _hadoop_path(spark, path)
-    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isDirectory():
         return path
     parent, _, name = path.rstrip("/").rpartition("/")
     return f"{parent}/{{{name}}}"
 
 
-def start_ingest_stream(spark: SparkSession, feed_path: str, games: DataFrame, clean_path: str,
-                        quarantine_path: str, progress_path: str,
-                        buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream over the feed files at ``feed_path``.
+def start_ingest_stream(spark: SparkSession, feed_path: str, log_path: str, progress_path: str,
+                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start to add the feed files at ``feed_path`` to the event log.
 
     ``progress_path`` is the stream's checkpoint (which files are done);
     with ``available_now`` the query processes everything present and stops,
@@ -158,28 +51,26 @@ def start_ingest_stream(spark: SparkSession, feed_path: str, games: DataFrame, c
     reader = spark.readStream.schema(THROW_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    feed = reader.parquet(stream_source_path(spark, feed_path))
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, games, clean_path, quarantine_path, buckets)
-
-    writer = (feed.writeStream.foreachBatch(run)
-              .option("checkpointLocation", progress_path)
-              .queryName("throw_ingest"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_stream_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    """The clean table written by the stream, in the batch ingest's columns."""
-    return spark.read.schema(ING.CLEAN_SCHEMA_DDL + ", game_bucket int").parquet(clean_path) \
-        .select(*ING.CLEAN_COLUMNS)
-
-
-def read_stream_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """The quarantine written by the stream; empty while no row has failed."""
-    schema = "event_id long, gameID string, reason string"
-    if not _table_exists(spark, quarantine_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", season int, game_bucket int").parquet(quarantine_path) \
-        .select(*QUARANTINE_COLUMNS)
+    feed = reader.parquet(stream_source_path(spark, feed_path)).withColumn("season", C.season_of("gameID"))
+    writer = (feed.writeStream.format("parquet").partitionBy("season").option("path", log_path)
+              .option("checkpointLocation", progress_path).queryName("throw_ingest"))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def logged_events(spark: SparkSession, log_path: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """The feed rows stored so far, repeats included; of some seasons only, if given."""
+    schema = T.StructType([*THROW_FEED_SCHEMA.fields, T.StructField("season", T.IntegerType())])
+    events = spark.read.schema(schema).parquet(log_path)
+    if seasons is not None:
+        events = events.where(F.col("season").isin(list(seasons)))
+    return events.drop("season")
+
+
+def refresh_clean_throws(events: DataFrame, games: DataFrame, clean_place: str,
+                         quarantine_place: str) -> tuple[DataFrame, DataFrame]:
+    """Publish the clean throws and the quarantine of all events stored so far."""
+    spark, paths = events.sparkSession, [new_version(clean_place), new_version(quarantine_place)]
+    tables = ING.write_ingest(events, games, *paths)
+    announce(spark, clean_place, paths[0])
+    announce(spark, quarantine_place, paths[1])
+    return tables

@@ -1,19 +1,21 @@
 """The streaming ingest ends with exactly the batch ingest's clean table, with
-files arriving in several batches, late rows, repeats across batches and a
-restart in the middle."""
+files arriving in several batches, late rows and games, repeats across batches,
+a restart, and a stop while the table is replaced."""
 
 from __future__ import annotations
 
 import os
-import shutil
-import tempfile
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from discflow import jobs
 from discflow.sources import ingest as ING
 from discflow.sources.feed import read_games, read_throw_feed
+from discflow.sources.publish import current_version
 from discflow.streaming import ingest as STR
 
 
@@ -33,49 +35,48 @@ def _write_chunk(chunk: pd.DataFrame, folder: str, i: int) -> None:
                    os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
-def _run(spark, feed_dir, games, base):
-    q = STR.start_ingest_stream(spark, feed_dir, games, f"{base}/clean", f"{base}/bad",
-                                f"{base}/progress", buckets=8, max_files_per_trigger=1)
-    q.awaitTermination()
-    return q
+def _take_in(spark, feed_dir, base):
+    STR.start_ingest_stream(spark, feed_dir, f"{base}/log", f"{base}/progress", max_files_per_trigger=1).awaitTermination()
+    return STR.logged_events(spark, f"{base}/log")
 
 
-def test_stream_with_restart_equals_batch(spark, sf001):
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    feed_dir = os.path.join(scratch, "feed")
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stream_with_stops_equals_batch(spark, sf001, tmp_path, monkeypatch):
+    feed_dir, base = str(tmp_path / "feed"), str(tmp_path / "out")
     os.makedirs(feed_dir)
-    base = os.path.join(scratch, "out")
     games = read_games(spark, sf001)
     chunks = _split_feed(sf001, feed_dir, 4)
+    late = chunks[0]["gameID"].iloc[0]
     for i, chunk in enumerate(chunks[:2]):
         _write_chunk(chunk, feed_dir, i)
-    _run(spark, feed_dir, games, base)
+    places = [f"{base}/clean", f"{base}/bad"]
+    # A game that the calendar doesn't know yet waits in the quarantine.
+    first, waiting = STR.refresh_clean_throws(_take_in(spark, feed_dir, base), games.where(F.col("gameID") != late), *places)
+    assert waiting.where("reason = 'unknown_game'").count() > 0
+    n = first.count()
     # Restart: the same progress folder, more files arrived meanwhile.
     for i, chunk in enumerate(chunks[2:], start=2):
         _write_chunk(chunk, feed_dir, i)
-    _run(spark, feed_dir, games, base)
-    got = STR.read_stream_clean(spark, f"{base}/clean")
+    events = _take_in(spark, feed_dir, base)
+    # The job stops while it replaces the table: readers still have the whole earlier one.
+    with monkeypatch.context() as stop:
+        stop.setattr(STR, "announce", lambda *args: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            STR.refresh_clean_throws(events, games, *places)
+    assert ING.read_clean(spark, current_version(spark, places[0])).count() == n == first.count()
+    got, got_bad = STR.refresh_clean_throws(events, games, *places)
     want, bad = ING.clean_and_quarantine(read_throw_feed(spark, sf001), games)
-    assert got.count() == want.count()
-    assert got.select("event_id").distinct().count() == got.count()
-    assert got.exceptAll(want).count() == 0
-    assert want.exceptAll(got).count() == 0
-    got_bad = STR.read_stream_quarantine(spark, f"{base}/bad")
-    assert got_bad.exceptAll(bad).count() == 0 and bad.exceptAll(got_bad).count() == 0
-    shutil.rmtree(scratch)
-
-
-def test_replayed_batch_changes_nothing(spark, odd):
-    """Merging the same batch twice (a replay after a failure) is a no-op."""
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    games = read_games(spark, odd)
-    feed = read_throw_feed(spark, odd)
-    STR.process_batch(feed, games, f"{scratch}/clean", f"{scratch}/bad", buckets=4)
-    first = STR.read_stream_clean(spark, f"{scratch}/clean").collect()
-    STR.process_batch(feed, games, f"{scratch}/clean", f"{scratch}/bad", buckets=4)
-    second = STR.read_stream_clean(spark, f"{scratch}/clean")
-    assert second.count() == len(first)
-    assert second.exceptAll(spark.createDataFrame(first, second.schema)).count() == 0
-    want, _ = ING.clean_and_quarantine(feed, games)
-    assert want.exceptAll(second).count() == 0
-    shutil.rmtree(scratch)
+    assert _same(got, want) and _same(got_bad, bad)
+    assert _same(ING.read_clean(spark, current_version(spark, places[0])), want)
+    season = want.select("season").first()["season"]
+    assert _same(ING.clean_and_quarantine(STR.logged_events(spark, f"{base}/log", [season]), games)[0],
+                 want.where(F.col("season") == season))
+
+
+def test_streaming_job_twice(spark, odd):
+    first = jobs.streaming_throw_ingest(spark, odd)
+    assert _same(first, jobs.ingest_throw_feed(spark, odd))
+    assert _same(jobs.streaming_throw_ingest(spark, odd), first)
