@@ -105,7 +105,9 @@ def box_summary(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     box = quantiles(counted, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     inside = F.col("value").between(F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr)
-    return (counted.join(box, "grp").groupBy("grp", "n", "q1", "median", "q3")
+    # Joined by group and part, so the values of a large group stay spread.
+    boxes = counted.select("grp", "part").distinct().join(box, "grp")
+    return (counted.join(boxes, ["grp", "part"]).groupBy("grp", "n", "q1", "median", "q3")
             .agg(F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
                  F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
                  F.sum(F.when(inside, 0).otherwise(F.col("times"))).alias("n_outliers"))
