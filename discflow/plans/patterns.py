@@ -56,11 +56,11 @@ def path_distribution(throws: DataFrame) -> DataFrame:
 
 
 def season_path_trends(throws: DataFrame) -> DataFrame:
-    """Throws per game on each mirrored path, by season."""
+    """Throws per game on each mirrored path, by season; throws without a known
+    path have a row of their own."""
     t = _mirrored_path(throws).withColumn("season", C.season_of("gameID"))
     games = t.groupBy("season").agg(F.count_distinct("gameID").alias("_games"))
-    counts = (t.where(F.col("throw_path").isNotNull()).groupBy("season", "throw_path")
-              .agg(F.count(F.lit(1)).alias("n")))
+    counts = t.groupBy("season", "throw_path").agg(F.count(F.lit(1)).alias("n"))
     return (counts.join(games, "season")
             .select("season", "throw_path", "n", C.safe_div("n", "_games").alias("per_game")))
 
@@ -126,7 +126,7 @@ SEASON_PATH_TRENDS_SQL = THROWS_SQL + """
 , g_ AS (SELECT CAST(year(date_) AS INTEGER) AS season, count(DISTINCT gameID) AS games
          FROM throws GROUP BY 1)
 , c_ AS (SELECT CAST(year(date_) AS INTEGER) AS season, mpath_ AS throw_path, count(*) AS n
-         FROM throws WHERE mpath_ IS NOT NULL GROUP BY 1, 2)
+         FROM throws GROUP BY 1, 2)
 SELECT c_.season, throw_path, n, n / games AS per_game FROM c_ JOIN g_ ON c_.season = g_.season"""
 
 PATH_DISTANCE_SQL = THROWS_SQL + """
