@@ -10,7 +10,6 @@ each symbol.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -106,133 +105,45 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, keys[np.minimum(at, len(keys) - 1)] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
-@dataclass
-class SuffixTree:
-    """Flat tree: node 0 is the empty context, ``child`` leads to the context
-    longer by one earlier symbol (0: not kept), ``score`` is log10 of the next
-    symbol's probability."""
-
-    code: np.ndarray   # byte to column
-    child: np.ndarray  # (nodes, columns)
-    score: np.ndarray  # (nodes, columns)
-
-    def score_texts(self, texts: list[list[bytes]]) -> np.ndarray:
-        """log10 probability of each text."""
-        if not texts:
-            return np.zeros(0)
-        data, places, first = symbols(texts)
-        columns = self.code[data]
-        node = np.zeros(len(places), np.int32)
-        going, at = np.arange(len(places)), places
-        for back in range(1, DEPTH + 1):
-            longer = self.child[node[going], columns[at - back]]
-            deeper = longer > 0
-            going, at = going[deeper], at[deeper]
-            node[going] = longer[deeper]
-        return np.add.reduceat(self.score[node, columns[places]].astype(float), first)
-
-
-def grow_tree(levels: list[pd.DataFrame], least_bits: float = 20.0) -> SuffixTree:
-    """Build the tree from gram counts (key, n) per context length.
-
-    A context is kept if coding its next symbols by its own distribution saves
-    ``least_bits`` over the shorter context's, or if a longer one is kept.
-    Distributions are smoothed towards the shorter context's, by as many
-    observations as there are different next symbols; the empty context's
-    towards an equal share for all 256 bytes.
-    """
-    used = np.unique(levels[0]["key"].to_numpy(np.int64)) & 255
-    code = np.full(256, len(used), np.int32)  # the last column stands for unseen bytes
-    code[used] = np.arange(len(used))
-    width = len(used) + 1
-    # What unseen bytes share is split evenly, so the last column is one byte's part.
-    spread = np.full(width, 1 / 256, np.float32)
-    shapes, probabilities, saved = [np.zeros(1, np.int64)], [], [np.zeros(1)]
-    for depth, level in enumerate(levels):
-        keys, n = level["key"].to_numpy(np.int64), level["n"].to_numpy(np.float32)
-        contexts, row = np.unique(keys >> 8, return_inverse=True)
-        if depth == 0:
-            contexts, row = np.zeros(1, np.int64), np.zeros(len(keys), int)
-            parent = spread[None, :]
-        else:
-            shorter = contexts & ((1 << 8 * (depth - 1)) - 1)
-            up = np.searchsorted(shapes[-1], shorter)
-            parent = probabilities[-1][up]
-        counts = np.zeros((len(contexts), width), np.float32)
-        counts[row, code[keys & 255]] = n
-        kinds = (counts > 0).sum(1, keepdims=True)
-        total = counts.sum(1, keepdims=True)
-        own = (counts + kinds * parent) / np.maximum(total + kinds, 1) if len(keys) else parent
-        saved_bits = (counts * np.log2(own / parent)).sum(1)
-        if depth == 0:
-            shapes, saved = [contexts], [saved_bits]
-        else:
-            shapes.append(contexts)
-            saved.append(saved_bits)
-        probabilities.append(own)
-    kept = [np.zeros(len(s), bool) for s in shapes]
-    for depth in range(len(shapes) - 1, 0, -1):
-        kept[depth] |= saved[depth] >= least_bits
-        if depth > 1:
-            shorter = shapes[depth][kept[depth]] & ((1 << 8 * (depth - 1)) - 1)
-            kept[depth - 1][np.searchsorted(shapes[depth - 1], shorter)] = True
-    kept[0][:] = True
-    size = sum(map(np.sum, kept))
-    child, score = np.zeros((size, width), np.int32), np.zeros((size, width), np.float32)
-    numbers, start = [], 0
-    for depth, keep in enumerate(kept):
-        number = np.where(keep, np.cumsum(keep) - 1 + start, 0)
-        start += int(keep.sum())
-        numbers.append(number)
-        score[number[keep]] = np.log10(probabilities[depth][keep])
-        if depth:
-            shape = shapes[depth][keep]
-            up = numbers[-2][np.searchsorted(shapes[depth - 1], shape & ((1 << 8 * (depth - 1)) - 1))]
-            child[up, code[shape >> 8 * (depth - 1)]] = number[keep]
-    return SuffixTree(code, child, score)
-
-
 def gram_scores(counted: DataFrame, least_bits: float = 20.0) -> DataFrame:
     """log10 probability of each gram's symbol after the longest kept context.
 
     ``counted`` has key, n (times in the training texts, 0 for grams that are
-    only to be scored) and any further columns, which stay. The rules are those
-    of ``grow_tree``, with the tree held as one table per context length. No
-    join or window meets more than 256 rows of a key, one per next symbol. The
-    tables grow with the corpus, so joins merge them and send none whole.
+    only to be scored) and any further columns, which stay. A context is kept
+    if coding its next symbols by its own distribution saves ``least_bits``
+    over the shorter context's. Distributions are smoothed towards the shorter
+    context's, by as many observations as there are different next symbols;
+    the empty context's, which is always kept, towards an equal share for all
+    256 bytes.
+
+    The tree is one table per context length, each found from the one before.
+    No join or window meets more than 256 rows of a key, one per next symbol.
+    The tables grow with the corpus, so joins merge them and send none whole.
     """
-    def shorter(column: str, symbols: int) -> Column:
-        return F.col(column).bitwiseAND(F.lit((1 << 8 * symbols) - 1))
+    def shorter(symbols: int) -> Column:
+        return F.col("key").bitwiseAND(F.lit((1 << 8 * symbols) - 1))
 
-    levels = [counted.select("key", "n")]
+    levels = [counted]
     for depth in range(DEPTH, 0, -1):
-        levels.insert(0, levels[0].groupBy(shorter("key", depth).alias("key")).agg(F.sum("n").alias("n")).checkpoint())
+        levels.insert(0, levels[0].groupBy(shorter(depth).alias("key")).agg(F.sum("n").alias("n")).checkpoint())
     same = W.partitionBy("context")
-    fitted = []
+    even = F.lit(1 / 256)
     for depth, level in enumerate(levels):
-        level = level.withColumn("context", F.shiftright("key", 8))
         if depth:
-            above = fitted[-1].select(F.col("key").alias("up"), F.col("own").alias("parent"))
-            level = level.join(above.hint("merge"), shorter("key", depth) == F.col("up")).drop("up")
+            level = level.join(above.hint("merge"), shorter(depth) == F.col("up")).drop("up")
         else:
-            level = level.withColumn("parent", F.lit(1 / 256))
-        level = level.withColumns({"total": F.sum("n").over(same), "kinds": F.count_if(F.col("n") > 0).over(same)})
-        own = F.when(F.col("kinds") == 0, F.col("parent")).otherwise(
-            (F.col("n") + F.col("kinds") * F.col("parent")) / (F.col("total") + F.col("kinds")))
-        level = level.withColumn("own", own)
+            level = level.withColumns({"parent": even, "inherited": even})
+        level = level.withColumn("context", F.shiftright("key", 8)).withColumns(
+            {"total": F.sum("n").over(same), "kinds": F.count_if(F.col("n") > 0).over(same)})
+        level = level.withColumn("own", F.when(F.col("kinds") == 0, F.col("parent")).otherwise(
+            (F.col("n") + F.col("kinds") * F.col("parent")) / (F.col("total") + F.col("kinds"))))
         saved = F.sum(F.col("n") * F.log2(F.col("own") / F.col("parent"))).over(same)
-        fitted.append(level.select("key", "context", "own", (saved >= least_bits).alias("kept")).checkpoint())
-    kept = [fitted[DEPTH].where("kept").select("context").distinct().checkpoint()]
-    for depth in range(DEPTH - 1, 0, -1):
-        longer = kept[0].select(shorter("context", depth).alias("context"))
-        kept.insert(0, fitted[depth].where("kept").select("context").union(longer).distinct().checkpoint())
-    best = fitted[0].select("key", F.col("own").alias("best"))
-    for depth in range(1, DEPTH + 1):
-        best = (fitted[depth].drop("kept").join(kept[depth - 1].withColumn("kept", F.lit(True)).hint("merge"), "context", "left")
-                .join(best.select(F.col("key").alias("up"), F.col("best").alias("parent")).hint("merge"),
-                      shorter("key", depth) == F.col("up"))
-                .select("key", F.when(F.col("kept"), F.col("own")).otherwise(F.col("parent")).alias("best")))
-    return counted.join(best.select("key", F.log10("best").alias("score")).hint("merge"), "key")
+        kept = saved >= least_bits if depth else F.lit(True)
+        level = level.withColumn("best", F.when(kept, F.col("own")).otherwise(F.col("inherited")))
+        if depth < DEPTH:
+            above = level.select(F.col("key").alias("up"), F.col("own").alias("parent"),
+                                 F.col("best").alias("inherited")).checkpoint()
+    return level.select(*counted.columns, F.log10("best").alias("score"))
 
 
 def most_frequent(scored: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -240,9 +151,10 @@ def most_frequent(scored: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
     times = scored.groupBy(F.least("m", F.lit(1 << 16)).alias("m")).count().toPandas().sort_values("m", ascending=False)
     least = times["m"][times["count"].cumsum() <= most].min()
     top = scored.where(F.col("m") >= (int(least) if least == least else 1 << 62)).select(
-        "key", F.col("score").cast("float")).toPandas()
-    top = top.sort_values("key")
-    return top["key"].to_numpy(np.int64), top["score"].to_numpy(np.float32)
+        "key", F.col("score").cast("float")).toArrow()  # columns, never a million row objects
+    keys, scores = top["key"].to_numpy(), top["score"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], scores[order]
 
 
 def language_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -270,8 +182,8 @@ def _scores(documents: DataFrame, texts: DataFrame) -> DataFrame:
     grams_at_hand = spark.sparkContext.broadcast(most_frequent(gram_table, FREQUENT_GRAMS))
     words = counted.where(F.col("kind") == WORD).select("key", "n")
     n_train, n_kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas().sort_values("key")
-    frequent = spark.sparkContext.broadcast((top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
+    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
+    frequent = spark.sparkContext.broadcast((top["key"].to_numpy(), top["n"].to_numpy()))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, counts = frequent.value

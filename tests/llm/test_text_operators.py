@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from functools import cache
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -159,18 +159,47 @@ def test_language_scores(docs, empty):
     assert untrained.score == pytest.approx(4 * math.log10(1 / 256), rel=1e-5) and untrained.n_known == 0
 
 
+def plain_tree_scores(training: list[str], asked: list[str | None], least_bits: float = 20.0) -> list[float]:
+    """Scores by the longest kept context, from plain dictionaries of next symbols."""
+    depth = suffix_tree.DEPTH
+
+    def padded(text: str | None) -> bytes:
+        return b"\n" * depth + b" ".join((text or "").encode().lower().split()) + b"\n"
+
+    following: dict[bytes, Counter] = {}
+    for text, times in Counter(map(padded, training)).items():
+        for i in range(depth, len(text)):
+            for back in range(depth + 1):
+                following.setdefault(text[i - back:i], Counter())[text[i]] += times
+
+    @cache
+    def own(context: bytes | None, symbol: int) -> float:
+        if context is None:
+            return 1 / 256
+        seen = following.get(context, {})
+        parent = own(context[1:] if context else None, symbol)
+        return (seen.get(symbol, 0) + len(seen) * parent) / (sum(seen.values()) + len(seen)) if seen else parent
+
+    @cache
+    def kept(context: bytes) -> bool:
+        return not context or sum(n * math.log2(own(context, s) / own(context[1:], s))
+                                  for s, n in following.get(context, {}).items()) >= least_bits
+
+    def score(text: bytes) -> float:
+        return sum(math.log10(own(next(text[i - b:i] for b in range(depth, -1, -1) if kept(text[i - b:i])), text[i]))
+                   for i in range(depth, len(text)))
+
+    return [score(padded(text)) for text in asked]
+
+
 def test_next_symbols_sum_to_one(spark):
     data, places, _ = suffix_tree.symbols([b"the cat sat on the mat".split()] * 9)
-    grams = suffix_tree.grams(data, places)
-    levels = []
-    for depth in range(suffix_tree.DEPTH + 1):
-        keys, n = np.unique(grams & ((1 << 8 * (depth + 1)) - 1), return_counts=True)
-        levels.append(pd.DataFrame({"key": keys, "n": n}))
-    tree = suffix_tree.grow_tree(levels)
-    seen = tree.score.shape[1] - 1
-    shares = 10.0 ** tree.score.astype(float)
-    assert np.allclose(shares[:, :seen].sum(1) + (256 - seen) * shares[:, seen], 1, atol=1e-3)
-    assert len(tree.score) > 1
+    keys, n = np.unique(suffix_tree.grams(data, places), return_counts=True)
+    seen = dict(zip(keys.tolist(), n.tolist(), strict=True))
+    rows = [(c << 8 | s, seen.get(c << 8 | s, 0)) for c in {k >> 8 for k in seen} for s in range(256)]
+    scored = suffix_tree.gram_scores(spark.createDataFrame(rows, "key long, n long"))
+    sums = scored.groupBy(F.shiftright("key", 8)).agg(F.sum(F.pow(F.lit(10.0), "score")).alias("s")).collect()
+    assert len(sums) > 1 and [r.s for r in sums] == pytest.approx([1.0] * len(sums))
 
 
 def test_rare_contexts_count_however_large_the_corpus(spark, monkeypatch):
@@ -180,13 +209,7 @@ def test_rare_contexts_count_however_large_the_corpus(spark, monkeypatch):
     training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     asked = ["qzjxk", "the cat qzjxk", "new ~ text", None]
     documents = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
-    data, places, _ = suffix_tree.symbols([t.encode().split() for t in texts])
-    found = suffix_tree.grams(data, places)
-    levels = []
-    for depth in range(suffix_tree.DEPTH + 1):
-        keys, n = np.unique(found & ((1 << 8 * (depth + 1)) - 1), return_counts=True)
-        levels.append(pd.DataFrame({"key": keys, "n": n}))
-    want = suffix_tree.grow_tree(levels).score_texts([(t or "").encode().split() for t in asked])
+    want = plain_tree_scores(texts, asked)
     for at_hand in (1 << 21, 5):
         monkeypatch.setattr(suffix_tree, "FREQUENT_GRAMS", at_hand)
         got = {r.doc_id: r.score for r in suffix_tree.language_scores(documents, training).collect()}
