@@ -18,7 +18,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from discflow.llm.components import components
+from discflow.llm.components import components, in_few_parts
 from discflow.llm.text import free_name, mix, row_key, shingles
 from discflow.session import ensure_checkpoint_dir
 
@@ -162,15 +162,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     entries = nodes.select("rep", "n", F.explode("bands").alias("bucket"))
     order = F.struct(F.xxhash64("rep"), F.col("rep"))
     shared = entries.groupBy("bucket").agg(F.min_by("rep", order).alias("centre"), F.count("*").alias("m")).where("m > 1")
-    members = entries.join(shared, "bucket").select("bucket", "rep", "n", "centre").checkpoint()
+    members = in_few_parts(entries.join(shared, "bucket").select("bucket", "rep", "n", "centre").checkpoint())
     needed = members.select("rep").distinct()
     sets = (documents.select(F.col("doc_id").alias("rep"), "text").join(needed, "rep", "left_semi")
             .dropDuplicates(["rep"]).select("rep", packed_set("text").alias("packed")).checkpoint())
     votes = members.where("rep != centre").groupBy("rep", "centre").count()
     stars = votes.groupBy("rep").agg(F.max_by("centre", F.struct("count", "centre")).alias("b")).withColumnRenamed("rep", "a")
-    links = _linked(stars, sets).checkpoint()
-    links = links.union(_linked(_one_partner_each(_still_apart(members, components(links))), sets)).checkpoint()
-    links = links.union(_linked(_all_partners(_still_apart(members, components(links)), sets), sets)).checkpoint()
+    links = in_few_parts(_linked(stars, sets).checkpoint())
+    links = in_few_parts(links.union(_linked(_one_partner_each(_still_apart(members, components(links))), sets)).checkpoint())
+    links = in_few_parts(links.union(_linked(_all_partners(_still_apart(members, components(links)), sets), sets)).checkpoint())
     final = components(links)
     labelled = nodes.select("set_key", "rep").join(final, F.col("rep") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "rep").alias("component"))
