@@ -101,8 +101,10 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted number would stand in the sorted keys, and whether it does."""
+    wanted, which = np.unique(wanted, return_inverse=True)  # searches in order stay in the processor's cache
     at = np.searchsorted(keys, wanted)
-    return at, keys[np.minimum(at, len(keys) - 1)] == wanted if len(keys) else np.zeros(len(wanted), bool)
+    hit = keys[np.minimum(at, len(keys) - 1)] == wanted if len(keys) else np.zeros(len(wanted), bool)
+    return at[which], hit[which]
 
 
 def gram_scores(counted: DataFrame, least_bits: float = 20.0) -> DataFrame:
