@@ -30,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from discflow.operators.kmeans import _kmeanspp, few_partitions, weighted_candidates
+from discflow.operators.kmeans import _kmeanspp, few_partitions, grouped, weighted_candidates
 
 FORMS = ("full", "diagonal", "spherical", "shared_full")
 
@@ -195,7 +195,7 @@ def fit_mixtures(points: DataFrame, features: Sequence[str], ks: Sequence[int],
         ridge = np.eye(d) * max(1e-6 * float(np.trace(cov0)) / d, 1e-12)
         base = cov0 + ridge
         shapes = {"diagonal": np.diag(np.diag(base)), "spherical": np.eye(d) * np.trace(base) / d}
-        candidates, nearest = weighted_candidates(pts, features, max(ks))
+        candidates, nearest = weighted_candidates(grouped(pts, features), d, max(ks))
         paths = [_Path(Mixture(k, form, s, np.full(k, 1.0 / k),
                                _kmeanspp(candidates, nearest, k, np.random.default_rng(1000 * k + s)),
                                np.repeat(shapes.get(form, base)[None], k, axis=0)))

@@ -6,6 +6,7 @@ partition against its own cluster means."""
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,22 @@ def test_kmeans_raises_if_not_stable(spark):
         KM.fit_many(points, ["x", "y"], [5], [0], max_iter=1, refine_best=True, refine_most=1)
 
 
+def test_kmeans_compares_few_points_one_by_one(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(c, 1, (30_000, 2)) for c in ((0, 0), (4, 1), (1, 6))])
+    now, before = x[[0, 30_000, 60_000]], x[[1, 2, 60_001]]
+    compared, squares = [], KM._squares
+    monkeypatch.setattr(KM, "_squares", lambda points, c: compared.append(points.shape[1]) or squares(points, c))
+    found, = KM._partial_sums(2, [now], [before])(iter([KM._groups(x)]))
+    assert sum(compared) < len(x) / 3
+    near, old = [((x[:, None] - c) ** 2).sum(axis=2) for c in (now, before)]
+    label, had = near.argmin(axis=1), old.argmin(axis=1)
+    for c in range(3):
+        mine = label == c
+        want = [mine.sum(), near[mine, c].sum(), (mine & (had != label)).sum(), *x[mine].sum(axis=0)]
+        assert found.iloc[c, 2:].tolist() == pytest.approx(want)
+
+
 def test_mixtures_reach_the_best_of_many_plain_starts(spark):
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(c, s, (n, 2)) for c, s, n in (((0, 0), 1, 150), ((6, 1), 0.5, 90), ((2, 9), 2, 120))])
