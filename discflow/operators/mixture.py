@@ -82,26 +82,41 @@ def posteriors(x: np.ndarray, m: Mixture) -> tuple[np.ndarray, np.ndarray]:
     return np.exp(logp - ll[:, None]), ll
 
 
+def _whitening(m: Mixture) -> np.ndarray:
+    """For each component the matrix that makes its covariance the unit matrix;
+    not a number for a model that has left the possible covariances."""
+    try:
+        return np.linalg.inv(np.linalg.cholesky(m.covs))
+    except np.linalg.LinAlgError:
+        return np.full_like(m.covs, np.nan)
+
+
 def _estep(features: Sequence[str], models: list[Mixture]):
-    d = len(features)
+    """Sums per model and component, for the components of all models at once."""
+    d, sizes = len(features), np.array([m.k for m in models])
+    first = np.cumsum(sizes) - sizes
+    roots = np.concatenate([_whitening(m) for m in models])
+    centers = np.einsum("kij,kj->ki", roots, np.concatenate([m.means for m in models]))
+    level = (np.log(np.concatenate([m.weights for m in models])) - 0.5 * d * np.log(2 * np.pi)
+             + np.log(np.diagonal(roots, axis1=1, axis2=2)).sum(axis=1))
+    keys = {"model": np.repeat(np.arange(len(models)), sizes), "comp": np.arange(sizes.sum()) - np.repeat(first, sizes)}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums, loglik = np.zeros((len(level), 1 + d + d * d)), np.zeros(len(level))
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[list(features)].to_numpy(float)
-            rows = []
-            for mi, m in enumerate(models):
-                r, ll = posteriors(x, m)
-                nj = r.sum(axis=0)
-                s1 = r.T @ x
-                s2 = np.einsum("nk,ni,nj->kij", r, x, x).reshape(m.k, d * d)
-                for j in range(m.k):
-                    rows.append([mi, j, float(nj[j]), float(ll.sum()) if j == 0 else 0.0,
-                                 *s1[j].tolist(), *s2[j].tolist()])
-            yield pd.DataFrame(rows, columns=["model", "comp", "nj", "ll",
-                                              *[f"m{i}" for i in range(d)],
-                                              *[f"q{i}" for i in range(d * d)]])
+            points = pdf[list(features)].to_numpy(float)
+            for i in range(0, len(points), 128):  # few enough to stay in the processor's cache
+                x = points[i:i + 128]
+                logp = level[:, None] - 0.5 * sum((roots[:, a] @ x.T - centers[:, a, None]) ** 2 for a in range(d))
+                top = np.maximum.reduceat(logp, first)
+                r = np.exp(logp - np.repeat(top, sizes, axis=0))
+                total = np.add.reduceat(r, first)
+                r /= np.repeat(total, sizes, axis=0)
+                sums += r @ np.column_stack([np.ones(len(x)), x, (x[:, :, None] * x[:, None]).reshape(len(x), d * d)])
+                loglik[first] += (top + np.log(total)).sum(axis=1)
+        yield pd.DataFrame({**keys, "nj": sums[:, 0], "ll": loglik,
+                            **{f"m{i}": sums[:, 1 + i] for i in range(d)},
+                            **{f"q{i}": sums[:, 1 + d + i] for i in range(d * d)}})
     return run
 
 

@@ -177,6 +177,21 @@ def test_kmeans_compares_few_points_one_by_one(monkeypatch):
         assert found.iloc[c, 2:].tolist() == pytest.approx(want)
 
 
+def test_mixture_pass_adds_up_all_batches_of_a_task():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 2)) * (2, 0.1) + (9, 4)
+    models = [MX.Mixture(k, "full", 0, np.full(k, 1 / k), x[:k], np.repeat(np.cov(x.T)[None], k, 0)) for k in (1, 3, 2)]
+    batches = [pd.DataFrame(x[i:i + 1000], columns=["a", "b"]) for i in range(0, 3000, 1000)]
+    sums = pd.concat(MX._estep(["a", "b"], models)(iter(batches)))
+    assert len(sums) == 6
+    for i, m in enumerate(models):
+        r, each = MX.posteriors(x, m)
+        rows = sums[sums["model"] == i]
+        assert rows["ll"].sum() == pytest.approx(each.sum())
+        np.testing.assert_allclose(rows[["nj", "m0", "m1"]], np.column_stack([r.sum(0), r.T @ x]))
+        np.testing.assert_allclose(rows[["q0", "q1", "q2", "q3"]], np.einsum("nk,ni,nj->kij", r, x, x).reshape(m.k, 4))
+
+
 def test_mixtures_reach_the_best_of_many_plain_starts(spark):
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(c, s, (n, 2)) for c, s, n in (((0, 0), 1, 150), ((6, 1), 0.5, 90), ((2, 9), 2, 120))])
