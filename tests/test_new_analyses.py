@@ -126,3 +126,9 @@ def test_csv_import_numbers_rows_through_all_splits(spark, tmp_path):
     throws.drop("goal").write.option("header", True).csv(str(tmp_path / "c"))
     with pytest.raises(ValueError, match="goal"):
         read_throws_csv(spark, str(tmp_path / "c"))
+
+
+def test_csv_import_does_not_move_the_throws(spark, sf001, tmp_path):
+    write_throws_csv(jobs.ingest_throw_feed(spark, sf001), str(tmp_path / "csv"))
+    plan = read_throws_csv(spark, str(tmp_path / "csv"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
