@@ -66,7 +66,9 @@ def not_exhibition(teams: Sequence[str] = FIELD.exhibition_teams) -> Column:
 
 def game_date(c: str | Column = "gameID") -> Column:
     """The date in the first ten characters of a game id, NULL if it does not parse."""
-    return F.try_to_date(F.substring(col(c), 1, 10), "yyyy-MM-dd")
+    day = F.substring(col(c), 1, 10)
+    # A cast takes a third of the time of parsing by a pattern, but alone accepts more forms.
+    return F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day.try_cast("date"))
 
 
 def season_of(c: str | Column = "gameID") -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from discflow import jobs
+from discflow.functions.columns import game_date
 from discflow.operators.regression import least_squares
 from discflow.plans import games as G
 from discflow.plans import possessions as H
@@ -132,3 +133,10 @@ def test_csv_import_does_not_move_the_throws(spark, sf001, tmp_path):
     write_throws_csv(jobs.ingest_throw_feed(spark, sf001), str(tmp_path / "csv"))
     plan = read_throws_csv(spark, str(tmp_path / "csv"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_dates_of_game_ids(spark):
+    ids = ["2024-06-28-RAV-IROG1", "2024-02-30-A-B", "2024-6-28-A-B", " 2024-6-2-A", "0000-01-01-A", "2024-06-2", "", None]
+    days = spark.createDataFrame([(i,) for i in ids], "gameID string").select("gameID", game_date("gameID").cast("string").alias("day"),
+        F.try_to_date(F.substring("gameID", 1, 10), "yyyy-MM-dd").cast("string").alias("parsed")).collect()
+    assert [r.day for r in days] == [r.parsed for r in days] and days[0].day == "2024-06-28"
