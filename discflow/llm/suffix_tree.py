@@ -24,6 +24,7 @@ DEPTH = 6                  # longest context, in symbols
 END = 10                   # a line feed, which no word holds
 FREQUENT_WORDS = 1 << 17   # word counts sent to every task; others are joined
 FREQUENT_GRAMS = 1 << 20   # likewise for scores of grams
+ROWS_AT_ONCE = 1 << 18     # counts handed over together
 GRAM, WORD = 0, 1
 
 
@@ -85,7 +86,9 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if tally.keys and sum(map(len, tally.keys)) >= least:
                 keys, times = tally.merge()
                 tallies[kind, learn] = Tally()
-                yield pd.DataFrame({"kind": kind, "key": keys, "n": times * learn, "m": times})
+                for i in range(0, len(keys), ROWS_AT_ONCE):
+                    m = times[i:i + ROWS_AT_ONCE]
+                    yield pd.DataFrame({"kind": kind, "key": keys[i:i + ROWS_AT_ONCE], "n": m * learn, "m": m})
 
     for rows in batches:
         for learn, chosen in rows.groupby("learn")["text"]:

@@ -8,6 +8,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -192,6 +193,15 @@ def plain_tree_scores(training: list[str], asked: list[str | None], least_bits:
     return [score(padded(text)) for text in asked]
 
 
+def test_counts_are_handed_over_in_small_parts(monkeypatch):
+    rows = pd.DataFrame({"text": ["the disc flies far", "a disc falls", None], "learn": [True, False, True]})
+    whole = pd.concat(suffix_tree._count(iter([rows])))
+    monkeypatch.setattr(suffix_tree, "ROWS_AT_ONCE", 5)
+    parts = list(suffix_tree._count(iter([rows])))
+    assert max(map(len, parts)) == 5
+    assert pd.concat(parts).to_numpy().tolist() == whole.to_numpy().tolist()
+
+
 def test_next_symbols_sum_to_one(spark):
     data, places, _ = suffix_tree.symbols([b"the cat sat on the mat".split()] * 9)
     keys, n = np.unique(suffix_tree.grams(data, places), return_counts=True)
