@@ -17,6 +17,11 @@ weights and the data covariance. A small ridge keeps covariances positive defini
 EM alone may need thousands of passes. After every two EM steps the parameters
 are therefore carried on along the path they took (the squared extrapolation of
 Varadhan and Roland), which is taken back if the likelihood falls.
+
+Most of that way needs no pass over the points. They are first added up in a
+bounded number of cells, each with its number of points, mean and covariance, and
+every model is brought to its end on the cells, one model a task. The passes over
+all points start there and go on until a step on the points gains nothing either.
 """
 
 from __future__ import annotations
@@ -27,12 +32,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from discflow.operators.kmeans import _kmeanspp, few_partitions, grouped, weighted_candidates
 
 FORMS = ("full", "diagonal", "spherical", "shared_full")
+CELLS = 1 << 14  # most cells that the points are added up in
 
 
 def n_params(k: int, d: int, form: str) -> int:
@@ -91,29 +97,57 @@ def _whitening(m: Mixture) -> np.ndarray:
         return np.full_like(m.covs, np.nan)
 
 
+class _Components:
+    """The components of several models side by side, for sums over points or cells."""
+
+    def __init__(self, models: list[Mixture]):
+        d, self.sizes = models[0].means.shape[1], np.array([m.k for m in models])
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.roots = np.concatenate([_whitening(m) for m in models])
+        self.centers = np.einsum("kij,kj->ki", self.roots, np.concatenate([m.means for m in models]))
+        self.level = (np.log(np.concatenate([m.weights for m in models])) - 0.5 * d * np.log(2 * np.pi)
+                      + np.log(np.diagonal(self.roots, axis1=1, axis2=2)).sum(axis=1))
+
+    def add_up(self, x: np.ndarray, n: np.ndarray | None = None,
+               within: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Weight, first and second moments of each component, and each model's log-likelihood.
+
+        ``x`` are points, or the means of cells that have ``n`` points and the
+        covariances ``within``. A cell's points share their responsibilities;
+        the likelihood is then a lower bound, which EM raises all the same.
+        """
+        d = x.shape[1]
+        logp = self.level[:, None] - 0.5 * sum(
+            (self.roots[:, a] @ x.T - self.centers[:, a, None]) ** 2 for a in range(d))
+        second = (x[:, :, None] * x[:, None]).reshape(len(x), d * d)
+        if within is not None:
+            inverse = self.roots.transpose(0, 2, 1) @ self.roots
+            logp -= 0.5 * inverse.reshape(-1, d * d) @ within.T
+            second += within
+        top = np.maximum.reduceat(logp, self.first)
+        r = np.exp(logp - np.repeat(top, self.sizes, axis=0))
+        total = np.add.reduceat(r, self.first)
+        r /= np.repeat(total, self.sizes, axis=0)
+        each = top + np.log(total)
+        if n is not None:
+            r, each = r * n, each * n
+        return r @ np.column_stack([np.ones(len(x)), x, second]), each.sum(axis=1)
+
+
 def _estep(features: Sequence[str], models: list[Mixture]):
     """Sums per model and component, for the components of all models at once."""
-    d, sizes = len(features), np.array([m.k for m in models])
-    first = np.cumsum(sizes) - sizes
-    roots = np.concatenate([_whitening(m) for m in models])
-    centers = np.einsum("kij,kj->ki", roots, np.concatenate([m.means for m in models]))
-    level = (np.log(np.concatenate([m.weights for m in models])) - 0.5 * d * np.log(2 * np.pi)
-             + np.log(np.diagonal(roots, axis1=1, axis2=2)).sum(axis=1))
-    keys = {"model": np.repeat(np.arange(len(models)), sizes), "comp": np.arange(sizes.sum()) - np.repeat(first, sizes)}
+    d, parts = len(features), _Components(models)
+    keys = {"model": np.repeat(np.arange(len(models)), parts.sizes),
+            "comp": np.arange(parts.sizes.sum()) - np.repeat(parts.first, parts.sizes)}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums, loglik = np.zeros((len(level), 1 + d + d * d)), np.zeros(len(level))
+        sums, loglik = np.zeros((len(parts.level), 1 + d + d * d)), np.zeros(len(parts.level))
         for pdf in batches:
             points = pdf[list(features)].to_numpy(float)
             for i in range(0, len(points), 128):  # few enough to stay in the processor's cache
-                x = points[i:i + 128]
-                logp = level[:, None] - 0.5 * sum((roots[:, a] @ x.T - centers[:, a, None]) ** 2 for a in range(d))
-                top = np.maximum.reduceat(logp, first)
-                r = np.exp(logp - np.repeat(top, sizes, axis=0))
-                total = np.add.reduceat(r, first)
-                r /= np.repeat(total, sizes, axis=0)
-                sums += r @ np.column_stack([np.ones(len(x)), x, (x[:, :, None] * x[:, None]).reshape(len(x), d * d)])
-                loglik[first] += (top + np.log(total)).sum(axis=1)
+                more, each = parts.add_up(points[i:i + 128])
+                sums += more
+                loglik[parts.first] += each
         yield pd.DataFrame({**keys, "nj": sums[:, 0], "ll": loglik,
                             **{f"m{i}": sums[:, 1 + i] for i in range(d)},
                             **{f"q{i}": sums[:, 1 + d + i] for i in range(d * d)}})
@@ -189,6 +223,65 @@ class _Path:
         return True
 
 
+def _cells(points: DataFrame, features: Sequence[str], total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All points added up in at most ``CELLS`` cells: the cells' means, numbers of points and covariances.
+
+    Only equal points share a cell if there is room for all; otherwise the cells
+    are those of a grid cut at quantiles of each axis.
+    """
+    d = len(features)
+    if total <= CELLS:
+        found = points.groupBy(*features).count().orderBy(*features).toPandas().to_numpy(float)
+        return found[:, :d], found[:, d], np.zeros((len(found), d * d))
+    per_axis = max(2, int(CELLS ** (1 / d)))
+    shares = [i / per_axis for i in range(1, per_axis)]
+    cuts = [np.array(c) for c in points.agg(*[F.percentile_approx(f, shares) for f in features]).first()]
+    sums = ["n", *[f"m{i}" for i in range(d)], *[f"q{i}" for i in range(d * d)]]
+    middle = np.array([c[len(c) // 2] for c in cuts])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x, cell = pdf[list(features)].to_numpy(float), np.zeros(len(pdf), np.int64)
+            for i, c in enumerate(cuts):
+                cell = cell * per_axis + np.searchsorted(c, x[:, i])
+            x -= middle  # small numbers lose less in their squares
+            values = np.column_stack([np.ones(len(x)), x, (x[:, :, None] * x[:, None]).reshape(len(x), d * d)])
+            yield pd.DataFrame(values, columns=sums).groupby(cell).sum().rename_axis("cell").reset_index()
+
+    found = (points.mapInPandas(run, "cell long, " + ", ".join(f"{c} double" for c in sums))
+             .groupBy("cell").agg(*[F.sum(c).alias(c) for c in sums]).orderBy("cell").toPandas()[sums].to_numpy(float))
+    n, mean = found[:, 0], found[:, 1:1 + d] / found[:, :1]
+    within = found[:, 1 + d:] / found[:, :1] - (mean[:, :, None] * mean[:, None]).reshape(len(n), d * d)
+    within[n == 1] = 0
+    return mean + middle, n, within
+
+
+def _fit_cells(spark: SparkSession, starts: list[Mixture], cells: tuple[np.ndarray, np.ndarray, np.ndarray],
+               ridge: np.ndarray, most_steps: int, tol: float) -> list[Mixture]:
+    """Each model after EM on the cells, the models spread over the tasks."""
+    x, n, within = cells
+    d = x.shape[1]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for i in pdf["id"]:
+                path = _Path(starts[i])
+                for _ in range(most_steps):
+                    sums, loglik = _Components([path.now]).add_up(x, n, within)
+                    following = replace(path.now)
+                    _mstep(following, sums[:, 0], sums[:, 1:1 + d], sums[:, 1 + d:], n.sum(), ridge)
+                    if not path.move(float(loglik[0]), following, tol):
+                        break
+                end = path.safe or path.now  # never an extrapolation that was not tried
+                yield pd.DataFrame({"id": [i], "weights": [end.weights], "means": [end.means.ravel()],
+                                    "covs": [end.covs.ravel()]})
+
+    fitted = spark.range(0, len(starts), 1, len(starts)).mapInPandas(
+        run, "id long, weights array<double>, means array<double>, covs array<double>").collect()
+    return [replace(starts[row.id], weights=np.array(row.weights), means=np.reshape(row.means, (-1, d)),
+                    covs=np.reshape(row.covs, (-1, d, d))) for row in sorted(fitted, key=lambda row: row.id)]
+
+
 def fit_mixtures(points: DataFrame, features: Sequence[str], ks: Sequence[int],
                  forms: Sequence[str] = FORMS, starts: Sequence[int] = (0, 1, 2),
                  most_passes: int = 2000, tol: float = 1e-8) -> list[Mixture]:
@@ -211,11 +304,12 @@ def fit_mixtures(points: DataFrame, features: Sequence[str], ks: Sequence[int],
         base = cov0 + ridge
         shapes = {"diagonal": np.diag(np.diag(base)), "spherical": np.eye(d) * np.trace(base) / d}
         candidates, nearest = weighted_candidates(grouped(pts, features), d, max(ks))
-        paths = [_Path(Mixture(k, form, s, np.full(k, 1.0 / k),
-                               _kmeanspp(candidates, nearest, k, np.random.default_rng(1000 * k + s)),
-                               np.repeat(shapes.get(form, base)[None], k, axis=0)))
-                 for k in ks for form in forms for s in starts]
-        active = paths
+        models = [Mixture(k, form, s, np.full(k, 1.0 / k),
+                          _kmeanspp(candidates, nearest, k, np.random.default_rng(1000 * k + s)),
+                          np.repeat(shapes.get(form, base)[None], k, axis=0))
+                  for k in ks for form in forms for s in starts]
+        models = _fit_cells(points.sparkSession, models, _cells(pts, features, n), ridge, most_passes, tol)
+        active = paths = [_Path(m) for m in models]
         for _ in range(most_passes):
             stats = (pts.mapInPandas(_estep(features, [path.now for path in active]), schema)
                      .groupBy("model", "comp").agg(*[F.sum(c).alias(c) for c in sums])

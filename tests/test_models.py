@@ -218,6 +218,23 @@ def test_mixtures_reach_the_best_of_many_plain_starts(spark):
     assert CL.mixture_assignments(points, models).where("uncertainty between 0 and 2 / 3").count() == len(x)
 
 
+@pytest.mark.parametrize("cells, most", [(1 << 14, 2), (1 << 10, 60)])
+def test_mixtures_need_few_passes_over_the_points(spark, monkeypatch, cells, most):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(c, s, (1000, 2)) for c, s in (((0, 0), 1), ((2, 1), 2), ((3, 4), 1))])
+    points = spark.createDataFrame(x.tolist(), "x double, y double")
+    passes, estep = [], MX._estep
+    monkeypatch.setattr(MX, "_estep", lambda features, models: passes.append(1) or estep(features, models))
+    monkeypatch.setattr(MX, "CELLS", cells)
+    fit, = MX.fit_mixtures(points, ["x", "y"], [3], ["full"], [0])
+    assert len(passes) <= most
+    reached = fit.loglik
+    for _ in range(1000):  # plain EM from there gains next to nothing
+        r, each = MX.posteriors(x, fit)
+        MX._mstep(fit, r.sum(0), r.T @ x, np.einsum("nk,ni,nj->kij", r, x, x), len(x), np.eye(2) * 1e-6)
+    assert reached == pytest.approx(each.sum(), rel=1e-5)
+
+
 def test_mixture_raises_if_it_does_not_converge(spark):
     points = spark.range(500).select(F.rand(1).alias("x"), F.rand(2).alias("y"))
     with pytest.raises(RuntimeError, match="did not converge"):
