@@ -25,6 +25,7 @@ END = 10                   # a line feed, which no word holds
 FREQUENT_WORDS = 1 << 17   # word counts sent to every task; others are joined
 FREQUENT_GRAMS = 1 << 20   # likewise for scores of grams
 ROWS_AT_ONCE = 1 << 18     # counts handed over together
+TEXTS_AT_ONCE = 128        # texts scored together, at most as many as seven bits can number
 GRAM, WORD = 0, 1
 
 
@@ -44,10 +45,10 @@ def symbols(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def grams(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Context and symbol at each place as one number, the symbol in the low byte."""
-    packed = np.zeros(len(places), np.int64)
-    for back in range(DEPTH, -1, -1):
-        packed = (packed << 8) | data[places - back]
-    return packed
+    # Any eight bytes in a row are read as one number; those before the context are cut off.
+    padded = np.concatenate([np.zeros(7, np.uint8), data])
+    packed = np.ndarray(len(data), ">i8", padded, strides=(1,))[places].astype(np.int64)
+    return packed & ((1 << 8 * (DEPTH + 1)) - 1)
 
 
 class Tally:
@@ -97,17 +98,42 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 data, places, _ = symbols(texts)
                 tallies[GRAM, learn].add(grams(data, places))
                 if learn:
-                    tallies[WORD, learn].add(np.concatenate([hash_words([*words, b""]) for words in texts]).view(np.int64))
+                    tallies[WORD, learn].add(hash_words([word for words in texts for word in (*words, b"")]).view(np.int64))
         yield from counts(1 << 23)
     yield from counts(1)
 
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted number would stand in the sorted keys, and whether it does."""
-    wanted, which = np.unique(wanted, return_inverse=True)  # searches in order stay in the processor's cache
-    at = np.searchsorted(keys, wanted)
-    hit = keys[np.minimum(at, len(keys) - 1)] == wanted if len(keys) else np.zeros(len(wanted), bool)
-    return at[which], hit[which]
+def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each wanted number, 0 if it is not among the sorted keys, and whether it is.
+
+    Both are quickest in order, when the searches stay in the processor's cache.
+    """
+    if not len(keys):
+        return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    hit = keys[at] == wanted
+    return np.where(hit, values[at], 0.0), hit
+
+
+def add_up_grams(keys: np.ndarray, values: np.ndarray, found: np.ndarray,
+                 lengths: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sum of each text's gram values, and its grams that are not among the keys.
+
+    ``found`` has the grams of up to ``TEXTS_AT_ONCE`` texts one after another.
+    A gram leaves seven bits free for its text's number, so sorting plain
+    numbers brings equal grams together, and each is looked up once.
+    """
+    n = len(lengths)
+    both = np.sort(found << 7 | np.repeat(np.arange(n), lengths))
+    grams, text = both >> 7, both & 127
+    first = np.flatnonzero(np.diff(grams, prepend=-1))
+    value, hit = find(keys, values, grams[first])
+    times = np.diff(first, append=len(grams))
+    missing = np.flatnonzero(np.repeat(~hit, times))
+    owner = text[missing].astype(np.uint8)
+    ends = np.cumsum(np.bincount(owner, minlength=n))
+    return (np.bincount(text, np.repeat(value, times), n),
+            np.split(grams[missing[np.argsort(owner, kind="stable")]], ends[:-1]))
 
 
 def gram_scores(counted: DataFrame, least_bits: float = 20.0) -> DataFrame:
@@ -194,26 +220,23 @@ def _scores(documents: DataFrame, texts: DataFrame) -> DataFrame:
         keys, counts = frequent.value
         gram_keys, gram_values = grams_at_hand.value
         for rows in batches:
-            for i in range(0, len(rows), 500):
-                part = rows.iloc[i:i + 500]
+            for i in range(0, len(rows), TEXTS_AT_ONCE):
+                part = rows.iloc[i:i + TEXTS_AT_ONCE]
                 texts = [encode(x).lower().split() for x in part["text"]]
-                known, sums, rare = [], [], []
-                for text in texts:
-                    hashes = hash_words([*text, b""]).view(np.int64)
-                    at, hit = find(keys, hashes)
-                    known.append(int(hit.sum()))
-                    sums.append(float(np.log10(counts[at[hit]] + 1.0).sum()))
-                    rare.append(hashes[~hit])
+                n_tokens = np.array([len(text) + 1 for text in texts])
+                start = np.cumsum(n_tokens) - n_tokens
+                hashes, which = np.unique(hash_words([word for text in texts for word in (*text, b"")]).view(np.int64),
+                                          return_inverse=True)
+                times, hit = find(keys, counts, hashes)
+                logs, missing = np.log10(times + 1.0)[which], np.flatnonzero(~hit[which])
                 data, places, first = symbols(texts)
-                found = grams(data, places)
-                at, hit = find(gram_keys, found)
-                values = np.zeros(len(found))
-                values[hit] = gram_values[at[hit]]
-                missing = np.flatnonzero(~hit)
+                sums, rare_grams = add_up_grams(gram_keys, gram_values, grams(data, places),
+                                                np.diff(first, append=len(places)))
                 yield pd.DataFrame({
-                    "row": part["row"], "doc_id": part["doc_id"], "n_tokens": [len(t) + 1 for t in texts],
-                    "known": known, "sum": sums, "rare": rare, "score": np.add.reduceat(values, first),
-                    "rare_grams": np.split(found[missing], np.searchsorted(missing, first[1:]))})
+                    "row": part["row"], "doc_id": part["doc_id"], "n_tokens": n_tokens,
+                    "known": np.add.reduceat(hit[which].astype(np.int64), start), "sum": np.add.reduceat(logs, start),
+                    "rare": np.split(hashes[which[missing]], np.searchsorted(missing, start[1:])), "score": sums,
+                    "rare_grams": rare_grams})
 
     scored = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
         score, "row long, doc_id long, n_tokens long, known long, sum double, rare array<long>, score double, "

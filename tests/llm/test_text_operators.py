@@ -202,6 +202,24 @@ def test_counts_are_handed_over_in_small_parts(monkeypatch):
     assert pd.concat(parts).to_numpy().tolist() == whole.to_numpy().tolist()
 
 
+def test_grams_of_many_texts_are_looked_up_once(monkeypatch):
+    rng = np.random.default_rng(4)
+    texts = [[bytes(rng.choice([97, 98, 200, 255], rng.integers(1, 5)).tolist()) for _ in range(rng.integers(0, 9))]
+             for _ in range(suffix_tree.TEXTS_AT_ONCE)]
+    data, places, first = suffix_tree.symbols(texts)
+    found = suffix_tree.grams(data, places)
+    assert found.tolist() == [int.from_bytes(data[i - suffix_tree.DEPTH:i + 1].tobytes()) for i in places]
+    keys = np.unique(found)[::2]
+    values = rng.normal(size=len(keys)).astype(np.float32)
+    known, asked, find = dict(zip(keys.tolist(), values.tolist(), strict=True)), [], suffix_tree.find
+    monkeypatch.setattr(suffix_tree, "find", lambda k, v, wanted: asked.extend(wanted.tolist()) or find(k, v, wanted))
+    sums, missing = suffix_tree.add_up_grams(keys, values, found, np.diff(first, append=len(places)))
+    assert asked == sorted(set(found.tolist()))
+    for mine, total, rest in zip(np.split(found, first[1:]), sums, missing, strict=True):
+        assert total == pytest.approx(sum(known.get(g, 0.0) for g in mine.tolist()))
+        assert rest.tolist() == sorted(g for g in mine.tolist() if g not in known)
+
+
 def test_next_symbols_sum_to_one(spark):
     data, places, _ = suffix_tree.symbols([b"the cat sat on the mat".split()] * 9)
     keys, n = np.unique(suffix_tree.grams(data, places), return_counts=True)
