@@ -10,6 +10,7 @@ each symbol.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ DEPTH = 6                  # longest context, in symbols
 END = 10                   # a line feed, which no word holds
 FREQUENT_WORDS = 1 << 17   # word counts sent to every task; others are joined
 FREQUENT_GRAMS = 1 << 20   # likewise for scores of grams
+NUMBERS_AT_ONCE = 1 << 21  # grams or words counted together
+KEYS_HELD = 1 << 22        # different ones that a task holds before it hands them over
 ROWS_AT_ONCE = 1 << 18     # counts handed over together
 TEXTS_AT_ONCE = 128        # texts scored together, at most as many as seven bits can number
 GRAM, WORD = 0, 1
@@ -51,27 +54,54 @@ def grams(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return packed & ((1 << 8 * (DEPTH + 1)) - 1)
 
 
+def word_keys(words: list[bytes]) -> np.ndarray:
+    """Hash of each word in 63 bits, so that one is left free."""
+    return hash_words(words).view(np.int64) >> 1
+
+
+def starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers begins."""
+    return np.flatnonzero(np.concatenate([np.ones(len(ordered[:1]), bool), ordered[1:] != ordered[:-1]]))
+
+
 class Tally:
-    """Counts of numbers, merged whenever many parts have come together."""
-
-    def __init__(self, most: int = 1 << 22):
-        self.keys, self.times, self.waiting, self.most = [], [], 0, most
-
-    def add(self, keys: np.ndarray) -> None:
-        keys, times = np.unique(keys, return_counts=True)
-        self.keys.append(keys)
-        self.times.append(times)
-        self.waiting += len(keys)
-        if self.waiting > self.most:
-            self.merge()
-
-    def merge(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, times = np.concatenate(self.keys), np.concatenate(self.times)
-        order = np.argsort(keys, kind="stable")
-        keys, times = keys[order], times[order]
-        first = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1)) if len(keys) else np.zeros(0, np.int64)
-        keys, times = keys[first], np.add.reduceat(times, first) if len(first) else times
-        self.keys, self.times, self.waiting = [keys], [times], 0
+    """How often numbers occur.
+
+    New ones wait in one block. When it is full it is sorted in place, and what
+    it adds goes between the numbers known so far, so memory is bounded by the
+    block and the different numbers, not by the text read.
+    """
+
+    def __init__(self) -> None:
+        self.keys = self.times = np.zeros(0, np.int64)
+        self.block, self.waiting = np.empty(NUMBERS_AT_ONCE, np.int64), 0
+
+    def add(self, numbers: np.ndarray) -> None:
+        while len(numbers):
+            part = numbers[:len(self.block) - self.waiting]
+            self.block[self.waiting:self.waiting + len(part)] = part
+            self.waiting += len(part)
+            numbers = numbers[len(part):]
+            if self.waiting == len(self.block):
+                self.merge()
+
+    def merge(self) -> None:
+        block, self.waiting = self.block[:self.waiting], 0
+        block.sort()
+        first = starts(block)
+        keys, times = block[first], np.diff(first, append=len(block))
+        at = np.searchsorted(self.keys, keys)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == keys[known]
+        self.times[at[known]] += times[known]
+        self.keys = np.insert(self.keys, at[~known], keys[~known])
+        self.times = np.insert(self.times, at[~known], times[~known])
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """All numbers in order and their times; the tally is empty again."""
+        self.merge()
+        keys, times = self.keys, self.times
+        self.keys = self.times = np.zeros(0, np.int64)
         return keys, times
 
 
@@ -79,28 +109,32 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The task's counts of grams and of hashed words, in parts of bounded size.
 
     ``n`` counts the texts to learn from, ``m`` all; words are only learned.
+    While they are counted, the low bit tells whether to learn from the text.
     """
-    tallies = {(GRAM, True): Tally(), (GRAM, False): Tally(), (WORD, True): Tally()}
+    tallies = {GRAM: Tally(), WORD: Tally()}
 
     def counts(least: int) -> Iterator[pd.DataFrame]:
-        for (kind, learn), tally in tallies.items():
-            if tally.keys and sum(map(len, tally.keys)) >= least:
-                keys, times = tally.merge()
-                tallies[kind, learn] = Tally()
-                for i in range(0, len(keys), ROWS_AT_ONCE):
-                    m = times[i:i + ROWS_AT_ONCE]
-                    yield pd.DataFrame({"kind": kind, "key": keys[i:i + ROWS_AT_ONCE], "n": m * learn, "m": m})
+        for kind, tally in tallies.items():
+            if len(tally.keys) < least:
+                continue
+            marked, times = tally.take()
+            first = starts(marked >> 1)
+            for i in range(0, len(first), ROWS_AT_ONCE):
+                at = first[i:i + ROWS_AT_ONCE]
+                part = slice(at[0], first[i + ROWS_AT_ONCE] if i + ROWS_AT_ONCE < len(first) else None)
+                n, m = (np.add.reduceat(x, at - at[0]) for x in (times[part] * (marked[part] & 1), times[part]))
+                yield pd.DataFrame({"kind": kind, "key": marked[at] >> 1, "n": n, "m": m})
 
     for rows in batches:
-        for learn, chosen in rows.groupby("learn")["text"]:
-            for i in range(0, len(chosen), 1000):
-                texts = [encode(x).lower().split() for x in chosen.iloc[i:i + 1000]]
-                data, places, _ = symbols(texts)
-                tallies[GRAM, learn].add(grams(data, places))
-                if learn:
-                    tallies[WORD, learn].add(hash_words([word for words in texts for word in (*words, b"")]).view(np.int64))
-        yield from counts(1 << 23)
-    yield from counts(1)
+        for i in range(0, len(rows), TEXTS_AT_ONCE):
+            part = rows.iloc[i:i + TEXTS_AT_ONCE]
+            learn = part["learn"].to_numpy(bool)
+            texts = [encode(x).lower().split() for x in part["text"]]
+            data, places, first = symbols(texts)
+            tallies[GRAM].add(grams(data, places) << 1 | np.repeat(learn, np.diff(first, append=len(places))))
+            tallies[WORD].add(word_keys([word for text in compress(texts, learn) for word in (*text, b"")]) << 1 | 1)
+            yield from counts(KEYS_HELD)
+    yield from counts(0)
 
 
 def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,8 +241,11 @@ def _scores(documents: DataFrame, texts: DataFrame) -> DataFrame:
     """``language_scores`` from ``texts``: all texts to score or to learn from, the latter marked by ``learn``."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    # A task's counts hardly repeat a key. Dealt out by key first, they are added up after the
+    # exchange only, and no task has to hold them in a second table before it.
     counted = (texts.select("text", "learn").mapInPandas(_count, "kind int, key long, n long, m long")
-               .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("m").alias("m")).checkpoint())
+               .repartition("kind", "key").groupBy("kind", "key")
+               .agg(F.sum("n").alias("n"), F.sum("m").alias("m")).checkpoint())
     gram_table = gram_scores(counted.where(F.col("kind") == GRAM).select("key", "n", "m")).checkpoint()
     grams_at_hand = spark.sparkContext.broadcast(most_frequent(gram_table, FREQUENT_GRAMS))
     words = counted.where(F.col("kind") == WORD).select("key", "n")
@@ -225,7 +262,7 @@ def _scores(documents: DataFrame, texts: DataFrame) -> DataFrame:
                 texts = [encode(x).lower().split() for x in part["text"]]
                 n_tokens = np.array([len(text) + 1 for text in texts])
                 start = np.cumsum(n_tokens) - n_tokens
-                hashes, which = np.unique(hash_words([word for text in texts for word in (*text, b"")]).view(np.int64),
+                hashes, which = np.unique(word_keys([word for text in texts for word in (*text, b"")]),
                                           return_inverse=True)
                 times, hit = find(keys, counts, hashes)
                 logs, missing = np.log10(times + 1.0)[which], np.flatnonzero(~hit[which])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 from functools import cache
 
@@ -202,6 +203,45 @@ def test_counts_are_handed_over_in_small_parts(monkeypatch):
     assert pd.concat(parts).to_numpy().tolist() == whole.to_numpy().tolist()
 
 
+def test_counts_are_right_however_often_they_are_merged(monkeypatch):
+    rng = np.random.default_rng(8)
+    texts = [" ".join("abé"[i] * (i + 1) for i in rng.integers(0, 3, rng.integers(0, 30))) for _ in range(300)]
+    learn = rng.random(300) < 0.7
+    want = Counter()
+    for text, learned in zip(texts, learn.tolist(), strict=True):
+        found, before = text.encode().split(), b"\n" * suffix_tree.DEPTH
+        data = before + b" ".join(found) + b"\n"
+        for i in range(len(before), len(data)):
+            key = suffix_tree.GRAM, int.from_bytes(data[i - len(before):i + 1])
+            want.update({(*key, "m"): 1, (*key, "n"): int(learned)})
+        for key in suffix_tree.word_keys([*found, b""]).tolist() if learned else ():
+            want.update({(suffix_tree.WORD, key, "m"): 1, (suffix_tree.WORD, key, "n"): 1})
+    rows = pd.DataFrame({"text": texts, "learn": learn})
+    for at_once, held in ((1 << 16, 1 << 16), (100, 1 << 16), (100, 50)):
+        monkeypatch.setattr(suffix_tree, "NUMBERS_AT_ONCE", at_once)
+        monkeypatch.setattr(suffix_tree, "KEYS_HELD", held)
+        got = Counter()
+        for part in suffix_tree._count(iter([rows[:140], rows[140:140], rows[140:]])):
+            for row in part.itertuples():
+                got.update({(row.kind, row.key, "n"): row.n, (row.kind, row.key, "m"): row.m})
+        assert got == want
+
+
+def test_counting_takes_little_memory():
+    # Made up for the test: different words, so that nearly every gram is new.
+    rng = np.random.default_rng(9)
+    texts = [" ".join(map(str, rng.integers(0, 1 << 40, 300))) for _ in range(2000)]
+    rows = pd.DataFrame({"text": texts, "learn": True})
+    tracemalloc.start()
+    try:
+        total = sum(int(part["m"].sum()) for part in suffix_tree._count(iter([rows])))
+        peak = tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+    assert total == sum(len(text) + 1 for text in texts) + 301 * len(texts)
+    assert peak < 350
+
+
 def test_grams_of_many_texts_are_looked_up_once(monkeypatch):
     rng = np.random.default_rng(4)
     texts = [[bytes(rng.choice([97, 98, 200, 255], rng.integers(1, 5)).tolist()) for _ in range(rng.integers(0, 9))]
