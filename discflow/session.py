streaming_throw_ingest: write seasons without sorting them first

Symptom: The streaming ingest spills to disk when it writes the event log and the clean throw table.
Evidence: Both tables are partitioned by season, so each task first sorted all its rows by season. For the clean table that sort came on top of the one by game. Over 6.1 million throws in a 1500 MB heap with 6 cores, the job spilled 1204 MB to disk.
Fix: Tasks keep one file open per season, up to 16, instead of sorting. A session that names its own number keeps it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2374 -> 1850 s, shuffle 4.80 -> 3.56 GB, spill 2.57 -> 0.00 GB, read 4.76 -> 3.85 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 906 -> 306 MB; at 6 GB of input CPU 10516 -> 8984 s, shuffle 28.80 -> 21.31 GB, spill 32.04 -> 0.00 GB, read 28.30 -> 22.84 GB, longest task 50 -> 39 s, peak JVM execution memory of a task 1846 -> 604 MB; with hot keys, at 1 GB of input CPU 1760 -> 1766 s, shuffle 4.89 -> 3.61 GB, spill 3.75 -> 1.24 GB, read 4.89 -> 3.98 GB, longest task 109 -> 121 s, peak JVM execution memory of a task 3192 -> 944 MB.

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+OPEN_FILES = 16  # partition folders, such as seasons, that one task writes to at a time
+
 
 def build_session(master: str | None = None, app_name: str = "discflow",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
@@ -59,6 +61,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def write_partitions_unsorted(spark: SparkSession) -> None:
+    """Let the session's tasks keep a file open for each partition folder they write to.
+
+    Otherwise each task first sorts all its rows by folder, which holds them in
+    memory or spills them. Rows of more than ``OPEN_FILES`` folders in one task
+    are still sorted. A session that names its own number keeps it.
+    """
+    if spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None:
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """Folder for the output table or state of the job ``name``."""
     return f"{shared_dir(spark)}/discflow/{name}"

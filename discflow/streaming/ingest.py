@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from discflow.functions import columns as C
+from discflow.session import write_partitions_unsorted
 from discflow.sources import ingest as ING
 from discflow.sources.feed import THROW_FEED_SCHEMA
 from discflow.sources.publish import announce, new_version
@@ -48,6 +49,7 @@ def start_ingest_stream(spark: SparkSession, feed_path: str, log_path: str, prog
     with ``available_now`` the query processes everything present and stops,
     otherwise it keeps polling for new files.
     """
+    write_partitions_unsorted(spark)
     reader = spark.readStream.schema(THROW_FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -80,3 +80,29 @@ def test_streaming_job_twice(spark, odd):
     first = jobs.streaming_throw_ingest(spark, odd)
     assert _same(first, jobs.ingest_throw_feed(spark, odd))
     assert _same(jobs.streaming_throw_ingest(spark, odd), first)
+
+
+def test_seasons_are_written_without_a_sort(spark, sf001, tmp_path):
+    plan = "EXPLAIN INSERT INTO by_season SELECT CAST(id AS INT) AS n, CAST(id % 40 AS INT) AS season FROM range(400)"
+    ddl = f"CREATE TABLE by_season (n INT, season INT) USING parquet PARTITIONED BY (season) LOCATION '{tmp_path}/table'"
+
+    def sorts(write) -> bool:
+        session = spark.newSession()
+        session.sql(ddl)
+        try:
+            write(session)
+            return "Sort" in session.sql(plan).first()[0]
+        finally:
+            session.sql("DROP TABLE by_season")
+
+    assert sorts(lambda session: None)
+    assert not sorts(lambda session: ING.write_clean(session.sql("SELECT 1 AS n, 2024 AS season"), f"{tmp_path}/clean"))
+    assert not sorts(lambda session: STR.start_ingest_stream(
+        session, f"{sf001}/throw_feed.parquet", f"{tmp_path}/log", f"{tmp_path}/progress").awaitTermination())
+
+
+def test_many_seasons_in_one_task(spark, tmp_path):
+    rows = spark.range(0, 4000, numPartitions=1).select(
+        "id", F.when(F.col("id") % 50 > 0, (F.col("id") % 50 + 1980).cast("int")).alias("season"))
+    ING.write_clean(rows, f"{tmp_path}/clean")
+    assert _same(spark.read.parquet(f"{tmp_path}/clean").select("id", "season"), rows)
