dot_bins, player_kmeans: keep the player table between the passes over it

Symptom: dot_bins computes the players' features again for each use of their clusters.
Evidence: The k-means fit, the clusters' means and the labels each went back to the throws: 5 scans of the feed and 7 removals of repeats. Over 0.01 GB the job read 3,042,103 rows and shuffled 96 MB.
Fix: The scaled features, one row per player, are written down once before the fit, and all later steps read that.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1414 -> 918 s, shuffle 9.24 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.34 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 6550 -> 3580 s, shuffle 55.51 -> 30.58 GB, spill 0.00 -> 0.00 GB, read 22.87 -> 14.02 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 705 -> 411 MB; with hot keys, at 1 GB of input CPU 1799 -> 914 s, shuffle 9.42 -> 5.21 GB, spill 1.28 -> 0.75 GB, read 3.91 -> 2.40 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 974 -> 974 MB.

@@ -14,6 +14,7 @@ from discflow.operators import kmeans as KM
 from discflow.operators import mixture as MX
 from discflow.operators.tables import histogram, standardize
 from discflow.plans.players import FEATURES
+from discflow.session import ensure_checkpoint_dir
 
 
 def _complete(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -35,12 +36,14 @@ def _label_by_member_mean(assigned: DataFrame, features: list[str], order_by: st
 def player_kmeans(scaled: DataFrame, k: int = 2, restarts: int = 30, max_iter: int = 30) -> DataFrame:
     """Archetypes from the five scaled features: the lowest-cost of
     ``restarts`` seeded k-means fits, iterated to a stable partition."""
-    pts = _complete(scaled, FEATURES)
+    ensure_checkpoint_dir(scaled.sparkSession)
+    # One row per player, read by the fit, the clusters' means and the result.
+    pts = _complete(scaled, FEATURES).select("player", *FEATURES).checkpoint()
     fits = KM.fit_many(pts, FEATURES, [k], list(range(restarts)), max_iter, refine_best=True)
     if not fits:
         return pts.select("player", F.lit(0).alias("cluster"), F.lit(0.0).alias("dist"))
     best = KM.best_fit(fits, k)
-    assigned = pts.select("player", *FEATURES, KM.nearest_center(FEATURES, best.centers).alias("_raw"))
+    assigned = pts.withColumn("_raw", KM.nearest_center(FEATURES, best.centers))
     return _label_by_member_mean(assigned, FEATURES, "avg_n_throw", "player")
 
 

@@ -254,3 +254,9 @@ def test_local_trend_is_exact_for_polynomials(spark):
         rows = spark.createDataFrame([(float(x), float(value(x))) for x in range(n) for _ in range(4)], "x double, y double")
         found = TR.local_trend(rows, "x", "y", points=11).collect()
         assert [r.fit for r in found] == pytest.approx([value(r.x) for r in found], abs=1e-8)
+
+
+def test_player_clusters_read_the_throws_once(spark, sf001):
+    found = jobs.player_kmeans(spark, sf001)
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == jobs.player_features_scaled(spark, sf001).dropna().count()
