dot_bins: read the throws once for both range and counts of a histogram

Symptom: A histogram with groups reads and shuffles its whole input twice, first for the range and then for the counts.
Evidence: The range needed fewer columns than the counts, so the two shuffles differed and Spark could not use one for both. Over 0.01 GB dot_bins read 2,433,688 rows and wrote 71 MB of shuffle data.
Fix: The range is put together from the ranges of the groups, which need the same columns as the counts. The other histograms by group use the same operator.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1414 -> 918 s, shuffle 9.24 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.34 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 6550 -> 3580 s, shuffle 55.51 -> 30.58 GB, spill 0.00 -> 0.00 GB, read 22.87 -> 14.02 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 705 -> 411 MB; with hot keys, at 1 GB of input CPU 1799 -> 914 s, shuffle 9.42 -> 5.21 GB, spill 1.28 -> 0.75 GB, read 3.91 -> 2.40 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 974 -> 974 MB.

@@ -79,10 +79,15 @@ def histogram(df: DataFrame, value: str, bins: int = 30, by: Sequence[str] = (),
               lo: float | None = None, hi: float | None = None) -> DataFrame:
     """Equal-width bin counts over [lo, hi] (the data range when not given),
     one range shared by all groups. The maximum lands in the last bin; all
-    values go to bin 0 when the range is empty."""
+    values go to bin 0 when the range is empty.
+
+    The range is put together from those of the groups. It so needs the same
+    columns as the counts, and Spark reads and shuffles ``df`` once for both.
+    """
     vals = df.where(F.col(value).isNotNull())
     if lo is None or hi is None:
-        rng = vals.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+        ranges = vals.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+        rng = ranges.agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
         vals = attach_row(vals, rng)
         lo_c, hi_c = F.col("_lo"), F.col("_hi")
     else:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from discflow import jobs
 from discflow.functions.columns import game_date
 from discflow.operators.regression import least_squares
+from discflow.operators.tables import histogram
 from discflow.plans import games as G
 from discflow.plans import possessions as H
 from discflow.plans import reports as RP
@@ -140,3 +141,21 @@ def test_dates_of_game_ids(spark):
     days = spark.createDataFrame([(i,) for i in ids], "gameID string").select("gameID", game_date("gameID").cast("string").alias("day"),
         F.try_to_date(F.substring("gameID", 1, 10), "yyyy-MM-dd").cast("string").alias("parsed")).collect()
     assert [r.day for r in days] == [r.parsed for r in days] and days[0].day == "2024-06-28"
+
+
+def test_histogram_reads_its_input_once(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is used again
+    try:
+        plan = jobs.throw_distance_histogram(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def test_histogram_of_odd_values(spark):
+    rows = [("a", 0.0), ("a", 3.0), ("a", None), ("b", 10.0), ("b", 10.0), (None, 9.9), ("none", None)]
+    df = spark.createDataFrame(rows, "grp string, v double")
+    got = {(r.grp, r.bin): (r.n, r.lower) for r in histogram(df, "v", 10, by=["grp"]).collect()}
+    assert got == {("a", 0): (1, 0.0), ("a", 3): (1, 3.0), ("b", 9): (2, 9.0), (None, 9): (1, 9.0)}
+    assert histogram(df.where("v IS NULL"), "v", 10, by=["grp"]).count() == 0
+    assert [r.n for r in histogram(df.where("grp = 'b'"), "v", 10).collect()] == [2]
