ingest_throw_feed: make clean throws and quarantine in one pass

Symptom: The ingest reads the feed twice, once for the clean throws and once for the quarantine.
Evidence: Each of the two writes ran the whole plan again: scan, shuffle by game, removal of repeats, join with the calendar. Over 0.01 GB the job read 1,825,474 rows and shuffled 48 MB.
Fix: Checked events are written once, in a folder for each set of failed rules and below it by season. The folder of events without a failure is the clean table, and the quarantine is made from the other folders alone. Throws are numbered before the calendar is joined, so a sort-merge join doesn't make them sort again. throw_quarantine and the streaming ingest share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1865 -> 1263 s, shuffle 4.80 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.52 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 642 -> 306 MB; at 6 GB of input CPU 7350 -> 5758 s, shuffle 28.79 -> 21.31 GB, spill 17.00 -> 0.00 GB, read 19.07 -> 14.89 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 1846 -> 604 MB; with hot keys, at 1 GB of input CPU 1437 -> 1300 s, shuffle 4.88 -> 3.61 GB, spill 1.71 -> 1.22 GB, read 3.34 -> 2.61 GB, longest task 109 -> 124 s, peak JVM execution memory of a task 3158 -> 944 MB.

@@ -63,7 +63,7 @@ def _ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     places = [_place(spark, data_dir, name) for name in ("clean_throws", "throw_quarantine")]
     paths = [new_version(place) for place in places]
     tables = ING.ingest(spark, data_dir, *paths)
-    for place, path in zip(places, paths):
+    for place, path in zip(places, [ING.clean_folder(paths[0]), paths[1]]):
         announce(spark, place, path)
     return tables
 

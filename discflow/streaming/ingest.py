@@ -73,6 +73,6 @@ def refresh_clean_throws(events: DataFrame, games: DataFrame, clean_place: str,
     """Publish the clean throws and the quarantine of all events stored so far."""
     spark, paths = events.sparkSession, [new_version(clean_place), new_version(quarantine_place)]
     tables = ING.write_ingest(events, games, *paths)
-    announce(spark, clean_place, paths[0])
+    announce(spark, clean_place, ING.clean_folder(paths[0]))
     announce(spark, quarantine_place, paths[1])
     return tables
